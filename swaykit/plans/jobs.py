@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swaykit.functions.columns import DEFAULT_DT
-from swaykit.operators import binning, dims, metrics, samples, summary
+from swaykit.operators import binning, dims, metrics, quality, samples, summary, validation
 from swaykit.plans.study import StudyPlan
 
 DEFAULT_TRIAL = "T0000000000"
@@ -230,6 +230,83 @@ def approx_subjects_per_bin(spark: SparkSession, folder: str) -> DataFrame:
     return summary.approx_subjects_per_bin(StudyPlan(spark, folder).binned((4,)))
 
 
+# --- study checks ------------------------------------------------------------------------
+
+def condition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Trials per subject and exact condition label."""
+    return validation.condition_counts(StudyPlan(spark, folder).trials)
+
+
+def dataset_counts(spark: SparkSession, folder: str,
+                   expected_participants: int = validation.EXPECTED_PARTICIPANTS) -> DataFrame:
+    """Subjects, trials, expected trials and the net number of trials missing."""
+    plan = StudyPlan(spark, folder)
+    return validation.dataset_counts(plan.manifest, plan.design, expected_participants)
+
+
+def missing_trials(spark: SparkSession, folder: str) -> DataFrame:
+    """Each subject's shortfall against the expected trials per condition."""
+    plan = StudyPlan(spark, folder)
+    return validation.missing_trials(plan.trials, plan.design)
+
+
+def age_group_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Subjects per age group, with and without the flagged subjects."""
+    plan = StudyPlan(spark, folder)
+    return validation.age_group_balance(dims.normalize_attributes(plan.subjects), plan.flagged)
+
+
+def derived_exclusion_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Subjects with any shortfall, to exclude instead of the hand-kept list."""
+    plan = StudyPlan(spark, folder)
+    return validation.derived_exclusion_list(validation.missing_trials(plan.trials, plan.design))
+
+
+def validate_study(spark: SparkSession, folder: str,
+                   expected_participants: int = validation.EXPECTED_PARTICIPANTS) -> DataFrame:
+    """One nested report of missing trials and age-group balance; it never fails the study.
+
+    ``validation.report_json`` turns the row into a JSON document.
+    """
+    plan = StudyPlan(spark, folder)
+    return validation.validation_report(
+        validation.dataset_counts(plan.manifest, plan.design, expected_participants),
+        validation.missing_trials(plan.trials, plan.design),
+        validation.age_group_balance(dims.normalize_attributes(plan.subjects), plan.flagged))
+
+
+def exclusion_list_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagged list next to the subjects that actually miss trials."""
+    plan = StudyPlan(spark, folder)
+    derived = validation.derived_exclusion_list(validation.missing_trials(plan.trials, plan.design))
+    return validation.exclusion_list_audit(plan.flagged, derived, plan.manifest)
+
+
+# --- data quality ----------------------------------------------------------------------------
+
+def subject_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Subjects whose manifest lines disagree on an attribute."""
+    return quality.subject_attribute_conflicts(StudyPlan(spark, folder).manifest)
+
+
+def sample_line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listed file: lines landed, repeated, unparsable, or without usable coordinates."""
+    plan = StudyPlan(spark, folder)
+    return quality.sample_line_quality(plan.files, plan.lines)
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Data lines that did not parse, with their file and trial."""
+    plan = StudyPlan(spark, folder)
+    return quality.quarantine_bad_lines(plan.lines, plan.manifest)
+
+
+def unlisted_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files in the study folder that no manifest line names."""
+    plan = StudyPlan(spark, folder)
+    return quality.unlisted_files(plan.files, plan.manifest, plan.lines)
+
+
 # --- DuckDB reference SQL over the raw tables, used by the tests -----------------------
 
 TRIAL_METRICS_SQL = metrics.trial_metrics_sql(samples.TRIAL_PATH_METRICS_SQL)
