@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swaykit.functions.columns import DEFAULT_DT
-from swaykit.operators import binning, dims, metrics, quality, samples, summary, validation
+from swaykit.functions.columns import POOLED_GROUP
+from swaykit.operators import (binning, dims, features, metrics, quality, samples, summary, svm,
+                               validation)
+from swaykit.session import shared_dir
 from swaykit.plans.study import StudyPlan
 
 DEFAULT_TRIAL = "T0000000000"
@@ -307,6 +310,123 @@ def unlisted_files(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unlisted_files(plan.files, plan.manifest, plan.lines)
 
 
+# --- age-group classification ---------------------------------------------------------------
+
+def subject_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each subject's total COP travel per cohort and condition group."""
+    return StudyPlan(spark, folder).features
+
+
+def feature_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Unscaled feature vectors and labels of the two classifier variants."""
+    return StudyPlan(spark, folder).feature_sets
+
+
+def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeded 80/20 split of subjects per cohort and condition group."""
+    return StudyPlan(spark, folder).split
+
+
+def svm_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """A soft-margin linear classifier per cohort, condition group and feature set."""
+    return StudyPlan(spark, folder).models
+
+
+def svm_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Decision value and predicted age group of every test subject under each model."""
+    return StudyPlan(spark, folder).scores
+
+
+def model_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out accuracy and F1 for Young of every fitted model."""
+    return StudyPlan(spark, folder).model_metrics
+
+
+def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """True against predicted counts per fitted model, zeros included."""
+    plan = StudyPlan(spark, folder)
+    return svm.confusion_matrix(plan.models, plan.scores)
+
+
+def decision_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Plot range of each model's test points, padded by one unit."""
+    return StudyPlan(spark, folder).bounds
+
+
+def decision_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Decision values of each fitted model on a 100 by 100 grid over its plot range."""
+    plan = StudyPlan(spark, folder)
+    return svm.decision_grid(plan.models, plan.bounds)
+
+
+def model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Printable accuracy and F1 of every model, pooled group first."""
+    plan = StudyPlan(spark, folder)
+    return svm.model_report(plan.model_metrics, plan.group_order)
+
+
+def best_t_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy and F1 with and without the balance score, side by side."""
+    return svm.best_t_effect(StudyPlan(spark, folder).model_metrics)
+
+
+def age_group_classification(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Train and evaluate every Young-versus-Old model; write models, predictions, metrics, report.
+
+    Results go to ``out_dir`` (a fresh folder under the shared checkpoint folder by
+    default) as Parquet tables ``models``, ``predictions``, ``metrics`` and ``report``.
+    """
+    plan = StudyPlan(spark, folder)
+    out_dir = out_dir or shared_dir(spark, "classification")
+    plan.models.write.mode("overwrite").parquet(f"{out_dir}/models")
+    plan.scores.write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    metrics_table = plan.model_metrics
+    metrics_table.write.mode("overwrite").parquet(f"{out_dir}/metrics")
+    svm.model_report(metrics_table, plan.group_order).write.mode("overwrite").parquet(f"{out_dir}/report")
+    written = spark.read.parquet(f"{out_dir}/metrics")
+    keys = list(features.MODEL_KEY)
+    return (plan.feature_sets.select(*keys).distinct()
+            .join(plan.models.select(*keys, "status", "n_train"), keys, "left")
+            .join(written, keys, "left")
+            .select(*keys, "status", "n_train", "n_test", "accuracy", "f1"))
+
+
+def prediction_dashboard_data(spark: SparkSession, folder: str,
+                              condition_group: str = POOLED_GROUP) -> DataFrame:
+    """Decision surface and test points of the two-feature model on unflagged subjects.
+
+    One row per grid point (kind 'grid') and per test subject (kind 'point'). The
+    matching confusion counts and metrics are :func:`prediction_dashboard_tables`.
+    """
+    plan = StudyPlan(spark, folder)
+    pick = ((F.col("cohort") == features.WITHOUT_INCOMPLETE)
+            & (F.col("condition_group") == condition_group)
+            & (F.col("feature_set") == features.COP_BEST_T))
+    models = plan.models.where(pick)
+    grid = svm.decision_grid(models, plan.bounds.where(pick)).select(
+        F.lit("grid").alias("kind"), F.lit(None).cast("long").alias("subject_id"), "i", "j", "x", "y",
+        "decision_value", F.lit(None).cast("string").alias("true_label"))
+    keys = ["cohort", "condition_group"]
+    points = (plan.scores.where(pick)
+              .join(plan.feature_sets.where(pick).select(*keys, "feature_set", "subject_id", "features"),
+                    [*keys, "feature_set", "subject_id"])
+              .select(F.lit("point").alias("kind"), "subject_id", F.lit(None).cast("int").alias("i"),
+                      F.lit(None).cast("int").alias("j"), F.col("features")[0].alias("x"),
+                      F.col("features")[1].alias("y"), "decision_value", "true_label"))
+    return grid.unionByName(points)
+
+
+def prediction_dashboard_tables(spark: SparkSession, folder: str,
+                                condition_group: str = POOLED_GROUP) -> dict[str, DataFrame]:
+    """Confusion counts and metrics shown beside the prediction dashboard's surface."""
+    plan = StudyPlan(spark, folder)
+    pick = ((F.col("cohort") == features.WITHOUT_INCOMPLETE)
+            & (F.col("condition_group") == condition_group)
+            & (F.col("feature_set") == features.COP_BEST_T))
+    return {"confusion": svm.confusion_matrix(plan.models, plan.scores).where(pick),
+            "metrics": plan.model_metrics.where(pick)}
+
+
 # --- DuckDB reference SQL over the raw tables, used by the tests -----------------------
 
 TRIAL_METRICS_SQL = metrics.trial_metrics_sql(samples.TRIAL_PATH_METRICS_SQL)
@@ -379,3 +499,7 @@ FROM ({summary.summary_sql(_SWEEP_BINNED_SQL, ("n_bins", "metric", "age_bin", "c
 BOX_STATS_SQL = summary.box_stats_sql(ASSIGN_AGE_BINS_SQL, ("metric", "age_bin"))
 BOX_STATS_BY_CONDITION_SQL = summary.box_stats_sql(ASSIGN_AGE_BINS_SQL,
                                                    ("metric", "age_bin", "condition"))
+
+SUBJECT_FEATURES_SQL = features.subject_features_sql(TRIAL_METRICS_SQL)
+FEATURE_SETS_SQL = features.feature_sets_sql(SUBJECT_FEATURES_SQL)
+TRAIN_TEST_SPLIT_SQL = features.train_test_split_sql(FEATURE_SETS_SQL)

@@ -11,15 +11,25 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swaykit.functions.columns import DEFAULT_DT
-from swaykit.operators import binning, dims, metrics, samples
+from swaykit.operators import binning, dims, features, metrics, samples, svm
 from swaykit.session import materialize
 from swaykit.sources import study as sources
 
 
+# Written intermediate tables per study and session, reused while the inputs are unchanged.
+_WRITTEN: dict[tuple, dict[str, DataFrame]] = {}
+
+
 class StudyPlan:
-    """Logical tables of one study folder."""
+    """Logical tables of one study folder.
+
+    Tables that many jobs share and that are expensive to rebuild (trial metrics,
+    subject features, the split and the fitted models) are written once to the shared
+    folder and reused by later jobs of the same session on the same, unchanged inputs.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, dt: float = DEFAULT_DT,
                  block_bits: int = samples.DEFAULT_BLOCK_BITS):
@@ -28,6 +38,17 @@ class StudyPlan:
         self.dt = dt
         self.block_bits = block_bits
         self._labels: dict[tuple, DataFrame] = {}
+        self._cache_key = None
+
+    def _written(self, name: str, build) -> DataFrame:
+        """The table ``name``, written to the shared folder once per unchanged study."""
+        if self._cache_key is None:
+            self._cache_key = (self.spark.sparkContext.applicationId, self.folder, self.dt,
+                               self.block_bits, sources.input_signature(self.spark, self.folder))
+        tables = _WRITTEN.setdefault(self._cache_key, {})
+        if name not in tables:
+            tables[name] = materialize(build(), name)
+        return tables[name]
 
     # raw tables ---------------------------------------------------------------
     @cached_property
@@ -100,9 +121,8 @@ class StudyPlan:
         Written once to the shared folder: every summary, binning and model reads it,
         often several times per plan, and it is small next to the samples.
         """
-        return materialize(
-            metrics.metrics_with_condition(self.path_metrics, self.trials, self.subjects),
-            "trial-metrics")
+        return self._written("trial-metrics", lambda: metrics.metrics_with_condition(
+            self.path_metrics, self.trials, self.subjects))
 
     @cached_property
     def ages(self) -> DataFrame:
@@ -120,3 +140,44 @@ class StudyPlan:
 
     def binned(self, bin_counts=(binning.DEFAULT_BINS,)) -> DataFrame:
         return binning.assign_age_bins(self.trial_metrics, self.labels(bin_counts))
+
+    # classification -----------------------------------------------------------------
+    @cached_property
+    def features(self) -> DataFrame:
+        """Subject features of both cohorts, built once and written for every model step."""
+        return self._written("subject-features", lambda: features.subject_features(
+            self.trial_metrics, self.subjects, self.flagged))
+
+    @cached_property
+    def feature_sets(self) -> DataFrame:
+        return features.feature_sets(self.features)
+
+    @cached_property
+    def split(self) -> DataFrame:
+        return self._written("split", lambda: features.train_test_split(self.feature_sets))
+
+    @cached_property
+    def models(self) -> DataFrame:
+        """Fitted models: weights and intercept per cohort, condition group and feature set."""
+        def fit() -> DataFrame:
+            rows = materialize(svm.training_rows(self.feature_sets, self.split), "training-rows")
+            return svm.with_all_models(svm.fit_linear_svm(rows), self.feature_sets)
+        return self._written("models", fit)
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        return svm.svm_score(self.models, self.feature_sets, self.split)
+
+    @cached_property
+    def model_metrics(self) -> DataFrame:
+        return svm.model_metrics(self.models, self.scores)
+
+    @cached_property
+    def bounds(self) -> DataFrame:
+        return svm.decision_bounds(self.models, self.feature_sets, self.split)
+
+    @cached_property
+    def group_order(self) -> DataFrame:
+        """Each cohort's condition groups with their smallest trial id, for report order."""
+        tagged = features.cohort_trials(self.trial_metrics, self.flagged)
+        return tagged.groupBy("cohort", "condition_group").agg(F.min("trial_id").alias("first_trial"))

@@ -136,3 +136,25 @@ def load_study(spark: SparkSession, folder: str) -> StudyTables:
         design=read_design(spark, folder),
         flagged=read_flagged(spark, folder),
     )
+
+
+def input_signature(spark: SparkSession, folder: str) -> tuple:
+    """Path, size and modification time of every file of the study's tables.
+
+    Lets derived tables (trial metrics, fitted models) be reused across jobs in one
+    session only while the inputs are unchanged. Reads file-system metadata only.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for name in (MANIFEST, FILES, LINES, DESIGN, FLAGGED):
+        path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            entries.append((name, None))
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(entries, key=str))
