@@ -51,16 +51,19 @@ def file_line_stats(lines: DataFrame) -> DataFrame:
     )
 
 
-def file_status(manifest: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
+def file_status(manifest: DataFrame, files: DataFrame, lines: DataFrame | None,
+                stats: DataFrame | None = None) -> DataFrame:
     """Load status of each trial id's file: one row per distinct manifest trial id.
 
+    Per-file line statistics come from ``lines`` or, when given, from ``stats``
+    (file_name, n_rows, any_bad), as kept by a streaming load.
     Columns: trial_id, file_name, status (never 'duplicate'), header.
     """
     trial_ids = manifest.select("trial_id").distinct()
     listed = files.select("file_name", "header",
                           (F.array_contains(header_fields("header"), COP_X_HEADER)
                            & F.array_contains(header_fields("header"), COP_Y_HEADER)).alias("_good"))
-    stats = file_line_stats(lines)
+    stats = stats if stats is not None else file_line_stats(lines)
     joined = (trial_ids.withColumn("file_name", F.concat("trial_id", F.lit(".txt")))
               .join(listed.withColumn("_listed", F.lit(True)), "file_name", "left")
               .join(stats, "file_name", "left"))
@@ -72,10 +75,11 @@ def file_status(manifest: DataFrame, files: DataFrame, lines: DataFrame) -> Data
     return joined.select("trial_id", "file_name", status.alias("status"), "header")
 
 
-def ingest_status(manifest: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
+def ingest_status(manifest: DataFrame, files: DataFrame, lines: DataFrame | None,
+                  stats: DataFrame | None = None) -> DataFrame:
     """Status of every manifest line: repeated trial ids are 'duplicate', others their file's."""
     first = manifest.groupBy("trial_id").agg(F.min("row_ord").alias("_first_ord"))
-    per_trial = file_status(manifest, files, lines).select("trial_id", "status")
+    per_trial = file_status(manifest, files, lines, stats).select("trial_id", "status")
     return (manifest.select("row_ord", "trial_id")
             .join(first, "trial_id")
             .join(per_trial, "trial_id")
@@ -84,9 +88,10 @@ def ingest_status(manifest: DataFrame, files: DataFrame, lines: DataFrame) -> Da
                     .otherwise(F.col("status")).alias("status")))
 
 
-def loadable_files(manifest: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
+def loadable_files(manifest: DataFrame, files: DataFrame, lines: DataFrame | None,
+                   stats: DataFrame | None = None) -> DataFrame:
     """Files of trials whose load status is 'ok', with the 1-based position of each channel."""
-    ok = file_status(manifest, files, lines).where(F.col("status") == STATUS_OK)
+    ok = file_status(manifest, files, lines, stats).where(F.col("status") == STATUS_OK)
     return ok.select("file_name", "trial_id",
                      *[header_position("header", header).alias(f"_pos_{name}")
                        for name, header in CHANNELS])

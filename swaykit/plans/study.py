@@ -32,8 +32,12 @@ class StudyPlan:
     """
 
     def __init__(self, spark: SparkSession, folder: str, dt: float = DEFAULT_DT,
-                 block_bits: int = samples.DEFAULT_BLOCK_BITS):
+                 block_bits: int = samples.DEFAULT_BLOCK_BITS,
+                 files: DataFrame | None = None, lines: DataFrame | None = None):
+        """``files`` and ``lines`` replace the folder's tables when given (a partial load)."""
         self.spark = spark
+        self._files_override = files
+        self._lines_override = lines
         self.folder = folder
         self.dt = dt
         self.block_bits = block_bits
@@ -42,6 +46,8 @@ class StudyPlan:
 
     def _written(self, name: str, build) -> DataFrame:
         """The table ``name``, written to the shared folder once per unchanged study."""
+        if self._files_override is not None or self._lines_override is not None:
+            return materialize(build(), name)
         if self._cache_key is None:
             self._cache_key = (self.spark.sparkContext.applicationId, self.folder, self.dt,
                                self.block_bits, sources.input_signature(self.spark, self.folder))
@@ -57,10 +63,14 @@ class StudyPlan:
 
     @cached_property
     def files(self) -> DataFrame:
+        if self._files_override is not None:
+            return self._files_override
         return sources.read_files(self.spark, self.folder)
 
     @cached_property
     def lines(self) -> DataFrame:
+        if self._lines_override is not None:
+            return self._lines_override
         return sources.read_lines(self.spark, self.folder)
 
     @cached_property
