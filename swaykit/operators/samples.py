@@ -97,6 +97,12 @@ def loadable_files(manifest: DataFrame, files: DataFrame, lines: DataFrame | Non
                        for name, header in CHANNELS])
 
 
+def _step(value, previous):
+    """Per-axis difference: 0 without a previous value or with a NULL, NaN for a NaN value."""
+    return F.when(F.isnan(value), F.lit(float("nan"))).otherwise(
+        F.coalesce(value - previous, F.lit(0.0)))
+
+
 def trial_samples(lines: DataFrame, layout: DataFrame,
                   channels: Sequence[str] = COP_CHANNELS,
                   block_bits: int = DEFAULT_BLOCK_BITS,
@@ -147,8 +153,8 @@ def trial_samples(lines: DataFrame, layout: DataFrame,
     first_in_block = F.col("_rn") == 1
     prev_x = F.when(first_in_block, F.col("_prev.cop_x")).otherwise(F.col("_px"))
     prev_y = F.when(first_in_block, F.col("_prev.cop_y")).otherwise(F.col("_py"))
-    dx = F.coalesce(F.col("cop_x") - prev_x, F.lit(0.0))
-    dy = F.coalesce(F.col("cop_y") - prev_y, F.lit(0.0))
+    dx = _step(F.col("cop_x"), prev_x)
+    dy = _step(F.col("cop_y"), prev_y)
     return joined.select(
         "trial_id",
         (F.col("_start") + F.col("_rn") - 1).cast("long").alias("sample_idx"),
@@ -222,8 +228,10 @@ v AS (
 w AS (
   SELECT *,
          row_number() OVER (PARTITION BY trial_id ORDER BY line_no) - 1 AS sample_idx,
-         coalesce(cop_x - lag(cop_x) OVER (PARTITION BY trial_id ORDER BY line_no), 0) AS dx,
-         coalesce(cop_y - lag(cop_y) OVER (PARTITION BY trial_id ORDER BY line_no), 0) AS dy
+         CASE WHEN isnan(cop_x) THEN CAST('NaN' AS DOUBLE)
+              ELSE coalesce(cop_x - lag(cop_x) OVER (PARTITION BY trial_id ORDER BY line_no), 0) END AS dx,
+         CASE WHEN isnan(cop_y) THEN CAST('NaN' AS DOUBLE)
+              ELSE coalesce(cop_y - lag(cop_y) OVER (PARTITION BY trial_id ORDER BY line_no), 0) END AS dy
   FROM v
 )
 SELECT trial_id, CAST(sample_idx AS BIGINT) AS sample_idx, time_s, fx, fy, fz, mx, my, mz,
