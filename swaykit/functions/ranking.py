@@ -15,6 +15,9 @@ A window ``partitionBy(group).orderBy(value)`` would put each group in one task.
    most ``n_buckets`` rows per group);
 4. only buckets holding a target rank are sorted, each in its own task, to find the
    value whose rank range covers the target.
+
+When every group has few distinct values (checked first with one small aggregate),
+steps 2 and 3 are skipped and each group's distinct values are ranked by one window.
 """
 
 from __future__ import annotations
@@ -26,12 +29,16 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 256
 SKETCH_ACCURACY = 10000
+# Groups with at most this many distinct values are ranked by one window per group;
+# larger ones go through value-range buckets. The check costs one small aggregate.
+DIRECT_LIMIT = 2_000_000
 
 
 def values_at_ranks(values: DataFrame, value_col: str, targets: DataFrame,
                     group_cols: Sequence[str] = (), rank_col: str = "rank",
                     bucket: Column | None = None,
-                    n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    n_buckets: int = DEFAULT_BUCKETS,
+                    direct_limit: int = DIRECT_LIMIT) -> DataFrame:
     """Attach to every ``targets`` row the value at its 0-based ``rank_col`` within its group.
 
     ``values`` holds ``group_cols`` and ``value_col`` (callers drop NULL and NaN first);
@@ -47,6 +54,17 @@ def values_at_ranks(values: DataFrame, value_col: str, targets: DataFrame,
         groups = ["_g"]
 
     counts = values.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_cnt"))
+    widest = counts.groupBy(*groups).count().agg(F.max("count").alias("m")).collect()[0]["m"] or 0
+    if widest <= direct_limit:
+        in_group = Window.partitionBy(*groups).orderBy(value_col)
+        ranked = counts.withColumn("_lo", F.coalesce(
+            F.sum("_cnt").over(in_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        found = (targets.select(*groups, rank_col).distinct()
+                 .join(ranked, groups)
+                 .where((F.col(rank_col) >= F.col("_lo")) & (F.col(rank_col) < F.col("_lo") + F.col("_cnt")))
+                 .select(*groups, rank_col, F.col(value_col).alias("value")))
+        out = targets.join(found, [*groups, rank_col], "left")
+        return out.drop("_g") if not list(group_cols) else out
     if bucket is None:
         probs = [i / n_buckets for i in range(1, n_buckets)]
         bounds = counts.groupBy(*groups).agg(
@@ -79,4 +97,4 @@ def values_at_ranks(values: DataFrame, value_col: str, targets: DataFrame,
              .select(*groups, rank_col, "value")
              .dropDuplicates([*groups, rank_col]))
     out = targets.join(found, [*groups, rank_col], "left")
-    return out.drop("_g") if group_cols == () or not list(group_cols) else out
+    return out.drop("_g") if not list(group_cols) else out

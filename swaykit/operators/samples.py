@@ -39,16 +39,22 @@ ALL_CHANNELS = tuple(name for name, _ in CHANNELS)
 STATUS_OK = "ok"
 
 
-def file_line_stats(lines: DataFrame) -> DataFrame:
-    """Per file: number of rows and whether any line failed to parse.
+def block_line_stats(lines: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFrame:
+    """Per file and block of line numbers: rows landed and whether any line failed to parse.
 
-    A plain grouped aggregate: Spark pre-aggregates each input partition, so a huge
-    file costs one partial row per task before the shuffle.
+    One grouped aggregate (pre-aggregated per input partition) that serves both the load
+    status (summed per file) and the list of blocks to build samples for.
     """
-    return lines.groupBy("file_name").agg(
+    return lines.groupBy("file_name", F.shiftright("line_no", block_bits).alias("blk")).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.max(F.col("bad_line").isNotNull()).alias("any_bad"),
-    )
+        F.max(F.col("bad_line").isNotNull()).alias("any_bad"))
+
+
+def file_line_stats(lines: DataFrame | None = None, blocks: DataFrame | None = None) -> DataFrame:
+    """Per file: number of rows and whether any line failed to parse."""
+    blocks = blocks if blocks is not None else block_line_stats(lines)
+    return blocks.groupBy("file_name").agg(F.sum("n_rows").alias("n_rows"),
+                                           F.max("any_bad").alias("any_bad"))
 
 
 def file_status(manifest: DataFrame, files: DataFrame, lines: DataFrame | None,
@@ -106,7 +112,8 @@ def _step(value, previous):
 def trial_samples(lines: DataFrame, layout: DataFrame,
                   channels: Sequence[str] = COP_CHANNELS,
                   block_bits: int = DEFAULT_BLOCK_BITS,
-                  carry: Sequence[str] = ()) -> DataFrame:
+                  carry: Sequence[str] = (),
+                  blocks: DataFrame | None = None) -> DataFrame:
     """Sample series of every loadable trial with its COP step distance.
 
     ``lines`` are raw data lines (file_name, line_no, fields); ``layout`` is
@@ -122,9 +129,11 @@ def trial_samples(lines: DataFrame, layout: DataFrame,
     keyed = lines.select("file_name", "line_no", "fields",
                          F.shiftright("line_no", block_bits).alias("blk"))
 
-    # Only blocks of loadable files go on; this join is on small tables.
-    blocks = keyed.select("file_name", "blk").distinct()
-    block_layout = blocks.join(layout, "file_name")
+    # Only blocks of loadable files go on; this join is on small tables. ``blocks``
+    # (from block_line_stats with the same block_bits) saves a pass over the lines.
+    if blocks is None:
+        blocks = keyed.select("file_name", "blk").distinct()
+    block_layout = blocks.select("file_name", "blk").join(layout, "file_name")
 
     # The one shuffle of the sample lines: by (file, block).
     distinct_lines = (keyed.repartition("file_name", "blk")

@@ -99,17 +99,26 @@ class StudyPlan:
         return self.flagged.selectExpr("subject AS subject_id").distinct()
 
     # load -------------------------------------------------------------------------
+    @cached_property
+    def block_stats(self) -> DataFrame:
+        """Rows and parse failures per file and block of lines: one pass over the lines."""
+        return samples.block_line_stats(self.lines, self.block_bits)
+
+    @cached_property
+    def file_stats(self) -> DataFrame:
+        return samples.file_line_stats(blocks=self.block_stats)
+
     @cached_property
     def status(self) -> DataFrame:
-        return samples.ingest_status(self.manifest, self.files, self.lines)
+        return samples.ingest_status(self.manifest, self.files, None, self.file_stats)
 
     @cached_property
     def layout(self) -> DataFrame:
-        return samples.loadable_files(self.manifest, self.files, self.lines)
+        return samples.loadable_files(self.manifest, self.files, None, self.file_stats)
 
     def samples_with(self, channels=samples.COP_CHANNELS) -> DataFrame:
         return samples.trial_samples(self.lines, self.layout, channels=channels,
-                                     block_bits=self.block_bits)
+                                     block_bits=self.block_bits, blocks=self.block_stats)
 
     @cached_property
     def samples(self) -> DataFrame:

@@ -106,7 +106,8 @@ def test_box_plot_rule(spark):
     assert (box["lower_whisker"], box["upper_whisker"], box["outliers"]) == (1.0, 5.0, [100.0])
 
 
-def test_values_at_ranks_against_sorting(spark):
+@pytest.mark.parametrize("direct_limit", [0, 10**6])
+def test_values_at_ranks_against_sorting(spark, direct_limit):
     import random
     rnd = random.Random(7)
     values = [(g, float(rnd.randint(0, 50))) for g in ("a", "b") for _ in range(500)]
@@ -114,7 +115,8 @@ def test_values_at_ranks_against_sorting(spark):
     targets = spark.createDataFrame([(g, r) for g in ("a", "b") for r in (0, 1, 137, 250, 499, 600)],
                                     "g string, rank long")
     got = {(r["g"], r["rank"]): r["value"]
-           for r in values_at_ranks(df, "v", targets, group_cols=["g"], n_buckets=8).collect()}
+           for r in values_at_ranks(df, "v", targets, group_cols=["g"], n_buckets=8,
+                                       direct_limit=direct_limit).collect()}
     for g in ("a", "b"):
         ordered = sorted(v for gg, v in values if gg == g)
         for r in (0, 1, 137, 250, 499):
