@@ -37,6 +37,10 @@ NEWTON_STEPS = tuple(2.0 ** -k for k in range(31))
 DAMPING = (1e-6, 1e-3, 1.0)
 DAMPED_STEPS = (1.0, 0.5, 0.25)
 MAX_NEWTON_STEPS = 6
+# Rows whose margin is within this of 1 are taken as support vectors by the exact
+# finishing step, which runs only for models with at most MAX_MARGIN_POINTS of them.
+MARGIN_TOLERANCE = 1e-6
+MAX_MARGIN_POINTS = 64
 
 MODEL_SCHEMA = T.StructType([
     T.StructField("cohort", T.StringType()),
@@ -188,6 +192,9 @@ def fit_linear_svm(rows: DataFrame, c: float = 1.0,
             cands = {k: candidates_for(k) for k in active}
             absorb(evaluate(h, cands), cands, moving)
 
+    if fitting:
+        _finish_exactly(rows, state, fitting, c, evaluate)
+
     out = []
     for k, s in state.items():
         n = int(s["n"])
@@ -200,6 +207,89 @@ def fit_linear_svm(rows: DataFrame, c: float = 1.0,
     return spark.createDataFrame(out, MODEL_SCHEMA)
 
 
+def _finish_exactly(rows: DataFrame, state: dict, fitting: list, c: float, evaluate) -> None:
+    """Solve the optimality conditions on the support vectors found by the smoothed fit.
+
+    At the optimum, rows with margin below 1 carry dual weight C, rows above 1 carry 0,
+    and rows exactly at 1 (the support set S) carry a weight in [0, C] with
+    ``w = sum(alpha_i y_i x_i)`` and ``sum(alpha_i y_i) = 0``. Given the sums over the
+    rows below the margin and the few rows of S, that is a small linear system. Its
+    solution replaces a model's coefficients only when every alpha lies in [0, C] and the
+    exact objective does not get worse.
+    """
+    spark = rows.sparkSession
+    keys = list(MODEL_KEY)
+    schema = T.StructType([T.StructField(k, T.StringType()) for k in keys] + [
+        T.StructField("_w1", T.DoubleType()), T.StructField("_w2", T.DoubleType()),
+        T.StructField("_b", T.DoubleType())])
+    params = F.broadcast(spark.createDataFrame(
+        [(*k, *[float(v) for v in (state[k]["best"] if state[k]["best"] is not None
+                                  else state[k]["theta"])]) for k in fitting], schema))
+    u = 1 - F.col("y") * (F.col("_w1") * F.col("x1") + F.col("_w2") * F.col("x2") + F.col("_b"))
+    tagged = rows.join(params, keys).withColumn("_u", u)
+    inside = F.col("_u") > MARGIN_TOLERANCE
+    on_margin = F.abs(F.col("_u")) <= MARGIN_TOLERANCE
+    sums = {_key_tuple(r): r for r in tagged.groupBy(*keys).agg(
+        F.sum(F.when(inside, F.col("y") * F.col("x1")).otherwise(0.0)).alias("a1"),
+        F.sum(F.when(inside, F.col("y") * F.col("x2")).otherwise(0.0)).alias("a2"),
+        F.sum(F.when(inside, F.col("y")).otherwise(0.0)).alias("a0"),
+        F.count_if(on_margin).alias("m")).collect()}
+    small = [k for k in fitting if k in sums and 0 < sums[k]["m"] <= MAX_MARGIN_POINTS]
+    if not small:
+        return
+    wanted = spark.createDataFrame([k for k in small], ", ".join(f"{k} string" for k in keys))
+    margin_rows = (tagged.where(on_margin).join(F.broadcast(wanted), keys, "left_semi")
+                   .groupBy(*keys).agg(F.collect_list(F.struct("x1", "x2", "y")).alias("pts")).collect())
+    proposals = {}
+    for r in margin_rows:
+        k = _key_tuple(r)
+        dim = state[k]["dim"]
+        agg = sums[k]
+        pts = r["pts"]
+        m = len(pts)
+        size = dim + 1 + m
+        A = np.zeros((size, size))
+        rhs = np.zeros(size)
+        xs = [np.array([p["x1"], p["x2"]][:dim]) for p in pts]
+        ys = [p["y"] for p in pts]
+        # w - sum_S alpha_i y_i x_i = C * sum_inside y_i x_i
+        for d in range(dim):
+            A[d, d] = 1.0
+            for i in range(m):
+                A[d, dim + 1 + i] = -ys[i] * xs[i][d]
+            rhs[d] = c * (agg["a1"] if d == 0 else agg["a2"])
+        # sum_S alpha_i y_i = -C * sum_inside y_i
+        for i in range(m):
+            A[dim, dim + 1 + i] = ys[i]
+        rhs[dim] = -c * agg["a0"]
+        # y_i (w . x_i + b) = 1 on the margin
+        for i in range(m):
+            A[dim + 1 + i, :dim] = ys[i] * xs[i]
+            A[dim + 1 + i, dim] = ys[i]
+            rhs[dim + 1 + i] = 1.0
+        sol, *_ = np.linalg.lstsq(A, rhs, rcond=None)
+        if not np.allclose(A @ sol, rhs, atol=1e-7 * max(1.0, float(np.abs(rhs).max()))):
+            continue
+        alpha = sol[dim + 1:]
+        if alpha.min() < -1e-9 or alpha.max() > c + 1e-9:
+            continue
+        theta = np.zeros(3)
+        theta[:dim] = sol[:dim]
+        theta[2] = sol[dim]
+        proposals[k] = theta
+    if not proposals:
+        return
+    values = evaluate(MARGIN_TOLERANCE, {k: [state[k]["best"], proposals[k]] for k in proposals})
+    for k, theta in proposals.items():
+        res = values.get(k)
+        if not res:
+            continue
+        exact = 0.5 * (theta[0] ** 2 + theta[1] ** 2) + c * res[1][1]
+        if exact <= state[k]["best_obj"] * (1 + 1e-12) + 1e-12:
+            state[k]["best"] = theta
+            state[k]["best_obj"] = float(exact)
+
+
 def decision_value(weights, intercept, features):
     """w . x + b for array columns of equal length."""
     dot = F.aggregate(F.zip_with(weights, features, lambda w, x: w * x), F.lit(0.0), lambda a, v: a + v)
