@@ -182,6 +182,21 @@ def trial_path_metrics(samples: DataFrame, dt: float = 0.01) -> DataFrame:
                       (F.col("path_length") / (F.col("_n") * F.lit(dt))).alias("avg_speed"))
 
 
+def trial_cop_ranges(samples: DataFrame) -> DataFrame:
+    """Per trial: sample count, range and mean of the COP on each axis (cm).
+
+    cop_x is anterior-posterior and cop_y medio-lateral. NULL coordinates are skipped;
+    a NaN coordinate makes that axis's range and mean NaN. Grouped aggregates combined
+    map-side, so a long recording costs one partial row per task.
+    """
+    return samples.groupBy("trial_id").agg(
+        F.count(F.lit(1)).alias("n_samples"),
+        (F.max("cop_x") - F.min("cop_x")).alias("ap_range"),
+        (F.max("cop_y") - F.min("cop_y")).alias("ml_range"),
+        F.avg("cop_x").alias("mean_cop_x"),
+        F.avg("cop_y").alias("mean_cop_y"))
+
+
 # ---------------------------------------------------------------------------------
 # DuckDB reference SQL over the raw tables, used by the tests to cross-check the
 # operators. chr(9) is the tab that separates header fields.
@@ -261,3 +276,10 @@ SELECT trial_id, sum(cop_distance) AS path_length,
 FROM ({STORED_SAMPLES_SQL})
 GROUP BY trial_id
 """
+
+TRIAL_COP_RANGES_SQL = f"""
+SELECT trial_id, count(*) AS n_samples, max(cop_x) - min(cop_x) AS ap_range,
+       max(cop_y) - min(cop_y) AS ml_range, avg(cop_x) AS mean_cop_x, avg(cop_y) AS mean_cop_y
+FROM ({STORED_SAMPLES_SQL})
+GROUP BY trial_id
+"""

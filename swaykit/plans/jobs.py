@@ -90,6 +90,11 @@ def trial_path_metrics(spark: SparkSession, folder: str, dt: float = DEFAULT_DT)
     return StudyPlan(spark, folder, dt=dt).path_metrics
 
 
+def trial_cop_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Anterior-posterior and medio-lateral sway range and mean COP position of every trial."""
+    return samples.trial_cop_ranges(StudyPlan(spark, folder).samples)
+
+
 def path_lengths_by_age(spark: SparkSession, folder: str) -> DataFrame:
     """Per loaded trial: subject, age, path length and average speed."""
     plan = StudyPlan(spark, folder)

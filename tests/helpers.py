@@ -28,11 +28,32 @@ def sort_key(row):
     return tuple((0, "") if x is None else (1, str(x)) for x in row)
 
 
-def spark_rows(df, digits: int = 6):
-    return sorted((tuple(norm(x, digits) for x in r) for r in df.collect()), key=sort_key)
+def _sorted(rows, digits: int):
+    """Rows with floats kept exact, ordered by their values rounded to ``digits``."""
+    exact = [tuple(norm(x, 15) for x in r) for r in rows]
+    return [r for _, r in sorted(((sort_key(tuple(norm(x, digits) for x in r)), e)
+                                  for r, e in zip(rows, exact)), key=lambda p: p[0])]
 
 
-def duck_rows(con, sql: str, digits: int = 6):
+def spark_rows(df, digits: int = 4):
+    return _sorted(df.collect(), digits)
+
+
+def duck_rows(con, sql: str, digits: int = 4):
     cur = con.execute(sql)
-    return [d[0] for d in cur.description], sorted(
-        (tuple(norm(x, digits) for x in r) for r in cur.fetchall()), key=sort_key)
+    return [d[0] for d in cur.description], _sorted(cur.fetchall(), digits)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(got: list, expected: list) -> None:
+    """Rows equal up to a relative float tolerance (both lists sorted by rounded values)."""
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert _close(g, e), (g, e)
