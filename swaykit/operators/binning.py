@@ -126,7 +126,7 @@ def approx_age_bin_edges(ages: DataFrame, k: int = DEFAULT_BINS, accuracy: int =
                     edge.alias("edge")))
 
 
-# DuckDB reference SQL, parameterised by the subject-age query and the bin counts.
+# DuckDB SQL stating the same result, parameterised by the subject-age query and the bin counts.
 def age_bin_edges_sql(ages_sql: str, bin_counts: Sequence[int] = (DEFAULT_BINS,)) -> str:
     ks = ", ".join(str(int(k)) for k in bin_counts)
     return f"""

@@ -77,7 +77,7 @@ def subject_trials(manifest: DataFrame, subject_id: int | None = None) -> DataFr
     return lines.select("row_ord", "trial_id", "vision", "surface").orderBy("row_ord")
 
 
-# DuckDB reference SQL over the raw tables, used by the tests to cross-check the operators.
+# DuckDB SQL stating the same result over the raw tables, used by the tests to cross-check the operators.
 MANIFEST_SCAN_SQL = """
 SELECT line_no AS row_ord, trial AS trial_id, subject AS subject_id, vision, surface, age,
        age_group, best_t, sex, height_cm, weight_kg, recorded_at, notes

@@ -91,7 +91,7 @@ def train_test_split(sets: DataFrame, test_fraction: float = TEST_FRACTION,
             .select(*groups, "subject_id", (F.col("_key") <= F.col("_cut")).alias("is_test")))
 
 
-# DuckDB reference SQL, parameterised by a trial-metrics query.
+# DuckDB SQL stating the same result, parameterised by a trial-metrics query.
 def subject_features_sql(trial_metrics_sql: str) -> str:
     return f"""
 WITH tm AS ({trial_metrics_sql}),

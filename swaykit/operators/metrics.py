@@ -51,7 +51,7 @@ def trial_labels(trials: DataFrame, subjects: DataFrame) -> DataFrame:
             .join(subjects.select("subject_id", "age_group", "best_t"), "subject_id", "left"))
 
 
-# DuckDB reference SQL fragments over the raw tables.
+# DuckDB SQL stating the same result fragments over the raw tables.
 _DIMS_SQL = """
 t AS (SELECT trial AS trial_id, subject AS subject_id,
              coalesce(vision, 'NA') || ' & ' || coalesce(surface, 'NA') AS condition

@@ -198,7 +198,7 @@ def trial_cop_ranges(samples: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------
-# DuckDB reference SQL over the raw tables, used by the tests to cross-check the
+# DuckDB SQL stating the same result over the raw tables, used by the tests to cross-check the
 # operators. chr(9) is the tab that separates header fields.
 
 INGEST_STATUS_SQL = """

@@ -132,7 +132,7 @@ def approx_subjects_per_bin(binned: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("subject_id", rsd).alias("n_subjects_approx"))
 
 
-# DuckDB reference SQL over a binned-trials query.
+# DuckDB SQL stating the same result over a binned-trials query.
 def summary_sql(binned_sql: str, keys: Sequence[str],
                 metrics: Sequence[str] = METRICS) -> str:
     union = " UNION ALL ".join(

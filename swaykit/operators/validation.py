@@ -125,7 +125,7 @@ def exclusion_list_audit(flagged: DataFrame, derived: DataFrame, manifest: DataF
                     F.coalesce("has_trials", F.lit(False)).alias("has_trials")))
 
 
-# DuckDB reference SQL over the raw tables, used by the tests.
+# DuckDB SQL stating the same result over the raw tables, used by the tests.
 _TRIALS_SQL = """
 SELECT trial AS trial_id, subject AS subject_id,
        coalesce(vision, 'NA') || ' & ' || coalesce(surface, 'NA') AS condition

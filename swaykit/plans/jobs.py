@@ -477,7 +477,7 @@ def svm_exact_fit(spark: SparkSession, folder: str) -> DataFrame:
         "objective")
 
 
-# --- DuckDB reference SQL over the raw tables, used by the tests -----------------------
+# --- DuckDB SQL stating the same result over the raw tables, used by the tests -----------------------
 
 TRIAL_METRICS_SQL = metrics.trial_metrics_sql(samples.TRIAL_PATH_METRICS_SQL)
 METRICS_WITH_CONDITION_SQL = TRIAL_METRICS_SQL
