@@ -39,7 +39,7 @@ DAMPED_STEPS = (1.0, 0.5, 0.25)
 MAX_NEWTON_STEPS = 6
 # Rows whose margin is within this of 1 are taken as support vectors by the exact
 # finishing step, which runs only for models with at most MAX_MARGIN_POINTS of them.
-MARGIN_TOLERANCE = 1e-6
+MARGIN_TOLERANCES = (1e-6, 1e-4, 1e-3)
 MAX_MARGIN_POINTS = 64
 
 MODEL_SCHEMA = T.StructType([
@@ -51,7 +51,10 @@ MODEL_SCHEMA = T.StructType([
     T.StructField("weights", T.ArrayType(T.DoubleType())),
     T.StructField("intercept", T.DoubleType()),
     T.StructField("objective", T.DoubleType()),
+    T.StructField("exact", T.BooleanType()),
 ])
+FIT_COLUMNS = ("cohort", "condition_group", "feature_set", "status", "n_train", "weights",
+               "intercept", "objective")
 
 
 def training_rows(sets: DataFrame, split: DataFrame) -> DataFrame:
@@ -100,7 +103,7 @@ def fit_linear_svm(rows: DataFrame, c: float = 1.0,
     for r in info:
         state[_key_tuple(r)] = {"n": r["n"], "dim": r["dim"], "fit": r["pos"] > 0 and r["neg"] > 0,
                                 "theta": np.zeros(3), "derivs": None,
-                                "best": None, "best_obj": np.inf}
+                                "best": None, "best_obj": np.inf, "exact": False}
     param_schema = T.StructType([T.StructField(k, T.StringType()) for k in keys] + [
         T.StructField("_cand", T.IntegerType()), T.StructField("_w1", T.DoubleType()),
         T.StructField("_w2", T.DoubleType()), T.StructField("_b", T.DoubleType())])
@@ -192,22 +195,26 @@ def fit_linear_svm(rows: DataFrame, c: float = 1.0,
             cands = {k: candidates_for(k) for k in active}
             absorb(evaluate(h, cands), cands, moving)
 
-    if fitting:
-        _finish_exactly(rows, state, fitting, c, evaluate)
+    for tolerance in MARGIN_TOLERANCES:
+        pending = [k for k in fitting if not state[k]["exact"]]
+        if not pending:
+            break
+        _finish_exactly(rows, state, pending, c, evaluate, tolerance)
 
     out = []
     for k, s in state.items():
         n = int(s["n"])
         if not s["fit"]:
-            out.append((*k, STATUS_ONE_CLASS, n, None, None, None))
+            out.append((*k, STATUS_ONE_CLASS, n, None, None, None, None))
             continue
         theta = s["best"] if s["best"] is not None else s["theta"]
         weights = [float(theta[0])] if s["dim"] == 1 else [float(theta[0]), float(theta[1])]
-        out.append((*k, STATUS_OK, n, weights, float(theta[2]), float(s["best_obj"])))
+        out.append((*k, STATUS_OK, n, weights, float(theta[2]), float(s["best_obj"]), bool(s["exact"])))
     return spark.createDataFrame(out, MODEL_SCHEMA)
 
 
-def _finish_exactly(rows: DataFrame, state: dict, fitting: list, c: float, evaluate) -> None:
+def _finish_exactly(rows: DataFrame, state: dict, fitting: list, c: float, evaluate,
+                    tolerance: float) -> None:
     """Solve the optimality conditions on the support vectors found by the smoothed fit.
 
     At the optimum, rows with margin below 1 carry dual weight C, rows above 1 carry 0,
@@ -215,7 +222,8 @@ def _finish_exactly(rows: DataFrame, state: dict, fitting: list, c: float, evalu
     ``w = sum(alpha_i y_i x_i)`` and ``sum(alpha_i y_i) = 0``. Given the sums over the
     rows below the margin and the few rows of S, that is a small linear system. Its
     solution replaces a model's coefficients only when every alpha lies in [0, C] and the
-    exact objective does not get worse.
+    exact objective does not get worse; the model is then marked exact. Rows within
+    ``tolerance`` of the margin form S.
     """
     spark = rows.sparkSession
     keys = list(MODEL_KEY)
@@ -227,20 +235,29 @@ def _finish_exactly(rows: DataFrame, state: dict, fitting: list, c: float, evalu
                                   else state[k]["theta"])]) for k in fitting], schema))
     u = 1 - F.col("y") * (F.col("_w1") * F.col("x1") + F.col("_w2") * F.col("x2") + F.col("_b"))
     tagged = rows.join(params, keys).withColumn("_u", u)
-    inside = F.col("_u") > MARGIN_TOLERANCE
-    on_margin = F.abs(F.col("_u")) <= MARGIN_TOLERANCE
+    inside = F.col("_u") > tolerance
+    on_margin = F.abs(F.col("_u")) <= tolerance
     sums = {_key_tuple(r): r for r in tagged.groupBy(*keys).agg(
         F.sum(F.when(inside, F.col("y") * F.col("x1")).otherwise(0.0)).alias("a1"),
         F.sum(F.when(inside, F.col("y") * F.col("x2")).otherwise(0.0)).alias("a2"),
         F.sum(F.when(inside, F.col("y")).otherwise(0.0)).alias("a0"),
         F.count_if(on_margin).alias("m")).collect()}
-    small = [k for k in fitting if k in sums and 0 < sums[k]["m"] <= MAX_MARGIN_POINTS]
-    if not small:
-        return
-    wanted = spark.createDataFrame([k for k in small], ", ".join(f"{k} string" for k in keys))
-    margin_rows = (tagged.where(on_margin).join(F.broadcast(wanted), keys, "left_semi")
-                   .groupBy(*keys).agg(F.collect_list(F.struct("x1", "x2", "y")).alias("pts")).collect())
     proposals = {}
+    for k in fitting:
+        agg = sums.get(k)
+        if agg is not None and agg["m"] == 0 and abs(agg["a0"]) < 0.5:
+            # No row on the margin: the weights follow from the rows inside it, and any
+            # intercept that keeps every row on its side is optimal; keep the current one.
+            current = state[k]["best"] if state[k]["best"] is not None else state[k]["theta"]
+            theta = np.array([c * agg["a1"], c * agg["a2"] if state[k]["dim"] > 1 else 0.0, current[2]])
+            proposals[k] = theta
+    small = [k for k in fitting if k in sums and 0 < sums[k]["m"] <= MAX_MARGIN_POINTS]
+    margin_rows = []
+    if small:
+        wanted = spark.createDataFrame([k for k in small], ", ".join(f"{k} string" for k in keys))
+        margin_rows = (tagged.where(on_margin).join(F.broadcast(wanted), keys, "left_semi")
+                       .groupBy(*keys).agg(F.collect_list(F.struct("x1", "x2", "y")).alias("pts"))
+                       .collect())
     for r in margin_rows:
         k = _key_tuple(r)
         dim = state[k]["dim"]
@@ -279,7 +296,7 @@ def _finish_exactly(rows: DataFrame, state: dict, fitting: list, c: float, evalu
         proposals[k] = theta
     if not proposals:
         return
-    values = evaluate(MARGIN_TOLERANCE, {k: [state[k]["best"], proposals[k]] for k in proposals})
+    values = evaluate(tolerance, {k: [state[k]["best"], proposals[k]] for k in proposals})
     for k, theta in proposals.items():
         res = values.get(k)
         if not res:
@@ -288,6 +305,7 @@ def _finish_exactly(rows: DataFrame, state: dict, fitting: list, c: float, evalu
         if exact <= state[k]["best_obj"] * (1 + 1e-12) + 1e-12:
             state[k]["best"] = theta
             state[k]["best_obj"] = float(exact)
+            state[k]["exact"] = True
 
 
 def decision_value(weights, intercept, features):
@@ -376,7 +394,7 @@ def with_all_models(fitted: DataFrame, sets: DataFrame) -> DataFrame:
     return keys.join(fitted, list(MODEL_KEY), "left").select(
         *MODEL_KEY, F.coalesce("status", F.lit(STATUS_ONE_CLASS)).alias("status"),
         F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"),
-        "weights", "intercept", "objective")
+        "weights", "intercept", "objective", "exact")
 
 
 def model_report(model_metrics: DataFrame, group_order: DataFrame) -> DataFrame:

@@ -334,7 +334,7 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def svm_fit(spark: SparkSession, folder: str) -> DataFrame:
     """A soft-margin linear classifier per cohort, condition group and feature set."""
-    return StudyPlan(spark, folder).models
+    return StudyPlan(spark, folder).models.select(*svm.FIT_COLUMNS)
 
 
 def svm_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,7 +383,7 @@ def age_group_classification(spark: SparkSession, folder: str, out_dir: str | No
     """
     plan = StudyPlan(spark, folder)
     out_dir = out_dir or shared_dir(spark, "classification")
-    plan.models.write.mode("overwrite").parquet(f"{out_dir}/models")
+    plan.models.select(*svm.FIT_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/models")
     plan.scores.write.mode("overwrite").parquet(f"{out_dir}/predictions")
     metrics_table = plan.model_metrics
     metrics_table.write.mode("overwrite").parquet(f"{out_dir}/metrics")
@@ -471,10 +471,13 @@ def streaming_condition_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def svm_exact_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Optimal weights and intercept of every Young-versus-Old model, with the objective."""
-    return StudyPlan(spark, folder).models.select(
-        "cohort", "condition_group", "feature_set", "status", "n_train", "weights", "intercept",
-        "objective")
+    """Optimal weights and intercept of every Young-versus-Old model, with the objective.
+
+    ``exact`` is true where the optimality conditions were solved on the support vectors
+    and verified (every dual weight in [0, C]); elsewhere the coefficients are those of
+    the smoothed fit, within its smoothing error of the optimum.
+    """
+    return StudyPlan(spark, folder).models.select(*svm.FIT_COLUMNS, "exact")
 
 
 # --- DuckDB SQL stating the same result over the raw tables, used by the tests -----------------------
