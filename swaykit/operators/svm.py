@@ -20,12 +20,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from swaykit.functions.columns import OLD, YOUNG
-from swaykit.operators.features import MODEL_KEY
+from swaykit.functions.columns import OLD, POOLED_GROUP, YOUNG
+from swaykit.operators.features import COP_BEST_T, COP_ONLY, MODEL_KEY
 
 STATUS_OK = "ok"
 STATUS_ONE_CLASS = "one_class"
@@ -404,9 +404,6 @@ def model_report(model_metrics: DataFrame, group_order: DataFrame) -> DataFrame:
     trial id); the pooled group comes first, then groups by first_trial, and 'COP only'
     before 'COP + Best_T'. Numbers round half to even on their exact binary value.
     """
-    from swaykit.functions.columns import POOLED_GROUP
-    from swaykit.operators.features import COP_ONLY
-    from pyspark.sql import Window
     order = Window.partitionBy("cohort").orderBy(
         (F.col("condition_group") != POOLED_GROUP), F.col("first_trial"), F.col("condition_group"),
         (F.col("feature_set") != COP_ONLY))
@@ -418,7 +415,6 @@ def model_report(model_metrics: DataFrame, group_order: DataFrame) -> DataFrame:
 
 def best_t_effect(model_metrics: DataFrame) -> DataFrame:
     """Accuracy and F1 of both feature sets side by side, with the gain from adding best_t."""
-    from swaykit.operators.features import COP_BEST_T, COP_ONLY
     keys = ["cohort", "condition_group"]
     one = model_metrics.where(F.col("feature_set") == COP_ONLY).select(
         *keys, F.col("accuracy").alias("accuracy_cop"), F.col("f1").alias("f1_cop"))

@@ -436,37 +436,31 @@ def prediction_dashboard_tables(spark: SparkSession, folder: str,
 
 def ingest_study(spark: SparkSession, folder: str) -> DataFrame:
     """Load the study into its Parquet store once (under the shared folder); the sample table."""
-    from swaykit.plans import ingest
     return ingest.ingest_study(spark, folder).select(*SAMPLE_COLUMNS)
 
 
 def upsert_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load files landed by the median landing time, then merge the later ones by trial."""
-    from swaykit.plans import ingest
     return ingest.upsert_landed_files(spark, folder).select(*SAMPLE_COLUMNS)
 
 
 def streaming_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the sample lines into the sample store; the sample table after the stream."""
-    from swaykit.streaming import ingest as streams
     return streams.streaming_ingest(spark, folder).select(*SAMPLE_COLUMNS)
 
 
 def streaming_ingest_status(spark: SparkSession, folder: str) -> DataFrame:
     """Load status of every manifest line, kept current as files and lines stream in."""
-    from swaykit.streaming import ingest as streams
     return streams.streaming_ingest_status(spark, folder)
 
 
 def streaming_trial_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Trial path metrics kept current while sample lines stream in."""
-    from swaykit.streaming import ingest as streams
     return streams.streaming_trial_metrics(spark, folder)
 
 
 def streaming_condition_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Trials per subject and condition while manifest lines stream in."""
-    from swaykit.streaming import ingest as streams
     return streams.streaming_condition_counts(spark, folder)
 
 
