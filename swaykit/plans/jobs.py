@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swaykit.functions.columns import DEFAULT_DT
-from swaykit.functions.columns import POOLED_GROUP
+from swaykit.functions.columns import DEFAULT_DT, POOLED_GROUP
 from swaykit.operators import (binning, dims, features, metrics, quality, samples, summary, svm,
                                validation)
-from swaykit.session import shared_dir
+from swaykit.plans import ingest
 from swaykit.plans.study import StudyPlan
+from swaykit.session import shared_dir
+from swaykit.streaming import ingest as streams
 
 DEFAULT_TRIAL = "T0000000000"
 SAMPLE_COLUMNS = ("trial_id", "sample_idx", "time_s", "fx", "fy", "fz", "mx", "my", "mz",
