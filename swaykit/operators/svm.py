@@ -182,18 +182,23 @@ def fit_linear_svm(rows: DataFrame, c: float = 1.0,
                 state[k]["theta"] = cand[j].copy()
                 state[k]["derivs"] = (res[j][2], res[j][3])
 
+    if fitting:
+        start = {k: [state[k]["theta"].copy()] for k in fitting}
+        absorb(evaluate(schedule[0], start), start, set())
     for h in schedule:
         if not fitting:
             break
-        start = {k: [state[k]["theta"].copy()] for k in fitting}
-        absorb(evaluate(h, start), start, set())
         moving = set(fitting)
-        for _ in range(MAX_NEWTON_STEPS):
+        for step in range(MAX_NEWTON_STEPS):
             active = [k for k in fitting if k in moving and state[k]["derivs"] is not None]
             if not active:
                 break
+            # A level's first step uses the previous level's derivatives; the current point
+            # is always a candidate, and its derivatives at the new width come back with it.
             cands = {k: candidates_for(k) for k in active}
             absorb(evaluate(h, cands), cands, moving)
+            if step == 0:
+                moving = set(active)
 
     for tolerance in MARGIN_TOLERANCES:
         pending = [k for k in fitting if not state[k]["exact"]]
