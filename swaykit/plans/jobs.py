@@ -284,6 +284,12 @@ def validate_study(spark: SparkSession, folder: str,
         validation.age_group_balance(dims.normalize_attributes(plan.subjects), plan.flagged))
 
 
+def validate_study_json(spark: SparkSession, folder: str,
+                        expected_participants: int = validation.EXPECTED_PARTICIPANTS) -> DataFrame:
+    """The study check as one JSON document (column ``report``), for logs and hand-off."""
+    return validation.report_json(validate_study(spark, folder, expected_participants))
+
+
 def exclusion_list_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The flagged list next to the subjects that actually miss trials."""
     plan = StudyPlan(spark, folder)
@@ -304,10 +310,16 @@ def sample_line_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.sample_line_quality(plan.files, plan.lines)
 
 
-def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Data lines that did not parse, with their file and trial."""
+def quarantine_bad_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Data lines that did not parse, with their file and trial, set aside in their own table.
+
+    The table is written to ``out_dir`` (a fresh folder under the shared checkpoint
+    folder by default) and returned as read back from there.
+    """
     plan = StudyPlan(spark, folder)
-    return quality.quarantine_bad_lines(plan.lines, plan.manifest)
+    out_dir = out_dir or shared_dir(spark, "quarantine")
+    quality.quarantine_bad_lines(plan.lines, plan.manifest).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def unlisted_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,6 +43,11 @@ def test_validation(spark, golden_study):
     balance = {r["age_group"]: (r["with_incomplete"], r["without_incomplete"])
                for r in jobs.age_group_balance(spark, golden_study).collect()}
     assert balance == {"Young": (2, 2), "Old": (2, 1)}
+    import json
+    report = json.loads(jobs.validate_study_json(spark, golden_study).collect()[0]["report"])
+    assert report["missing_trials_total"] == 1948
+    assert report["subjects_with_missing_data"]["1"]["Closed & Foam"] == 2
+    assert report["age_group_balance"]["without_incomplete"] == {"Old": 1, "Young": 2}
 
 
 def test_two_bins(spark, golden_study):
