@@ -171,6 +171,49 @@ def trial_samples(lines: DataFrame, layout: DataFrame,
         F.sqrt(dx * dx + dy * dy).alias("cop_distance"))
 
 
+def path_metrics_from_lines(lines: DataFrame, layout: DataFrame, blocks: DataFrame | None = None,
+                            block_bits: int = DEFAULT_BLOCK_BITS, dt: float = 0.01) -> DataFrame:
+    """Path length and average speed per trial straight from the data lines.
+
+    The same numbers as :func:`trial_path_metrics` over :func:`trial_samples`, but only
+    block-level partials leave the line partitions: per (file, block) the steps inside
+    the block, the line count and the first and last points. The step into each block's
+    first line is then taken from the previous block's last point (a window over blocks),
+    so the rows are read once and never joined back.
+    """
+    keyed = lines.select("file_name", "line_no", "fields",
+                         F.shiftright("line_no", block_bits).alias("blk"))
+    if blocks is None:
+        blocks = keyed.select("file_name", "blk").distinct()
+    block_layout = blocks.select("file_name", "blk").join(layout, "file_name")
+    distinct_lines = (keyed.repartition("file_name", "blk")
+                      .dropDuplicates(["file_name", "blk", "line_no"]))
+    rows = distinct_lines.join(block_layout, ["file_name", "blk"]).select(
+        "file_name", "blk", "line_no", "trial_id",
+        field_at("fields", F.col("_pos_cop_x")).alias("cop_x"),
+        field_at("fields", F.col("_pos_cop_y")).alias("cop_y"))
+    in_block = Window.partitionBy("file_name", "blk").orderBy("line_no")
+    dx = _step(F.col("cop_x"), F.lag("cop_x").over(in_block))
+    dy = _step(F.col("cop_y"), F.lag("cop_y").over(in_block))
+    stepped = rows.withColumn("_rn", F.row_number().over(in_block)).withColumn(
+        "_d", F.sqrt(dx * dx + dy * dy))
+    per_block = stepped.groupBy("file_name", "blk", "trial_id").agg(
+        F.sum(F.when(F.col("_rn") > 1, F.col("_d")).otherwise(0.0)).alias("_inner"),
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by(F.struct("cop_x", "cop_y"), "line_no").alias("_first"),
+        F.max_by(F.struct("cop_x", "cop_y"), "line_no").alias("_last"))
+    across = Window.partitionBy("file_name").orderBy("blk")
+    prev = F.lag("_last").over(across)
+    bx = _step(F.col("_first.cop_x"), prev["cop_x"])
+    by = _step(F.col("_first.cop_y"), prev["cop_y"])
+    per_block = per_block.withColumn("_entry", F.sqrt(bx * bx + by * by))
+    agg = per_block.groupBy("trial_id").agg(
+        F.sum(F.col("_inner") + F.col("_entry")).alias("path_length"),
+        F.sum("_n").alias("_n"))
+    return agg.select("trial_id", "path_length",
+                      (F.col("path_length") / (F.col("_n") * F.lit(dt))).alias("avg_speed"))
+
+
 def trial_path_metrics(samples: DataFrame, dt: float = 0.01) -> DataFrame:
     """Path length (sum of steps, cm) and average speed (path / (n * dt), cm/s) per trial.
 

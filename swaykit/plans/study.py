@@ -131,7 +131,8 @@ class StudyPlan:
     # trial metrics ----------------------------------------------------------------
     @cached_property
     def path_metrics(self) -> DataFrame:
-        return samples.trial_path_metrics(self.samples, self.dt)
+        return samples.path_metrics_from_lines(self.lines, self.layout, self.block_stats,
+                                               self.block_bits, self.dt)
 
     @cached_property
     def trial_metrics(self) -> DataFrame:

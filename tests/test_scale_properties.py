@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from helpers import spark_rows
+from helpers import assert_same_rows, spark_rows
 from swaykit.operators import samples
 from swaykit.plans.study import StudyPlan
 from swaykit.streaming import ingest as streams
@@ -17,6 +17,15 @@ def test_block_size_does_not_change_samples(spark, data_dir):
     assert results[0] == results[1] == results[2]
 
 
+def test_block_partials_equal_sums_over_samples(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    for bits in (1, 3, samples.DEFAULT_BLOCK_BITS):
+        plan = StudyPlan(spark, folder, block_bits=bits)
+        direct = spark_rows(plan.path_metrics)
+        summed = spark_rows(samples.trial_path_metrics(plan.samples, plan.dt))
+        assert_same_rows(direct, summed)
+
+
 def test_repartitioned_lines_give_the_same_samples(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     plan = StudyPlan(spark, folder)
