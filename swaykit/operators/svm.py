@@ -11,8 +11,10 @@ condition group x feature set) is trained in the same pass over the data.
 The hinge is replaced by a quadratically smoothed hinge of width ``h`` (it differs from
 the hinge by at most ``h/2`` per row); Newton steps with a damped line search minimise
 it, and ``h`` is shrunk until the smoothing no longer matters. The returned coefficients
-are the candidates with the lowest exact hinge objective seen. With at most two
-features a model has three coefficients, so the driver-side work is a 3 x 3 solve.
+are the candidates with the lowest exact hinge objective seen. A final step solves the
+optimality conditions on the support vectors (at most 64 per model are fetched) and
+marks a model ``exact`` when every dual weight lies in [0, C]. With at most two features
+a model has three coefficients, so the driver-side work is a small linear solve.
 """
 
 from __future__ import annotations
