@@ -1,16 +1,16 @@
 """Near-duplicate documents by MinHash, with every link confirmed on the full sets.
 
 A document's set holds its distinct shingles of five words. Two documents are linked if their
-sets are at least ``SIMILAR`` percent alike (intersection by union), and documents connected
+sets are at least ``similar`` percent alike (intersection by union), and documents connected
 by links form a group.
 
 1. Documents with equal sets form a class; one stands for all of them from here on.
 2. Every class has a signature of ``COORDINATES`` minima. It is posted under coordinate-value
    pairs, but only for a prefix of the coordinates: a link agrees in each coordinate with a
-   chance of 0.85, so all ``PREFIX`` of them miss it with a chance of 3e-7.
+   chance of 0.85 or more, so all ``PREFIX`` of them miss it with a chance of 3e-7 at most.
 3. In each list of postings, members count the coordinates on which they collide. Pairs that
-   are connected already are skipped. Those with ``MATCHES`` collisions or more (a link has
-   fewer with a chance of 2e-5) join a candidate group; a list passes on a tree of links,
+   are connected already are skipped. Those with ``fewest_matches`` collisions or more (a link
+   has fewer with a chance of about 3e-5) join a candidate group; a list passes on a tree of links,
    never its pairs.
 4. Each candidate group gets the full texts of its classes, and a pair is linked if its sets
    pass the test. Again pairs that are connected already are skipped.
@@ -44,7 +44,6 @@ SHINGLE = 5
 SIMILAR = 85  # percent
 COORDINATES = 128
 PREFIX = 8
-MATCHES = 92
 BLOCK_MEMBERS = 2000
 BLOCK_SHINGLES = 4_000_000
 RESULTS = ["n_shingles", "component_id", "kept"]
@@ -119,7 +118,13 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield pa.Table.from_batches(waiting)
 
 
-def connect(groups: np.ndarray, signatures: np.ndarray,
+def fewest_matches(similar: float) -> int:
+    """Collisions that a link has at least: four standard deviations below the expected number."""
+    chance = similar / 100
+    return int(COORDINATES * chance - 4 * (COORDINATES * chance * (1 - chance)) ** 0.5)
+
+
+def connect(groups: np.ndarray, signatures: np.ndarray, matches: int,
             confirm: Callable[[int, int], bool] | None = None) -> list[tuple[int, int]]:
     """A tree of links for rows that lie in one group and collide on enough coordinates.
 
@@ -147,7 +152,7 @@ def connect(groups: np.ndarray, signatures: np.ndarray,
         for i in range(0, len(apart), 4096):
             a = apart[i:i + 4096]
             same = np.count_nonzero(signatures[a] == signatures[a + step], axis=1)
-            for one in a[same >= MATCHES].tolist():
+            for one in a[same >= matches].tolist():
                 x, y = root(one), root(one + step)
                 if x != y and (confirm is None or confirm(one, one + step)):
                     parent[max(x, y)] = min(x, y)
@@ -165,24 +170,32 @@ def signatures_of(table: pa.Table) -> np.ndarray:
     return np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
 
 
-def candidate_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in whole_groups(batches, "block"):
-        yield from link_table(table, connect(table["block"].to_numpy(), signatures_of(table)))
+def candidate_links(similar: float):
+    """A function for ``mapInArrow`` that links members of a block by their signatures."""
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "block"):
+            yield from link_table(table, connect(
+                table["block"].to_numpy(), signatures_of(table), fewest_matches(similar)))
+    return link
 
 
-def confirmed_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in whole_groups(batches, "block"):
-        texts = table["text"].combine_chunks()
-        sets = [s for part in slices(texts) for s in shingle_sets(part)]
+def confirmed_links(similar: float):
+    """The same, but a link also has to hold on the full shingle sets."""
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "block"):
+            texts = table["text"].combine_chunks()
+            sets = [s for part in slices(texts) for s in shingle_sets(part)]
 
-        def alike(i: int, j: int) -> bool:
-            small, large = sorted((sets[i], sets[j]), key=len)
-            if 100 * len(small) < SIMILAR * len(large):
-                return False
-            common = int((large.take(large.searchsorted(small), mode="clip") == small).sum())
-            return 100 * common >= SIMILAR * (len(small) + len(large) - common)
+            def alike(i: int, j: int) -> bool:
+                small, large = sorted((sets[i], sets[j]), key=len)
+                if 100 * len(small) < similar * len(large):
+                    return False
+                common = int((large.take(large.searchsorted(small), mode="clip") == small).sum())
+                return 100 * common >= similar * (len(small) + len(large) - common)
 
-        yield from link_table(table, connect(table["block"].to_numpy(), signatures_of(table), alike))
+            yield from link_table(table, connect(
+                table["block"].to_numpy(), signatures_of(table), fewest_matches(similar), alike))
+    return link
 
 
 def in_blocks(members: DataFrame, group: list[str], weight: str) -> DataFrame:
@@ -229,10 +242,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                          carry: list[str] | None = None) -> DataFrame:
+                          carry: list[str] | None = None, similar: float = SIMILAR) -> DataFrame:
     """The documents with ``n_shingles``, ``component_id`` and ``kept``, true for one of a group.
 
-    ``carry`` names the input columns to return, all if omitted.
+    ``carry`` names the input columns to return, all if omitted. ``similar`` is the least
+    similarity of a link in percent.
     """
     texts = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
     described = text_function(
@@ -246,14 +260,14 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     posted = ones.select("id", "signature", F.lit(0).alias("weight"), F.posexplode("posts").alias("at", "value"))
     candidates = connected_components(
         in_blocks(posted, ["at", "value"], "weight").select("block", "id", "signature")
-        .mapInArrow(candidate_links, "a long, b long"))
+        .mapInArrow(candidate_links(similar), "a long, b long"))
     groups = candidates.union(candidates.select("component_id", "component_id").distinct())
     members = groups.join(ones, "id").select("id", "component_id", "n_shingles", "signature")
     members = in_blocks(members, ["component_id"], "n_shingles").select("block", "id", "signature")
     with_text = members.join(texts, "id").select("block", "id", "signature", "text")
     linked = connected_components(
         with_text.repartition("block").sortWithinPartitions("block")
-        .mapInArrow(confirmed_links, "a long, b long"))
+        .mapInArrow(confirmed_links(similar), "a long, b long"))
 
     groups = classes.select("set_hash", F.col("one.id").alias("id")).join(linked, "id", "left").select(
         "set_hash", F.coalesce("component_id", "id").alias("component_id"))
