@@ -86,14 +86,12 @@ class QualityModel:
         at = np.argsort(random.random((size, DIMENSIONS)), axis=1)[:, :NON_ZERO]
         np.put_along_axis(index, at, random.choice([-1, 1], (size, NON_ZERO)).astype(np.float32), 1)
         order = np.argsort(row, kind="stable")
-        used, first = np.unique(row[order], return_index=True)
-        vectors = index.copy()
         for shift in (s for s in range(-NEAR, NEAR + 1) if s):
             near = np.roll(row, shift)[order]
-            for a in range(0, len(used), 1000):  # a thousand words at a time bounds the memory
-                b = min(a + 1000, len(used))
-                end = first[b] if b < len(used) else len(order)
-                vectors[used[a:b]] += np.add.reduceat(index[near[first[a]:end]], first[a:b] - first[a])
+            for i in range(0, len(order), POOL_WORDS):
+                words_here = row[order[i:i + POOL_WORDS]]
+                first = np.flatnonzero(np.diff(words_here, prepend=-1))
+                vectors[words_here[first]] += np.add.reduceat(index[near[i:i + POOL_WORDS]], first)
         return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-6)
 
     def pool(self, texts: pa.Array) -> np.ndarray:
