@@ -50,7 +50,7 @@ class QualityModel:
 
     def __init__(self, texts: list[str], labels: list[int], seed: int = 5):
         self.prior = float(np.mean(labels)) if labels else 0.5
-        self.ready = 0 < self.prior < 1
+        self.ready = len(set(labels)) == 2
         if not self.ready:
             return
         random = np.random.default_rng(seed)
@@ -120,7 +120,7 @@ class QualityModel:
     def learn_network(self, x: np.ndarray, y: np.ndarray, random: np.random.Generator) -> None:
         """Adam on the logistic loss; a fifth of the rows is kept for the temperature."""
         shuffled = random.permutation(len(x))
-        apart, taught = np.split(shuffled, [len(x) // 5])
+        apart, taught = np.split(shuffled, [max(1, len(x) // 5)])
         self.weights = [random.normal(0, DIMENSIONS ** -0.5, (DIMENSIONS, HIDDEN)), np.zeros(HIDDEN),
                         random.normal(0, HIDDEN ** -0.5, HIDDEN), np.zeros(1)]
         first, second = ([np.zeros_like(w) for w in self.weights] for _ in range(2))
