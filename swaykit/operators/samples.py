@@ -57,6 +57,12 @@ def file_line_stats(lines: DataFrame | None = None, blocks: DataFrame | None = N
                                            F.max("any_bad").alias("any_bad"))
 
 
+def trials_of_files(manifest: DataFrame, files: DataFrame) -> DataFrame:
+    """Ids of the manifest's trials whose file is named in ``files``."""
+    return manifest.select("trial_id").distinct().join(
+        files, F.concat("trial_id", F.lit(".txt")) == F.col("file_name"), "left_semi")
+
+
 def file_status(manifest: DataFrame, files: DataFrame, lines: DataFrame | None,
                 stats: DataFrame | None = None) -> DataFrame:
     """Load status of each trial id's file: one row per distinct manifest trial id.

@@ -61,7 +61,7 @@ class LineLanding:
     def _read(self, path: str, schema: str) -> DataFrame:
         if not store.list_names(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(schema).parquet(path)
 
     def lines(self) -> DataFrame:
         return self._read(self.lines_dir, "file_name string, line_no long, fields array<double>, "
@@ -111,9 +111,7 @@ def streaming_ingest(spark: SparkSession, folder: str, work_dir: str | None = No
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched_files = landing.land(batch, batch_id)
-        touched_trials = (manifest.select("trial_id").distinct()
-                          .join(touched_files.select(F.regexp_replace("file_name", r"\.txt$", "")
-                                                     .alias("trial_id")), "trial_id", "left_semi"))
+        touched_trials = samples.trials_of_files(manifest, touched_files)
         stats = landing.stats()
         status = (samples.file_status(manifest, files, None, stats)
                   .join(touched_trials, "trial_id", "left_semi"))

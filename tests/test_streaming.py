@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from conftest import HEADER, cop_line, write_study
 from helpers import assert_same_rows, spark_rows
+from swaykit.plans.ingest import upsert_landed_files
 from swaykit.plans.study import StudyPlan
 from swaykit.streaming import ingest as streams
 
@@ -55,3 +56,25 @@ def test_late_out_of_order_and_repeated_lines(spark):
     status = {r["trial_id"]: r["status"] for r in
               streams.streaming_ingest_status(spark, folder, tempfile.mkdtemp(prefix="swaykit-s-")).collect()}
     assert status == {"X": "ok", "Y": "malformed"}
+
+
+def test_late_file_named_like_a_trial_leaves_the_trial_alone(spark):
+    manifest = [dict(line_no=i, trial=t, subject=i, vision="Open", surface="Firm", age=30.0,
+                     age_group="Young", best_t=20.0) for i, t in enumerate("AB", 1)]
+    lines = [(name, i, cop_line(float(i), 0.0)) for name in ("A.txt", "B.txt", "A") for i in (1, 2)]
+    folder = write_study(tempfile.mkdtemp(prefix="swaykit-late-"), manifest,
+                         {"A.txt": HEADER, "B.txt": HEADER, "A": HEADER}, lines)
+    expected = spark_rows(StudyPlan(spark, folder).stored_samples)
+    assert len(expected) == 4
+    assert_same_rows(spark_rows(upsert_landed_files(spark, folder)), expected)
+    write_lines_folder(folder, [lines[:4], lines[4:]])
+    got = streams.streaming_ingest(spark, folder, work_dir=tempfile.mkdtemp(prefix="swaykit-w-"))
+    assert_same_rows(spark_rows(got), expected)
+
+
+def test_streams_take_a_study_without_sample_lines(spark):
+    manifest = [dict(line_no=1, trial="A", subject=1, vision="Open", surface="Firm", age=30.0,
+                     age_group="Young", best_t=20.0)]
+    folder = write_study(tempfile.mkdtemp(prefix="swaykit-none-"), manifest, {"A.txt": HEADER}, [])
+    for stream in (streams.streaming_ingest, streams.streaming_trial_metrics):
+        assert stream(spark, folder, tempfile.mkdtemp(prefix="swaykit-w-")).count() == 0
