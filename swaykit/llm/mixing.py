@@ -34,7 +34,7 @@ from swaykit.session import materialize
 
 BLOCK_WORDS = 256
 FEWEST_BLOCKS = 64  # a small source gets shorter blocks, so that it can meet its target
-RUN_DOCUMENTS = 20_000  # documents laid end to end in one task
+RUN_DOCUMENTS = 2000  # documents laid end to end in one task
 SHARDS = 256
 RESULTS = ["size", "source_size", "target", "taken", "parts"]
 
