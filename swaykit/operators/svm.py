@@ -31,6 +31,7 @@ from swaykit.operators.features import COP_BEST_T, COP_ONLY, MODEL_KEY
 
 STATUS_OK = "ok"
 STATUS_ONE_CLASS = "one_class"
+STATUS_NOT_FINITE = "not_finite"  # a feature is NaN or infinite, so no objective has a value
 # Smoothing widths, from wide (the loss is then a squared hinge that Newton solves in
 # about one step from zero) down to widths where smoothing no longer matters.
 SMOOTHING_SCHEDULE = (1e2, 10.0, 1.0, 0.1, 1e-2, 1e-3, 1e-4, 1e-5, 1e-6, 1e-7, 1e-8)
@@ -203,7 +204,7 @@ def fit_linear_svm(rows: DataFrame, c: float = 1.0,
                 moving = set(active)
 
     for tolerance in MARGIN_TOLERANCES:
-        pending = [k for k in fitting if not state[k]["exact"]]
+        pending = [k for k in fitting if not state[k]["exact"] and state[k]["best"] is not None]
         if not pending:
             break
         _finish_exactly(rows, state, pending, c, evaluate, tolerance)
@@ -214,7 +215,10 @@ def fit_linear_svm(rows: DataFrame, c: float = 1.0,
         if not s["fit"]:
             out.append((*k, STATUS_ONE_CLASS, n, None, None, None, None))
             continue
-        theta = s["best"] if s["best"] is not None else s["theta"]
+        if s["best"] is None:
+            out.append((*k, STATUS_NOT_FINITE, n, None, None, None, None))
+            continue
+        theta = s["best"]
         weights = [float(theta[0])] if s["dim"] == 1 else [float(theta[0]), float(theta[1])]
         out.append((*k, STATUS_OK, n, weights, float(theta[2]), float(s["best_obj"]), bool(s["exact"])))
     return spark.createDataFrame(out, MODEL_SCHEMA)

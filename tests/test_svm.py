@@ -87,3 +87,12 @@ def test_decision_grid_covers_bounds(spark):
     assert grid.count() == 10000
     corner = grid.where((F.col("i") == 99) & (F.col("j") == 0)).collect()[0]
     assert corner["x"] == pytest.approx(9.9) and corner["decision_value"] == pytest.approx(2 * 9.9 - 1)
+
+
+def test_a_nan_feature_spoils_only_its_own_model(spark):
+    models = fit(spark, one_feature("good", [1, 2, 3], [7, 8, 9])
+                 + one_feature("spoilt", [1, float("nan"), 3], [7, 8, 9]))
+    assert models["good"]["status"] == svm.STATUS_OK
+    assert models["good"]["weights"] == pytest.approx([0.5], abs=1e-6)
+    assert models["spoilt"]["status"] == svm.STATUS_NOT_FINITE
+    assert models["spoilt"]["weights"] is None
