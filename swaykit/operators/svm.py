@@ -3,24 +3,16 @@
 Objective per model: ``0.5*|w|^2 + C * sum(max(0, 1 - y*(w.x + b)))`` with ``y = +1`` for
 Young and ``-1`` for Old, unscaled features and an unpenalised intercept.
 
-Training is distributed the way MLlib trains its linear models: the rows stay on the
-executors, and each iteration is one grouped aggregation that returns a handful of sums
-per model to the driver, which updates the coefficients. Every model (cohort x
-condition group x feature set) is trained in the same pass over the data.
-
-The hinge is replaced by a quadratically smoothed hinge of width ``h`` (it differs from
-the hinge by at most ``h/2`` per row); Newton steps with a damped line search minimise
-it, and ``h`` is shrunk until the smoothing no longer matters. The returned coefficients
-are the candidates with the lowest exact hinge objective seen. A final step solves the
-optimality conditions on the support vectors (at most 64 per model are fetched) and
-marks a model ``exact`` when every dual weight lies in [0, C]. With at most two features
-a model has three coefficients, so the driver-side work is a small linear solve.
+Training uses cutting planes. The rows stay on the executors, and each pass over them is one
+grouped aggregation for all models (cohort x condition group x feature set): at a few points
+per model it returns the sum of the losses and their slope. Such a plane lies below the loss
+everywhere, so the lowest point of all planes together, a problem in three coefficients that
+the driver solves, bounds the minimum from below. Passes go on until the best point seen is
+proven to be within ``GAP`` of the minimum. ``gap`` in the result is what was proven.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,18 +24,9 @@ from swaykit.operators.features import COP_BEST_T, COP_ONLY, MODEL_KEY
 STATUS_OK = "ok"
 STATUS_ONE_CLASS = "one_class"
 STATUS_NOT_FINITE = "not_finite"  # a feature is NaN or infinite, so no objective has a value
-# Smoothing widths, from wide (the loss is then a squared hinge that Newton solves in
-# about one step from zero) down to widths where smoothing no longer matters.
-SMOOTHING_SCHEDULE = (1e2, 10.0, 1.0, 0.1, 1e-2, 1e-3, 1e-4, 1e-5, 1e-6, 1e-7, 1e-8)
-# Line search: full Newton step halved down to 2**-30, plus damped Newton steps.
-NEWTON_STEPS = tuple(2.0 ** -k for k in range(31))
-DAMPING = (1e-6, 1e-3, 1.0)
-DAMPED_STEPS = (1.0, 0.5, 0.25)
-MAX_NEWTON_STEPS = 6
-# Rows whose margin is within this of 1 are taken as support vectors by the exact
-# finishing step, which runs only for models with at most MAX_MARGIN_POINTS of them.
-MARGIN_TOLERANCES = (1e-6, 1e-4, 1e-3)
-MAX_MARGIN_POINTS = 64
+GAP = 1e-9  # wanted distance to the minimum, as a share of the objective
+STEPS = 100  # of the interior-point method, which takes 10 to 20; the bound holds after any number
+POINTS = 12  # of the way to the lowest point of the planes, tried in the next pass
 
 MODEL_SCHEMA = T.StructType([
     T.StructField("cohort", T.StringType()),
@@ -54,7 +37,7 @@ MODEL_SCHEMA = T.StructType([
     T.StructField("weights", T.ArrayType(T.DoubleType())),
     T.StructField("intercept", T.DoubleType()),
     T.StructField("objective", T.DoubleType()),
-    T.StructField("exact", T.BooleanType()),
+    T.StructField("gap", T.DoubleType()),
 ])
 FIT_COLUMNS = ("cohort", "condition_group", "feature_set", "status", "n_train", "weights",
                "intercept", "objective")
@@ -70,253 +53,142 @@ def training_rows(sets: DataFrame, split: DataFrame) -> DataFrame:
                         F.size("features").alias("dim"))
 
 
-def _row_terms(h: float, w1, w2, b):
-    """Margin slack u and the smoothed-hinge loss and derivative terms of one row."""
-    u = 1 - F.col("y") * (w1 * F.col("x1") + w2 * F.col("x2") + b)
-    loss = F.when(u <= 0, 0.0).when(u < h, u * u / (2 * h)).otherwise(u - h / 2)
-    slope = F.when(u <= 0, 0.0).when(u < h, u / h).otherwise(1.0)
-    curve = F.when((u > 0) & (u < h), 1.0 / h).otherwise(0.0)
-    hinge = F.greatest(u, F.lit(0.0))
-    return u, loss, slope, curve, hinge
+def lowest_point(planes: np.ndarray, ridge: np.ndarray) -> tuple[list[np.ndarray], float]:
+    """Minimise ``0.5 * sum(ridge * w^2) + max(height - slope . (w, b))`` over all planes.
+
+    A row of ``planes`` is a slope in (w1, w2, b) and a height. Returns the points on the way
+    to the minimum, the last one nearest, and a proven lower bound of it. The way, that of an
+    interior-point method, keeps off the planes, so its points make good next trials.
+    """
+    slope, height = planes[:, :3], planes[:, 3]
+    sides = np.column_stack([slope, np.ones(len(planes))])
+    curve = np.diag([*ridge, 0.0, 0.0])
+    x = np.array([0.0, 0.0, 0.0, height.max() + 1])  # w1, w2, b and a level above all planes
+    slack, price = sides @ x - height, np.full(len(planes), 1 / len(planes))
+    way, bound = [], -np.inf
+
+    def step(target: np.ndarray | float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        push = (target - slack * price) / slack
+        steep = curve @ x + [0, 0, 0, 1] - sides.T @ price
+        normal = curve + sides.T @ (sides * (price / slack)[:, None])
+        unit = np.sqrt(normal.diagonal())  # losses can be a million times smaller than heights
+        dx = np.linalg.lstsq(normal / np.outer(unit, unit), (sides.T @ push - steep) / unit,
+                             rcond=0)[0] / unit
+        return dx, sides @ dx, push - price * (sides @ dx) / slack
+
+    def reach(values: np.ndarray, change: np.ndarray) -> float:
+        falls = change < 0
+        return min(1.0, 0.995 * np.min(-values[falls] / change[falls], initial=np.inf))
+
+    for _ in range(STEPS):
+        way.append(x[:3].copy())
+        # Prices that add up to one and balance the intercept prove a bound.
+        share = price / price.sum()
+        tilt = share @ slope[:, 2]
+        against = np.argmin(slope[:, 2] * np.sign(tilt))
+        part = tilt / (tilt - slope[against, 2]) if tilt else 0.0
+        share = (1 - part) * share
+        share[against] += part
+        proven = share @ height - 0.5 * ((share @ slope[:, :2]) ** 2 / ridge).sum()
+        bound = max(bound, proven)
+        here = 0.5 * (ridge * x[:2] ** 2).sum() + (height - slope @ x[:3]).max()
+        if here - bound <= 0.1 * GAP * here or slack @ price <= 1e-18:  # the limit of double precision
+            break
+        _, ds, dz = step(0.0)
+        mean = (slack * price).mean()
+        ahead = ((slack + reach(slack, ds) * ds) * (price + reach(price, dz) * dz)).mean()
+        dx, ds, dz = step(mean * (ahead / mean) ** 3 - ds * dz)
+        along, across = reach(slack, ds), reach(price, dz)
+        x, slack, price = x + along * dx, slack + along * ds, price + across * dz
+    return way, bound
 
 
-def _key_tuple(row) -> tuple:
-    return tuple(row[k] for k in MODEL_KEY)
+class Fit:
+    """What the driver knows of one model: its planes, its best point and the bound.
 
+    Points are in centred features of unit spread, and losses are means over the rows.
+    """
 
-def fit_linear_svm(rows: DataFrame, c: float = 1.0,
-                   schedule: Sequence[float] = SMOOTHING_SCHEDULE) -> DataFrame:
+    def __init__(self, info, c: float):
+        self.n, self.dim, self.c = info["n"], info["dim"], c
+        self.centre = np.array([info["m1"], info["m2"]])
+        self.spread = np.array([info["s1"] or 1.0, info["s2"] or 1.0])
+        self.status = (STATUS_ONE_CLASS if not (info["pos"] and info["neg"])
+                       else STATUS_OK if np.isfinite([*self.centre, *self.spread]).all()
+                       else STATUS_NOT_FINITE)
+        self.ridge = 1 / (self.spread ** 2 * c * self.n)
+        self.planes = np.zeros((1, 4))  # no loss is negative
+        self.best, self.value, self.bound = np.zeros(3), np.inf, 0.0
+        # Both signs of the intercept, so that the planes have a lowest point.
+        self.trials = [np.zeros(3), np.array([0.0, 0.0, 2.0]), np.array([0.0, 0.0, -2.0])]
+        self.open = self.status == STATUS_OK
+
+    def coefficients(self, point: np.ndarray) -> tuple[float, float, float]:
+        """A point as w1, w2 and b for the features as they are."""
+        w = point[:2] / self.spread
+        return float(w[0]), float(w[1]), float(point[2] - w @ self.centre)
+
+    def learn(self, sums: list) -> None:
+        """Take in the sums at the trial points and choose the next ones."""
+        before = self.value, self.bound, len(np.unique(self.planes.round(12), axis=0))
+        planes = []
+        for r in sums:
+            point = self.trials[r["trial"]]
+            value = 0.5 * (self.ridge * point[:2] ** 2).sum() + r["loss"] / self.n
+            if value < self.value:
+                self.best, self.value = point, value
+            slope = (np.array([r["yx1"], r["yx2"]]) - self.centre * r["y"]) / self.spread
+            planes.append(np.array([*slope, r["y"], r["inside"]]) / self.n)
+        self.planes = np.unique(np.vstack([self.planes, *planes]), axis=0)
+        way, bound = lowest_point(self.planes, self.ridge)
+        self.bound = max(self.bound, bound)
+        # A pass that finds nothing new has reached the limit of double precision.
+        after = self.value, self.bound, len(np.unique(self.planes.round(12), axis=0))
+        self.open = self.value - self.bound > GAP * self.value and after != before
+        self.trials = way[-POINTS:] + [self.best + t * (way[-1] - self.best) for t in (0.5, 0.25, 0.1)]
+
+    def row(self) -> tuple:
+        if self.status != STATUS_OK:
+            return self.status, self.n, None, None, None, None
+        w1, w2, b = self.coefficients(self.best)
+        scale = self.c * self.n
+        return (self.status, self.n, [w1, w2][:self.dim], b, float(self.value * scale),
+                float(max(self.value - self.bound, 0.0) * scale))
+
+
+def fit_linear_svm(rows: DataFrame, c: float = 1.0) -> DataFrame:
     """Fit one linear SVM per model key of ``rows`` (see :func:`training_rows`).
 
-    Each iteration is one pass: every model's candidate coefficients (its line search)
-    become rows of a small table, broadcast-joined to the training rows, and one grouped
-    aggregation returns per candidate the smoothed loss, the exact hinge sum and the
-    smoothed loss's gradient and Hessian. The driver keeps the best candidate, whose
-    derivatives give the next Newton direction.
-
-    Returns one row per model: status ('ok' or 'one_class'), n_train, weights,
-    intercept and the exact objective at the returned coefficients.
-    """
-    spark = rows.sparkSession
-    keys = list(MODEL_KEY)
-    info = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("y") > 0).alias("pos"),
-        F.count_if(F.col("y") < 0).alias("neg"), F.max("dim").alias("dim")).collect()
-    state = {}
-    for r in info:
-        state[_key_tuple(r)] = {"n": r["n"], "dim": r["dim"], "fit": r["pos"] > 0 and r["neg"] > 0,
-                                "theta": np.zeros(3), "derivs": None,
-                                "best": None, "best_obj": np.inf, "exact": False}
-    param_schema = T.StructType([T.StructField(k, T.StringType()) for k in keys] + [
-        T.StructField("_cand", T.IntegerType()), T.StructField("_w1", T.DoubleType()),
-        T.StructField("_w2", T.DoubleType()), T.StructField("_b", T.DoubleType())])
-    fitting = [k for k, s in state.items() if s["fit"]]
-
-    def evaluate(h: float, candidates: dict) -> dict:
-        """Per model and candidate: smoothed loss, hinge sum, gradient and Hessian sums."""
-        data = [(*k, j, float(t[0]), float(t[1]), float(t[2]))
-                for k, cand in candidates.items() for j, t in enumerate(cand)]
-        params = spark.createDataFrame(data, param_schema)
-        # One row per model and candidate: a few thousand rows at most.
-        params = F.broadcast(params) if len(data) <= 200_000 else params
-        u, loss, slope, curve, hinge = _row_terms(h, F.col("_w1"), F.col("_w2"), F.col("_b"))
-        y, x1, x2 = F.col("y"), F.col("x1"), F.col("x2")
-        g = -slope * y
-        aggs = [F.sum(loss).alias("l"), F.sum(hinge).alias("e"),
-                F.sum(g * x1).alias("g1"), F.sum(g * x2).alias("g2"), F.sum(g).alias("g3"),
-                F.sum(curve * x1 * x1).alias("h11"), F.sum(curve * x1 * x2).alias("h12"),
-                F.sum(curve * x1).alias("h13"), F.sum(curve * x2 * x2).alias("h22"),
-                F.sum(curve * x2).alias("h23"), F.sum(curve).alias("h33")]
-        out: dict = {}
-        for r in rows.join(params, keys).groupBy(*keys, "_cand").agg(*aggs).collect():
-            gl = np.array([r["g1"], r["g2"], r["g3"]])
-            hl = np.array([[r["h11"], r["h12"], r["h13"]],
-                           [r["h12"], r["h22"], r["h23"]],
-                           [r["h13"], r["h23"], r["h33"]]])
-            out.setdefault(_key_tuple(r), {})[r["_cand"]] = (r["l"], r["e"], gl, hl)
-        return out
-
-    def candidates_for(k) -> list:
-        s = state[k]
-        theta = s["theta"]
-        grad_loss, hess_loss = s["derivs"]
-        g = np.array([theta[0], theta[1], 0.0]) + c * grad_loss
-        hess = np.diag([1.0, 1.0, 0.0]) + c * hess_loss
-        if s["dim"] == 1:
-            g[1] = 0.0
-            hess[1, :] = 0.0
-            hess[:, 1] = 0.0
-            hess[1, 1] = 1.0
-        scale = max(1.0, float(np.trace(hess)) / 3.0)
-
-        def direction(lam: float) -> np.ndarray:
-            step = np.linalg.lstsq(hess + lam * scale * np.eye(3), -g, rcond=None)[0]
-            if s["dim"] == 1:
-                step[1] = 0.0
-            return step
-
-        out = [theta.copy()]
-        newton = direction(0.0)
-        out += [theta + t * newton for t in NEWTON_STEPS]
-        for lam in DAMPING:
-            damped = direction(lam)
-            out += [theta + t * damped for t in DAMPED_STEPS]
-        return out
-
-    def absorb(h_results: dict, candidates: dict, moving: set) -> None:
-        """Keep each model's best smoothed candidate; note the best exact objective seen."""
-        for k, cand in candidates.items():
-            res = h_results.get(k)
-            if not res:
-                moving.discard(k)
-                continue
-            smooth = np.array([0.5 * (t[0] ** 2 + t[1] ** 2) + c * res[j][0] for j, t in enumerate(cand)])
-            exact = np.array([0.5 * (t[0] ** 2 + t[1] ** 2) + c * res[j][1] for j, t in enumerate(cand)])
-            j_exact = int(np.argmin(exact))
-            if exact[j_exact] < state[k]["best_obj"]:
-                state[k]["best_obj"] = float(exact[j_exact])
-                state[k]["best"] = cand[j_exact].copy()
-            j = int(np.argmin(smooth))
-            if j != 0 and smooth[j] < smooth[0] - 1e-10 * max(1.0, abs(smooth[0])):
-                moving.add(k)
-            else:
-                moving.discard(k)
-            if smooth[j] <= smooth[0]:
-                state[k]["theta"] = cand[j].copy()
-                state[k]["derivs"] = (res[j][2], res[j][3])
-
-    if fitting:
-        start = {k: [state[k]["theta"].copy()] for k in fitting}
-        absorb(evaluate(schedule[0], start), start, set())
-    for h in schedule:
-        if not fitting:
-            break
-        moving = set(fitting)
-        for step in range(MAX_NEWTON_STEPS):
-            active = [k for k in fitting if k in moving and state[k]["derivs"] is not None]
-            if not active:
-                break
-            # A level's first step uses the previous level's derivatives; the current point
-            # is always a candidate, and its derivatives at the new width come back with it.
-            cands = {k: candidates_for(k) for k in active}
-            absorb(evaluate(h, cands), cands, moving)
-            if step == 0:
-                moving = set(active)
-
-    for tolerance in MARGIN_TOLERANCES:
-        pending = [k for k in fitting if not state[k]["exact"] and state[k]["best"] is not None]
-        if not pending:
-            break
-        _finish_exactly(rows, state, pending, c, evaluate, tolerance)
-
-    out = []
-    for k, s in state.items():
-        n = int(s["n"])
-        if not s["fit"]:
-            out.append((*k, STATUS_ONE_CLASS, n, None, None, None, None))
-            continue
-        if s["best"] is None:
-            out.append((*k, STATUS_NOT_FINITE, n, None, None, None, None))
-            continue
-        theta = s["best"]
-        weights = [float(theta[0])] if s["dim"] == 1 else [float(theta[0]), float(theta[1])]
-        out.append((*k, STATUS_OK, n, weights, float(theta[2]), float(s["best_obj"]), bool(s["exact"])))
-    return spark.createDataFrame(out, MODEL_SCHEMA)
-
-
-def _finish_exactly(rows: DataFrame, state: dict, fitting: list, c: float, evaluate,
-                    tolerance: float) -> None:
-    """Solve the optimality conditions on the support vectors found by the smoothed fit.
-
-    At the optimum, rows with margin below 1 carry dual weight C, rows above 1 carry 0,
-    and rows exactly at 1 (the support set S) carry a weight in [0, C] with
-    ``w = sum(alpha_i y_i x_i)`` and ``sum(alpha_i y_i) = 0``. Given the sums over the
-    rows below the margin and the few rows of S, that is a small linear system. Its
-    solution replaces a model's coefficients only when every alpha lies in [0, C] and the
-    exact objective does not get worse; the model is then marked exact. Rows within
-    ``tolerance`` of the margin form S.
+    Returns one row per model: status, n_train, weights, intercept, the objective at them and
+    ``gap``, how far above the minimum it can be at most. A model whose rows are all of one
+    class is 'one_class', and one with a NaN or infinite feature 'not_finite'; neither has
+    weights, and neither keeps the others from being fitted.
     """
     spark = rows.sparkSession
     keys = list(MODEL_KEY)
-    schema = T.StructType([T.StructField(k, T.StringType()) for k in keys] + [
-        T.StructField("_w1", T.DoubleType()), T.StructField("_w2", T.DoubleType()),
-        T.StructField("_b", T.DoubleType())])
-    params = F.broadcast(spark.createDataFrame(
-        [(*k, *[float(v) for v in (state[k]["best"] if state[k]["best"] is not None
-                                  else state[k]["theta"])]) for k in fitting], schema))
-    u = 1 - F.col("y") * (F.col("_w1") * F.col("x1") + F.col("_w2") * F.col("x2") + F.col("_b"))
-    tagged = rows.join(params, keys).withColumn("_u", u)
-    inside = F.col("_u") > tolerance
-    on_margin = F.abs(F.col("_u")) <= tolerance
-    sums = {_key_tuple(r): r for r in tagged.groupBy(*keys).agg(
-        F.sum(F.when(inside, F.col("y") * F.col("x1")).otherwise(0.0)).alias("a1"),
-        F.sum(F.when(inside, F.col("y") * F.col("x2")).otherwise(0.0)).alias("a2"),
-        F.sum(F.when(inside, F.col("y")).otherwise(0.0)).alias("a0"),
-        F.count_if(on_margin).alias("m")).collect()}
-    proposals = {}
-    for k in fitting:
-        agg = sums.get(k)
-        if agg is not None and agg["m"] == 0 and abs(agg["a0"]) < 0.5:
-            # No row on the margin: the weights follow from the rows inside it, and any
-            # intercept that keeps every row on its side is optimal; keep the current one.
-            current = state[k]["best"] if state[k]["best"] is not None else state[k]["theta"]
-            theta = np.array([c * agg["a1"], c * agg["a2"] if state[k]["dim"] > 1 else 0.0, current[2]])
-            proposals[k] = theta
-    small = [k for k in fitting if k in sums and 0 < sums[k]["m"] <= MAX_MARGIN_POINTS]
-    margin_rows = []
-    if small:
-        wanted = spark.createDataFrame([k for k in small], ", ".join(f"{k} string" for k in keys))
-        margin_rows = (tagged.where(on_margin).join(F.broadcast(wanted), keys, "left_semi")
-                       .groupBy(*keys).agg(F.collect_list(F.struct("x1", "x2", "y")).alias("pts"))
-                       .collect())
-    for r in margin_rows:
-        k = _key_tuple(r)
-        dim = state[k]["dim"]
-        agg = sums[k]
-        pts = r["pts"]
-        m = len(pts)
-        size = dim + 1 + m
-        A = np.zeros((size, size))
-        rhs = np.zeros(size)
-        xs = [np.array([p["x1"], p["x2"]][:dim]) for p in pts]
-        ys = [p["y"] for p in pts]
-        # w - sum_S alpha_i y_i x_i = C * sum_inside y_i x_i
-        for d in range(dim):
-            A[d, d] = 1.0
-            for i in range(m):
-                A[d, dim + 1 + i] = -ys[i] * xs[i][d]
-            rhs[d] = c * (agg["a1"] if d == 0 else agg["a2"])
-        # sum_S alpha_i y_i = -C * sum_inside y_i
-        for i in range(m):
-            A[dim, dim + 1 + i] = ys[i]
-        rhs[dim] = -c * agg["a0"]
-        # y_i (w . x_i + b) = 1 on the margin
-        for i in range(m):
-            A[dim + 1 + i, :dim] = ys[i] * xs[i]
-            A[dim + 1 + i, dim] = ys[i]
-            rhs[dim + 1 + i] = 1.0
-        sol, *_ = np.linalg.lstsq(A, rhs, rcond=None)
-        if not np.allclose(A @ sol, rhs, atol=1e-7 * max(1.0, float(np.abs(rhs).max()))):
-            continue
-        alpha = sol[dim + 1:]
-        if alpha.min() < -1e-9 or alpha.max() > c + 1e-9:
-            continue
-        theta = np.zeros(3)
-        theta[:dim] = sol[:dim]
-        theta[2] = sol[dim]
-        proposals[k] = theta
-    if not proposals:
-        return
-    values = evaluate(tolerance, {k: [state[k]["best"], proposals[k]] for k in proposals})
-    for k, theta in proposals.items():
-        res = values.get(k)
-        if not res:
-            continue
-        exact = 0.5 * (theta[0] ** 2 + theta[1] ** 2) + c * res[1][1]
-        if exact <= state[k]["best_obj"] * (1 + 1e-12) + 1e-12:
-            state[k]["best"] = theta
-            state[k]["best_obj"] = float(exact)
-            state[k]["exact"] = True
+    y, x1, x2 = F.col("y"), F.col("x1"), F.col("x2")
+    fits = {tuple(r[k] for k in keys): Fit(r, c) for r in rows.groupBy(*keys).agg(
+        F.count("*").alias("n"), F.count_if(y > 0).alias("pos"), F.count_if(y < 0).alias("neg"),
+        F.max("dim").alias("dim"), F.avg(x1).alias("m1"), F.avg(x2).alias("m2"),
+        F.stddev_pop(x1).alias("s1"), F.stddev_pop(x2).alias("s2")).collect()}
+    trial_schema = ", ".join(f"{k} string" for k in keys) + ", trial int, w1 double, w2 double, b double"
+    slack = 1 - y * (F.col("w1") * x1 + F.col("w2") * x2 + F.col("b"))
+
+    def inside(value):
+        return F.sum(F.when(F.col("slack") > 0, value).otherwise(0.0))
+
+    while any(fit.open for fit in fits.values()):
+        trials = spark.createDataFrame(
+            [(*k, i, *fit.coefficients(point)) for k, fit in fits.items() if fit.open
+             for i, point in enumerate(fit.trials)], trial_schema)
+        sums: dict = {}
+        for r in (rows.join(trials, keys).withColumn("slack", slack).groupBy(*keys, "trial").agg(
+                inside(F.col("slack")).alias("loss"), inside(F.lit(1.0)).alias("inside"),
+                inside(y).alias("y"), inside(y * x1).alias("yx1"), inside(y * x2).alias("yx2")).collect()):
+            sums.setdefault(tuple(r[k] for k in keys), []).append(r)
+        for key, found in sums.items():
+            fits[key].learn(found)
+    return spark.createDataFrame([(*k, *fit.row()) for k, fit in fits.items()], MODEL_SCHEMA)
 
 
 def decision_value(weights, intercept, features):
@@ -405,7 +277,7 @@ def with_all_models(fitted: DataFrame, sets: DataFrame) -> DataFrame:
     return keys.join(fitted, list(MODEL_KEY), "left").select(
         *MODEL_KEY, F.coalesce("status", F.lit(STATUS_ONE_CLASS)).alias("status"),
         F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"),
-        "weights", "intercept", "objective", "exact")
+        "weights", "intercept", "objective", "gap")
 
 
 def model_report(model_metrics: DataFrame, group_order: DataFrame) -> DataFrame:

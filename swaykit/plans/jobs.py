@@ -480,11 +480,9 @@ def streaming_condition_counts(spark: SparkSession, folder: str) -> DataFrame:
 def svm_exact_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Optimal weights and intercept of every Young-versus-Old model, with the objective.
 
-    ``exact`` is true where the optimality conditions were solved on the support vectors
-    and verified (every dual weight in [0, C]); elsewhere the coefficients are those of
-    the smoothed fit, within its smoothing error of the optimum.
+    ``gap`` is how far the objective can be above the minimum at most, proven by a lower bound.
     """
-    return StudyPlan(spark, folder).models.select(*svm.FIT_COLUMNS, "exact")
+    return StudyPlan(spark, folder).models.select(*svm.FIT_COLUMNS, "gap")
 
 
 # --- DuckDB SQL stating the same result over the raw tables, used by the tests -----------------------

@@ -56,7 +56,7 @@ def test_closed_form_cases(spark):
     assert -1.0 - 1e-6 <= got["binds"]["intercept"] <= 1e-6
     assert got["large"]["weights"][0] == pytest.approx(-0.01, rel=1e-3)
     assert got["large"]["intercept"] == pytest.approx(15.0, rel=1e-3)
-    assert all(got[name]["exact"] for name in ("separable", "binds", "large"))
+    assert all(got[name]["gap"] <= 1e-6 * got[name]["objective"] for name in ("separable", "binds", "large"))
 
 
 def test_two_features_reach_the_minimum(spark):
@@ -69,8 +69,19 @@ def test_two_features_reach_the_minimum(spark):
     w = np.array(model["weights"])
     assert model["objective"] == pytest.approx(objective(X, y, w, model["intercept"]), rel=1e-9)
     assert model["objective"] <= brute_force(X, y) * 1.01
-    if model["exact"]:
-        assert model["objective"] <= brute_force(X, y) + 1e-6
+    assert model["objective"] <= brute_force(X, y) + 1e-6
+    assert model["gap"] <= 1e-6
+
+
+def test_hundreds_of_rows_on_the_margin(spark):
+    # The best line through 0 and 1 has all 600 of these rows exactly on its margin.
+    got = fit(spark, one_feature("margin", [0.0] * 300, [1.0] * 300)
+              + one_feature("mixed", [0.0, 1.0] * 150, [0.0, 1.0] * 150))
+    assert got["margin"]["weights"] == pytest.approx([2.0], abs=1e-4)
+    assert got["margin"]["intercept"] == pytest.approx(-1.0, abs=1e-4)
+    assert got["margin"]["objective"] == pytest.approx(2.0, abs=1e-6)
+    assert got["mixed"]["objective"] == pytest.approx(600.0, abs=1e-6)
+    assert all(model["gap"] <= 1e-6 for model in got.values())
 
 
 def test_one_class_is_reported(spark):
@@ -79,7 +90,7 @@ def test_one_class_is_reported(spark):
 
 
 def test_decision_grid_covers_bounds(spark):
-    models = spark.createDataFrame([("c", "g", "COP only", "ok", 3, [2.0], -1.0, 0.0, True)], svm.MODEL_SCHEMA)
+    models = spark.createDataFrame([("c", "g", "COP only", "ok", 3, [2.0], -1.0, 0.0, 0.0)], svm.MODEL_SCHEMA)
     bounds = spark.createDataFrame([("c", "g", "COP only", 0.0, 9.9, 0.0, 9.9)],
                                    "cohort string, condition_group string, feature_set string, "
                                    "x_min double, x_max double, y_min double, y_max double")
