@@ -106,8 +106,7 @@ def test_box_plot_rule(spark):
     assert (box["lower_whisker"], box["upper_whisker"], box["outliers"]) == (1.0, 5.0, [100.0])
 
 
-@pytest.mark.parametrize("direct_limit", [0, 10**6])
-def test_values_at_ranks_against_sorting(spark, direct_limit):
+def test_values_at_ranks_against_sorting(spark):
     import random
     rnd = random.Random(7)
     values = [(g, float(rnd.randint(0, 50))) for g in ("a", "b") for _ in range(500)]
@@ -115,8 +114,7 @@ def test_values_at_ranks_against_sorting(spark, direct_limit):
     targets = spark.createDataFrame([(g, r) for g in ("a", "b") for r in (0, 1, 137, 250, 499, 600)],
                                     "g string, rank long")
     got = {(r["g"], r["rank"]): r["value"]
-           for r in values_at_ranks(df, "v", targets, group_cols=["g"], n_buckets=8,
-                                       direct_limit=direct_limit).collect()}
+           for r in values_at_ranks(df, "v", targets, group_cols=["g"], n_buckets=8).collect()}
     for g in ("a", "b"):
         ordered = sorted(v for gg, v in values if gg == g)
         for r in (0, 1, 137, 250, 499):
@@ -139,7 +137,7 @@ def test_split_sizes_and_independence_from_partitioning(spark):
 
 
 def test_metrics_confusion_and_report(spark):
-    models = spark.createDataFrame([("c", "g", "COP only", "ok", 5, [1.0], 0.0, 0.0, True)], svm.MODEL_SCHEMA)
+    models = spark.createDataFrame([("c", "g", "COP only", "ok", 5, [1.0], 0.0, 0.0, 0.0)], svm.MODEL_SCHEMA)
     truth = ["Young", "Young", "Young", "Old", "Old"]
     predicted = ["Young", "Young", "Old", "Young", "Old"]
     scores = spark.createDataFrame(
@@ -161,7 +159,7 @@ def test_metrics_confusion_and_report(spark):
 
 
 def test_all_old_gives_zero_f1_and_four_rows(spark):
-    models = spark.createDataFrame([("c", "g", "COP only", "ok", 3, [1.0], 0.0, 0.0, True)], svm.MODEL_SCHEMA)
+    models = spark.createDataFrame([("c", "g", "COP only", "ok", 3, [1.0], 0.0, 0.0, 0.0)], svm.MODEL_SCHEMA)
     scores = spark.createDataFrame([("c", "g", "COP only", i, "Old", -1.0, "Old") for i in range(3)],
                                    "cohort string, condition_group string, feature_set string, "
                                    "subject_id long, true_label string, decision_value double, "
