@@ -51,6 +51,27 @@ def trial_labels(trials: DataFrame, subjects: DataFrame) -> DataFrame:
             .join(subjects.select("subject_id", "age_group", "best_t"), "subject_id", "left"))
 
 
+def vision_effect(binned: DataFrame, trials: DataFrame) -> DataFrame:
+    """Sway speed with eyes closed against open, each subject compared with themselves.
+
+    One row per age bin and surface, over subjects with trials of both kinds there and a
+    speed above 0 with open eyes. Every subject weighs the same.
+    """
+    def speed(vision: str):
+        return F.avg(F.when(F.col("vision") == vision, F.col("avg_speed")))
+
+    per_subject = (binned.where(~F.isnan("avg_speed"))
+                   .join(trials.where("surface IS NOT NULL").select("trial_id", "vision", "surface"), "trial_id")
+                   .groupBy("age_bin", "surface", "subject_id")
+                   .agg(speed("Open").alias("_open"), speed("Closed").alias("_closed"))
+                   .where("_open != 0 AND _closed IS NOT NULL"))
+    ratio = F.col("_closed") / F.col("_open")
+    return per_subject.groupBy("age_bin", "surface").agg(
+        F.count("*").alias("n_subjects"), F.avg("_open").alias("mean_speed_open"),
+        F.avg("_closed").alias("mean_speed_closed"), F.avg(ratio).alias("mean_ratio"),
+        F.stddev_samp(ratio).alias("std_ratio"))
+
+
 # DuckDB SQL stating the same result fragments over the raw tables.
 _DIMS_SQL = """
 t AS (SELECT trial AS trial_id, subject AS subject_id,
@@ -71,3 +92,18 @@ WITH pm AS ({path_metrics_sql}),
 SELECT pm.trial_id, t.subject_id, s.age, t.condition, pm.path_length, pm.avg_speed
 FROM pm JOIN t ON t.trial_id = pm.trial_id LEFT JOIN s ON s.subject_id = t.subject_id
 """
+
+
+def vision_effect_sql(binned_sql: str) -> str:
+    return f"""
+WITH b AS ({binned_sql}),
+v AS (SELECT trial, vision, surface
+      FROM (SELECT *, row_number() OVER (PARTITION BY trial ORDER BY line_no) AS rn
+            FROM study_manifest) WHERE rn = 1 AND surface IS NOT NULL),
+p AS (SELECT age_bin, surface, subject_id,
+             avg(avg_speed) FILTER (vision = 'Open') AS o, avg(avg_speed) FILTER (vision = 'Closed') AS c
+      FROM b JOIN v ON trial = trial_id WHERE NOT isnan(avg_speed) GROUP BY ALL)
+SELECT age_bin, surface, count(*) AS n_subjects, avg(o) AS mean_speed_open, avg(c) AS mean_speed_closed,
+       avg(c / o) AS mean_ratio, stddev_samp(c / o) AS std_ratio
+FROM p WHERE o != 0 AND c IS NOT NULL GROUP BY age_bin, surface
+"""

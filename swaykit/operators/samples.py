@@ -22,6 +22,7 @@ previous point across block boundaries, so no task ever holds more than one bloc
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -110,9 +111,8 @@ def loadable_files(manifest: DataFrame, files: DataFrame, lines: DataFrame | Non
 
 
 def _step(value, previous):
-    """Per-axis difference: 0 without a previous value or with a NULL, NaN for a NaN value."""
-    return F.when(F.isnan(value), F.lit(float("nan"))).otherwise(
-        F.coalesce(value - previous, F.lit(0.0)))
+    """Per-axis difference: 0 without a previous sample or where either value is NULL, else NaN for a NaN."""
+    return F.coalesce(value - previous, F.lit(0.0))
 
 
 def trial_samples(lines: DataFrame, layout: DataFrame,
@@ -129,7 +129,7 @@ def trial_samples(lines: DataFrame, layout: DataFrame,
     block level so the sample rows need no join of their own) and cop_distance, the
     Euclidean distance from the previous sample:
     per axis the difference is 0 when there is no previous sample or either value is
-    NULL, and NaN propagates.
+    NULL, and otherwise NaN propagates.
     """
     channels = list(dict.fromkeys(list(channels) + list(COP_CHANNELS)))
     keyed = lines.select("file_name", "line_no", "fields",
@@ -246,6 +246,26 @@ def trial_cop_ranges(samples: DataFrame) -> DataFrame:
         F.avg("cop_y").alias("mean_cop_y"))
 
 
+def trial_sway_area(samples: DataFrame, share: float = 0.95) -> DataFrame:
+    """Area (cm^2) of the ellipse that holds ``share`` of a trial's normally distributed COP points.
+
+    Samples with a NULL coordinate are skipped. The area is NULL below three samples, NaN
+    with a NaN coordinate, and 0 for points on one line.
+    """
+    both = F.col("cop_x").isNotNull() & F.col("cop_y").isNotNull()
+    x, y = F.when(both, F.col("cop_x")), F.when(both, F.col("cop_y"))
+    spread = F.col("_sxx") * F.col("_syy")
+    det = spread - F.col("_sxy") * F.col("_sxy")
+    area = F.when(det <= 1e-12 * spread, 0.0).otherwise(  # a line, up to rounding
+        math.pi * -2 * math.log(1 - share) * F.sqrt(det))
+    return samples.groupBy("trial_id").agg(
+        F.count(x).alias("_n"), F.var_samp(x).alias("_sxx"), F.var_samp(y).alias("_syy"),
+        F.covar_samp(x, y).alias("_sxy"),
+        F.coalesce(F.max(F.isnan(x) | F.isnan(y)), F.lit(False)).alias("_nan")).select(
+        "trial_id", F.when(F.col("_n") < 3, None).when(F.col("_nan"), float("nan")).otherwise(area)
+        .alias("sway_area"))
+
+
 # ---------------------------------------------------------------------------------
 # DuckDB SQL stating the same result over the raw tables, used by the tests to cross-check the
 # operators. chr(9) is the tab that separates header fields.
@@ -301,10 +321,8 @@ v AS (
 w AS (
   SELECT *,
          row_number() OVER (PARTITION BY trial_id ORDER BY line_no) - 1 AS sample_idx,
-         CASE WHEN isnan(cop_x) THEN CAST('NaN' AS DOUBLE)
-              ELSE coalesce(cop_x - lag(cop_x) OVER (PARTITION BY trial_id ORDER BY line_no), 0) END AS dx,
-         CASE WHEN isnan(cop_y) THEN CAST('NaN' AS DOUBLE)
-              ELSE coalesce(cop_y - lag(cop_y) OVER (PARTITION BY trial_id ORDER BY line_no), 0) END AS dy
+         coalesce(cop_x - lag(cop_x) OVER (PARTITION BY trial_id ORDER BY line_no), 0) AS dx,
+         coalesce(cop_y - lag(cop_y) OVER (PARTITION BY trial_id ORDER BY line_no), 0) AS dy
   FROM v
 )
 SELECT trial_id, CAST(sample_idx AS BIGINT) AS sample_idx, time_s, fx, fy, fz, mx, my, mz,
@@ -332,3 +350,22 @@ SELECT trial_id, count(*) AS n_samples, max(cop_x) - min(cop_x) AS ap_range,
 FROM ({STORED_SAMPLES_SQL})
 GROUP BY trial_id
 """
+
+TRIAL_SWAY_AREA_SQL = f"""
+WITH p AS (
+  SELECT trial_id, cop_x AS x, cop_y AS y,
+         cop_x IS NOT NULL AND cop_y IS NOT NULL AS used,
+         used AND NOT isnan(cop_x) AND NOT isnan(cop_y) AS sound
+  FROM ({STORED_SAMPLES_SQL})
+), a AS (
+  SELECT trial_id, count(*) FILTER (used) AS n, count(*) FILTER (sound) AS n_sound,
+         var_samp(x) FILTER (sound) * var_samp(y) FILTER (sound) AS spread,
+         spread - covar_samp(y, x) FILTER (sound) ** 2 AS det
+  FROM p GROUP BY trial_id
+)
+SELECT trial_id, CASE WHEN n < 3 THEN NULL
+                      WHEN n_sound < n THEN CAST('NaN' AS DOUBLE)
+                      WHEN det <= 1e-12 * spread THEN 0
+                      ELSE pi() * -2 * ln(0.05) * sqrt(det) END AS sway_area
+FROM a
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swaykit.functions.columns import DEFAULT_DT, POOLED_GROUP
+from swaykit.functions.columns import DEFAULT_DT
 from swaykit.operators import (binning, dims, features, metrics, quality, samples, summary, svm,
                                validation)
 from swaykit.plans import ingest
@@ -77,12 +77,13 @@ def cop_step_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_read_trial(spark: SparkSession, folder: str, trial_id: str = DEFAULT_TRIAL) -> DataFrame:
     """One trial's series with all named channels; the file filter reaches the Parquet scan."""
-    plan = StudyPlan(spark, folder)
-    file_name = f"{trial_id}.txt"
-    lines = plan.lines.where(F.col("file_name") == file_name)
-    layout = plan.layout.where(F.col("trial_id") == trial_id)
+    study = StudyPlan(spark, folder)
+    own_file = F.col("file_name") == f"{trial_id}.txt"
+    lines = study.lines.where(own_file)
+    layout = samples.loadable_files(study.manifest.where(F.col("trial_id") == trial_id),
+                                    study.files.where(own_file), lines)
     return (samples.trial_samples(lines, layout, channels=samples.ALL_CHANNELS,
-                                  block_bits=plan.block_bits)
+                                  block_bits=study.block_bits)
             .select(*SAMPLE_COLUMNS))
 
 
@@ -96,6 +97,11 @@ def trial_cop_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return samples.trial_cop_ranges(StudyPlan(spark, folder).samples)
 
 
+def trial_sway_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Area of the 95% ellipse of every trial's centre of pressure."""
+    return samples.trial_sway_area(StudyPlan(spark, folder).samples)
+
+
 def path_lengths_by_age(spark: SparkSession, folder: str) -> DataFrame:
     """Per loaded trial: subject, age, path length and average speed."""
     plan = StudyPlan(spark, folder)
@@ -202,13 +208,18 @@ def complete_cohort_summary(spark: SparkSession, folder: str) -> DataFrame:
         "age_bin", "condition", *SUMMARY_COLUMNS)
 
 
+def vision_effect_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more people sway with eyes closed than open, per age bin and surface."""
+    plan = StudyPlan(spark, folder)
+    return metrics.vision_effect(plan.binned((4,)), plan.trials)
+
+
 def dashboard_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Every summary the age-binning dashboard can show: 15 bin counts, pooled or split.
 
-    The fifteen binnings are persisted once and both aggregations read them.
+    The fifteen binnings are written once per study, and later calls read them again.
     """
-    sweep = StudyPlan(spark, folder).binned(binning.SWEEP_BINS).persist()
-    return summary.dashboard_summaries(sweep)
+    return summary.dashboard_summaries(StudyPlan(spark, folder).sweep)
 
 
 def box_stats(spark: SparkSession, folder: str, k: int = binning.DEFAULT_BINS) -> DataFrame:
@@ -409,40 +420,30 @@ def age_group_classification(spark: SparkSession, folder: str, out_dir: str | No
             .select(*keys, "status", "n_train", "n_test", "accuracy", "f1"))
 
 
-def prediction_dashboard_data(spark: SparkSession, folder: str,
-                              condition_group: str = POOLED_GROUP) -> DataFrame:
-    """Decision surface and test points of the two-feature model on unflagged subjects.
+def prediction_dashboard_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything the prediction view shows for subjects not flagged, for both models of every group.
 
-    One row per grid point (kind 'grid') and per test subject (kind 'point'). The
-    matching confusion counts and metrics are :func:`prediction_dashboard_tables`.
+    ``kind`` tells the rows apart: the decision surface ('grid'), the test subjects ('point'),
+    the confusion counts ('confusion') and accuracy and F1 ('metrics'). Columns that a kind
+    does not have are null.
     """
     plan = StudyPlan(spark, folder)
-    pick = ((F.col("cohort") == features.WITHOUT_INCOMPLETE)
-            & (F.col("condition_group") == condition_group)
-            & (F.col("feature_set") == features.COP_BEST_T))
-    models = plan.models.where(pick)
-    grid = svm.decision_grid(models, plan.bounds.where(pick)).select(
-        F.lit("grid").alias("kind"), F.lit(None).cast("long").alias("subject_id"), "i", "j", "x", "y",
-        "decision_value", F.lit(None).cast("string").alias("true_label"))
-    keys = ["cohort", "condition_group"]
-    points = (plan.scores.where(pick)
-              .join(plan.feature_sets.where(pick).select(*keys, "feature_set", "subject_id", "features"),
-                    [*keys, "feature_set", "subject_id"])
-              .select(F.lit("point").alias("kind"), "subject_id", F.lit(None).cast("int").alias("i"),
-                      F.lit(None).cast("int").alias("j"), F.col("features")[0].alias("x"),
-                      F.col("features")[1].alias("y"), "decision_value", "true_label"))
-    return grid.unionByName(points)
-
-
-def prediction_dashboard_tables(spark: SparkSession, folder: str,
-                                condition_group: str = POOLED_GROUP) -> dict[str, DataFrame]:
-    """Confusion counts and metrics shown beside the prediction dashboard's surface."""
-    plan = StudyPlan(spark, folder)
-    pick = ((F.col("cohort") == features.WITHOUT_INCOMPLETE)
-            & (F.col("condition_group") == condition_group)
-            & (F.col("feature_set") == features.COP_BEST_T))
-    return {"confusion": svm.confusion_matrix(plan.models, plan.scores).where(pick),
-            "metrics": plan.model_metrics.where(pick)}
+    keys = list(features.MODEL_KEY)
+    x = F.col("features")[0]
+    points = plan.scores.join(plan.feature_sets.select(*keys, "subject_id", "features"), [*keys, "subject_id"])
+    parts = {
+        "grid": svm.decision_grid(plan.models, plan.bounds),
+        "point": points.withColumns({"x": x, "y": F.coalesce(F.try_element_at("features", F.lit(2)), x)}),
+        "confusion": svm.confusion_matrix(plan.models, plan.scores)
+        .withColumnRenamed("predicted_label", "predicted"),
+        "metrics": plan.model_metrics.withColumnRenamed("n_test", "n"),
+    }
+    out = None
+    for kind, rows in parts.items():
+        rows = rows.where(F.col("cohort") == features.WITHOUT_INCOMPLETE).withColumn("kind", F.lit(kind))
+        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+    return out.select("condition_group", "feature_set", "kind", "subject_id", "i", "j", "x", "y",
+                      "decision_value", "true_label", "predicted", "n", "accuracy", "f1")
 
 
 # --- store and streams ---------------------------------------------------------------------
@@ -533,6 +534,7 @@ SELECT n_bins, age_bin, CAST(row_number() OVER (PARTITION BY n_bins ORDER BY age
 FROM (SELECT DISTINCT n_bins, age_bin FROM ({ASSIGN_AGE_BINS_SQL}))
 """
 
+VISION_EFFECT_BY_AGE_SQL = metrics.vision_effect_sql(ASSIGN_AGE_BINS_SQL)
 SUMMARY_BY_BIN_SQL = summary.summary_sql(ASSIGN_AGE_BINS_SQL, ("metric", "age_bin"))
 SUMMARY_BY_BIN_CONDITION_SQL = summary.summary_sql(ASSIGN_AGE_BINS_SQL,
                                                    ("metric", "age_bin", "condition"))

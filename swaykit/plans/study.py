@@ -161,6 +161,11 @@ class StudyPlan:
     def binned(self, bin_counts=(binning.DEFAULT_BINS,)) -> DataFrame:
         return binning.assign_age_bins(self.trial_metrics, self.labels(bin_counts))
 
+    @cached_property
+    def sweep(self) -> DataFrame:
+        """Every trial binned for each bin count the dashboard offers."""
+        return self._written("age-bin-sweep", lambda: self.binned(binning.SWEEP_BINS))
+
     # classification -----------------------------------------------------------------
     @cached_property
     def features(self) -> DataFrame:

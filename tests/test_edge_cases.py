@@ -34,7 +34,8 @@ def test_null_and_nan_steps(spark):
             for r in jobs.cop_step_distance(spark, folder).collect()}
     assert [rows[("A", i)] for i in range(4)] == pytest.approx([0, 4, 4, 5])
     assert rows[("B", 0)] == 0
-    assert all(v != v for k, v in rows.items() if k[0] == "C")  # NaN propagates
+    assert rows[("C", 0)] == 0  # no previous sample, whatever its own value
+    assert rows[("C", 1)] != rows[("C", 1)]  # NaN propagates
     metrics = {r["trial_id"]: r for r in jobs.trial_path_metrics(spark, folder).collect()}
     assert (metrics["B"]["path_length"], metrics["B"]["avg_speed"]) == (0.0, 0.0)
 
