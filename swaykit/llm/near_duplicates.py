@@ -109,7 +109,8 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         if waiting and waiting[0][key][0] != keys[len(keys) - 1]:
             # All but the last group are complete.
             start = len(keys) - len(pc.index_in(keys, pa.array([keys[len(keys) - 1].as_py()])).drop_null())
-            if start or waiting[-1][key][0] != keys[0]:
+            before = waiting[-1][key]
+            if start or before[len(before) - 1] != keys[0]:
                 yield pa.Table.from_batches([*waiting, batch.slice(0, start)])
                 waiting = [batch.slice(start)]
                 continue

@@ -6,10 +6,11 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from swaykit.llm.mixing import mix_sources, mixed_texts, share_out
-from swaykit.llm.near_duplicates import group_near_duplicates
+from swaykit.llm.near_duplicates import group_near_duplicates, whole_groups
 from swaykit.llm.quality_rules import apply_quality_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -63,6 +64,16 @@ def test_near_duplicates_equal_all_pairs(docs, rows, similar):
         assert row.kept == (row.doc_id == group[row.doc_id])
 
 
+@pytest.mark.parametrize("parts", [
+    [[1, 1, 2, 3], [3, 3]], [[1, 2], [2], [], [2, 2], [2, 3]], [[1], [1], [2, 2], [3]], [[1, 2], [3], [3, 4]]])
+def test_groups_stay_whole_across_batches(parts):
+    tables = [t["block"].to_pylist() for t in whole_groups(
+        (pa.record_batch({"block": pa.array(part, pa.int64())}) for part in parts), "block")]
+    assert sum(tables, []) == sum(parts, [])
+    for i, table in enumerate(tables):
+        assert not any(set(table) & set(other) for other in tables[:i])
+
+
 def test_measures_equal_a_plain_count(docs, rows):
     result = {r.doc_id: r for r in apply_quality_rules(docs).collect()}
     assert len(result) == len(rows)
