@@ -10,7 +10,7 @@ by links form a group.
    chance of 0.85 or more, so all ``PREFIX`` of them miss it with a chance of 3e-7 at most.
 3. In each list of postings, members count the coordinates on which they collide. Pairs that
    are connected already are skipped. Those with ``fewest_matches`` collisions or more (a link
-   has fewer with a chance of about 3e-5) join a candidate group; a list passes on a tree of links,
+   has fewer with a chance of about 1e-8) join a candidate group; a list passes on a tree of links,
    never its pairs.
 4. Each candidate group gets the full texts of its classes, and a pair is linked if its sets
    pass the test. Again pairs that are connected already are skipped.
@@ -120,9 +120,9 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
 
 
 def fewest_matches(similar: float) -> int:
-    """Collisions that a link has at least: four standard deviations below the expected number."""
+    """Collisions that a link has at least: six standard deviations below the expected number."""
     chance = similar / 100
-    return int(COORDINATES * chance - 4 * (COORDINATES * chance * (1 - chance)) ** 0.5)
+    return int(COORDINATES * chance - 6 * (COORDINATES * chance * (1 - chance)) ** 0.5)
 
 
 def connect(groups: np.ndarray, signatures: np.ndarray, matches: int,

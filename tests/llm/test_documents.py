@@ -5,12 +5,13 @@ from __future__ import annotations
 import random
 import re
 from collections import defaultdict
+from math import comb
 
 import pyarrow as pa
 import pytest
 
 from swaykit.llm.mixing import mix_sources, mixed_texts, share_out
-from swaykit.llm.near_duplicates import group_near_duplicates, whole_groups
+from swaykit.llm.near_duplicates import COORDINATES, fewest_matches, group_near_duplicates, whole_groups
 from swaykit.llm.quality_rules import apply_quality_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -74,6 +75,12 @@ def test_groups_stay_whole_across_batches(parts):
         assert not any(set(table) & set(other) for other in tables[:i])
 
 
+@pytest.mark.parametrize("similar", [80, 85, 90])
+def test_signatures_of_a_borderline_pair_match_often_enough(similar):
+    p, n = similar / 100, COORDINATES
+    assert sum(comb(n, k) * p ** k * (1 - p) ** (n - k) for k in range(fewest_matches(similar))) < 1e-7
+
+
 def test_measures_equal_a_plain_count(docs, rows):
     result = {r.doc_id: r for r in apply_quality_rules(docs).collect()}
     assert len(result) == len(rows)
