@@ -2,13 +2,16 @@
 
 Every document is measured: its words, symbols, repeated lines and repeated passages. Two
 base rules follow: a document fails if it has too few words, or if too many of its words
-stand in passages that it repeats. Failures are then added up by host. A host with few
+stand in passages that it repeats. Two more rules limit its symbols per word and its share of
+repeated lines. Documents that fail a rule are then added up by host. A host with few
 documents says little, so its failure rate is shrunk towards the rate of all hosts, by a
-beta prior whose strength is fitted to the spread of the hosts' own rates. A host whose
-shrunk rate passes ``worst_host_rate`` is rejected with all its documents.
+beta prior whose strength is fitted to the spread of the hosts' own rates. The shrunk rate sets
+how strict the limits on symbols and lines are for the host's documents: the loose ones at a
+rate of 0, the strict ones at 1. A host whose shrunk rate passes ``worst_host_rate`` is
+rejected with all its documents.
 
 Odd rows: a null or empty text has no words and fails. Documents without a host are judged
-by the base rules alone. With one host only, or hosts that are all alike, every host gets
+by the base rules and the loose limits. With one host only, or hosts that are all alike, every host gets
 the common rate. Rows that repeat are judged as often as they come. Input columns named like
 a result column are replaced.
 """
@@ -24,9 +27,11 @@ from swaykit.session import materialize
 PASSAGE = 8  # words in a passage that counts as repeated when found twice
 FEWEST_WORDS = 20
 MOST_REPEATED = 30  # percent of the words
+MOST_SYMBOLS = 20, 5  # for each 100 words: the loose and the strict limit
+MOST_DUP_LINES = 50, 30  # percent of the lines, likewise
 WORST_HOST_RATE = 0.9
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-RESULTS = [*MEASURES, "base_failed", "kept", "host_rate"]
+RESULTS = [*MEASURES, "n_lines", "base_failed", "kept", "host_rate"]
 
 
 def measure_documents(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -58,20 +63,31 @@ def measure_documents(docs: DataFrame, text: str = "text") -> DataFrame:
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.col("n_symbols").cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0))
         .cast("long").alias("n_repeat_words"),
     ).withColumn("base_failed", (F.col("n_words") < FEWEST_WORDS)
                  | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
 
 
+def is_noisy(rate: Column) -> Column:
+    """Whether a text has too many symbols or repeated lines for a host with this failure rate."""
+    def most(loose: int, strict: int) -> Column:
+        return loose - (loose - strict) * rate
+
+    return ((100 * F.col("n_symbols") > most(*MOST_SYMBOLS) * F.col("n_words"))
+            | (100 * F.col("n_dup_lines") > most(*MOST_DUP_LINES) * F.col("n_lines")))
+
+
 def host_rates(measured: DataFrame, host: Column) -> DataFrame:
     """The shrunk failure rate of every host: ``host``, ``host_rate``.
 
     The prior is a beta distribution with the mean m and the variance v of the hosts' rates;
     v is what remains once the variance that chance alone gives is taken off.
     """
+    failed = F.col("base_failed") | is_noisy(F.lit(0.0))
     hosts = (measured.where(host.isNotNull()).groupBy(host.alias("host"))
-             .agg(F.count("*").alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failed"))
+             .agg(F.count("*").alias("n"), F.sum(failed.cast("long")).alias("failed"))
              .withColumn("rate", F.col("failed") / F.col("n")))
     prior = hosts.agg((F.sum("failed") / F.sum("n")).alias("m"), F.var_pop("rate").alias("spread"),
                       F.avg(1 / F.col("n")).alias("chance"))
@@ -86,7 +102,7 @@ def host_rates(measured: DataFrame, host: Column) -> DataFrame:
 def apply_quality_rules(docs: DataFrame, text: str = "text", host: str = "source",
                         carry: list[str] | None = None,
                         worst_host_rate: float = WORST_HOST_RATE) -> DataFrame:
-    """The documents with their measures, ``base_failed``, ``host_rate`` and ``kept``.
+    """The documents with their measures, ``n_lines``, ``base_failed``, ``host_rate`` and ``kept``.
 
     ``carry`` names the input columns to return, all if omitted. The measured rows are
     written once, since both the hosts' totals and the verdicts need them. So are the hosts:
@@ -96,8 +112,9 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", host: str = "source
     carried = docs.columns if carry is None else carry
     rows = F.struct(*without(docs.select(*carried), RESULTS)).alias("row")
     kept = materialize(measured.select(rows, F.col(f"`{host}`").alias("host"), *MEASURES,
-                                       "base_failed"), "quality-rules")
+                                       "n_lines", "base_failed"), "quality-rules")
     hosts = materialize(host_rates(kept, F.col("host")), "quality-hosts")
-    fine = F.coalesce(F.col("host_rate") <= worst_host_rate, F.lit(True))
+    rate = F.coalesce("host_rate", F.lit(0.0))
+    fine = (rate <= worst_host_rate) & ~is_noisy(rate)
     return kept.join(hosts, "host", "left").select(
-        "row.*", *MEASURES, "base_failed", "host_rate", (~F.col("base_failed") & fine).alias("kept"))
+        "row.*", *MEASURES, "n_lines", "base_failed", "host_rate", (~F.col("base_failed") & fine).alias("kept"))

@@ -110,6 +110,19 @@ def test_a_host_of_failures_is_rejected_whole(spark):
                     ("fine.example", True): True, ("fine.example", False): False, (None, True): True}
 
 
+def test_the_rate_of_a_host_sets_its_limits(spark):
+    words = made_up_words(1, 100)
+    texts = {"clean": " ".join(words), "some symbols": " ".join(["#"] * 12 + words[12:]),
+             "symbols": " ".join(["#"] * 40 + words[40:]), "lines": "same line\n" * 9 + " ".join(words)}
+    hosts = {"fine.example": ["clean"] * 100 + list(texts), None: list(texts),
+             "noisy.example": ["symbols", "lines"] * 40 + ["clean"] * 20 + list(texts)}
+    rows = [(name, texts[name], host) for host, names in hosts.items() for name in names]
+    result = apply_quality_rules(spark.createDataFrame(rows, "name string, text string, source string"))
+    assert {(r.source, r.name) for r in result.where("kept").collect()} == {
+        ("fine.example", "clean"), ("fine.example", "some symbols"), (None, "clean"), (None, "some symbols"),
+        ("noisy.example", "clean")}
+
+
 def test_targets_stop_at_three_passes():
     assert share_out([10, 1000, 1000], [5, 2, 1], 3) == pytest.approx([30, 1320, 660])
     assert share_out([0, 50], [5, 2], 3) == [0, 50]
