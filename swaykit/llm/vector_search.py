@@ -5,7 +5,9 @@ more component that makes it exactly one; then the largest inner product is the
 distance. Each table hashes a vector with several functions ``floor((a.x + b) / width)`` and
 files it under the combined value, its bucket. A query visits its own bucket and perturbed
 ones, in order of the estimated chance that a near neighbour fell there, until the chances add
-up to what ``recall`` asks of a table. Visited buckets are compared with the original vectors
+up to what ``recall`` asks of a table. There are only so many functions that this takes at most
+``MOST_BUCKETS`` buckets. Queries that would need more all the same, and those whose buckets hold
+too few vectors, are compared with every vector. Visited buckets are compared with the original vectors
 in double precision, and the best of all tables are merged.
 
 The distance at which neighbours are expected comes from a sample of at most ``SAMPLE`` vectors;
@@ -56,6 +58,10 @@ class Tables:
         similarity = np.quantile(np.quantile(near, 1 - share, axis=0), 0.25) if near.size else 0.0
         self.distance = math.sqrt(max(2 - 2 * similarity, 0.02))
         self.wanted = 1 - (1 - recall) ** (1 / TABLES)
+        # Fewer functions make larger buckets, of which fewer hold the same share of neighbours.
+        while not all(len(self.visits(q, table)) for q in sample[:100] for table in range(TABLES)):
+            self.functions -= 1
+            self.slopes, self.shifts = self.slopes[..., :-1], self.shifts[..., :-1]
 
     def lift(self, vectors: np.ndarray, query: bool = False) -> np.ndarray:
         """Unit vectors with one more component, whose distances follow the inner product."""
@@ -78,7 +84,7 @@ class Tables:
         return self.code(np.floor(at / WIDTH).astype(np.int64))
 
     def visits(self, query: np.ndarray, table: int) -> np.ndarray:
-        """Buckets to visit for one query, most promising first."""
+        """Buckets to visit for one query, most promising first; none if it takes too many."""
         at = self.lift(query[None], query=True)[0] @ self.slopes[table] + self.shifts[table]
         chosen, chance = np.zeros((1, 0), np.int64), np.ones(1)
         for place in at:
@@ -90,7 +96,7 @@ class Tables:
             chosen = np.column_stack([chosen[best // len(mass)], intervals[best % len(mass)]])
             chance = together[best]
         enough = int(np.searchsorted(np.cumsum(chance), self.wanted)) + 1
-        return self.code(chosen[:enough])
+        return self.code(chosen[:enough] if enough <= len(chosen) else chosen[:0])
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -122,6 +128,34 @@ def nearest_in_block(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     return pa.table({"query_id": queries["id"], "near": pa.array(near, kind)})
 
 
+def nearest_in_buckets(index: DataFrame, probes: DataFrame, k: int) -> DataFrame:
+    """For each query the k nearest vectors of the buckets it visits: ``query_id``, ``near``.
+
+    The vectors and the queries of a bucket are dealt into parts, and all parts of the one meet
+    all parts of the other.
+    """
+    place = ["table", "bucket"]
+
+    def parts(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(*place).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+
+    blocks = parts(index, "v_parts").join(parts(probes, "q_parts"), place)
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        return df.join(blocks, place).select(
+            *place, F.pmod(F.xxhash64("id"), F.col(f"{own}_parts")).cast("int").alias(f"{own}_part"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
+            "id", "vector")
+
+    block = [*place, "v_part", "q_part"]
+    near = dealt(index, "v", "q").groupBy(*block).cogroup(
+        dealt(probes, "q", "v").groupBy(*block)).applyInArrow(
+        lambda v, q: nearest_in_block(v, q, k),
+        "query_id long, near array<struct<minus: double, id: long>>")
+    return near.groupBy("query_id").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(
+        F.collect_list("near")))), 1, k).alias("near"))
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.95,
                        key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The k nearest vectors found for each query, without itself.
@@ -153,8 +187,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall
     def asked(batches):
         for batch in batches:
             x = matrix(batch["vector"])
-            for table in range(TABLES if tables.functions else 1):
-                visits = [tables.visits(q, table) for q in x]
+            each = [[tables.visits(q, table) for table in range(TABLES if tables.functions else 1)] for q in x]
+            # A query that one table cannot serve is left to the exact search.
+            each = [own if all(map(len, own)) else [v[:0] for v in own] for own in each]
+            for table, visits in enumerate(zip(*each)):
                 owner = pa.array(np.repeat(np.arange(len(x)), [len(v) for v in visits]))
                 if len(owner):
                     yield pa.RecordBatch.from_arrays(
@@ -166,28 +202,14 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall
     index = materialize(rows.select("id", "vector").mapInArrow(filed, entry), "vector-index")
     probes = materialize(rows.where("is_query").select("id", "vector").mapInArrow(asked, entry), "vector-probes")
 
-    # Blocks of a bucket: its vectors and its queries are dealt into parts, and all parts of
-    # the one meet all parts of the other.
-    place = ["table", "bucket"]
-
-    def parts(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(*place).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-
-    blocks = parts(index, "v_parts").join(parts(probes, "q_parts"), place)
-
-    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
-        return df.join(blocks, place).select(
-            *place, F.pmod(F.xxhash64("id"), F.col(f"{own}_parts")).cast("int").alias(f"{own}_part"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
-            "id", "vector")
-
-    block = [*place, "v_part", "q_part"]
-    near = dealt(index, "v", "q").groupBy(*block).cogroup(
-        dealt(probes, "q", "v").groupBy(*block)).applyInArrow(
-        lambda v, q: nearest_in_block(v, q, k),
-        "query_id long, near array<struct<minus: double, id: long>>")
-    best = near.groupBy("query_id").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(
-        F.collect_list("near")))), 1, k).alias("near"))
+    best = materialize(nearest_in_buckets(index, probes, k), "vector-nearest")
+    full = best.where(F.size("near") >= min(k, n - 1))
+    rest = rows.where("is_query").select("id", "vector").join(full, F.col("id") == F.col("query_id"), "left_anti")
+    rest = materialize(rest.select(F.lit(0).alias("table"), F.lit(0).cast("long").alias("bucket"), "id", "vector"),
+                       "vector-rest")
+    if not rest.isEmpty():
+        everything = index.where("table = 0").withColumn("bucket", F.lit(0).cast("long"))
+        best = full.union(nearest_in_buckets(everything, rest, k))
     return best.select("query_id", F.posexplode("near").alias("at", "one")).select(
         "query_id", (F.col("at") + 1).alias("rank"), F.col("one.id").alias("vec_id"),
         (-F.col("one.minus")).alias("score"))

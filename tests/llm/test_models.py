@@ -12,7 +12,7 @@ from swaykit.llm.language_id import identify_language
 from swaykit.llm.main_text import extract_main_text, main_text
 from swaykit.llm.quality_classifier import QualityModel, learn_quality, score_quality
 from swaykit.llm.queries import document_languages, quality_scores
-from swaykit.llm.vector_search import nearest_neighbours
+from swaykit.llm.vector_search import TABLES, Tables, nearest_neighbours
 
 
 def test_quality_of_held_out_documents(spark, data_dir):
@@ -70,13 +70,41 @@ def test_vector_search_against_all_pairs(spark, n):
         scores = (x * x[query]).sum(axis=1)
         scores[query] = -np.inf
         best = np.lexsort([np.arange(n), -scores])[:min(20, n - 1)]
-        assert [r["rank"] for r in near] == list(range(1, len(near) + 1))
+        assert [r["rank"] for r in near] == list(range(1, len(best) + 1))
         assert [r.score for r in near] == pytest.approx([scores[r.vec_id] for r in near])
         hits += len(set(best.tolist()) & {r.vec_id for r in near})
         total += len(best)
     assert hits >= 0.9 * total
 
 
+def test_many_vectors_keep_the_chance_of_a_hit():
+    random = np.random.default_rng(2)
+    x = random.normal(size=(400, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    tables = Tables(100_000_000, 64, 1.0, x[:300], 20, 0.95)
+    similarity = 1 - tables.distance ** 2 / 2
+    hits = []
+    for query in x[300:]:
+        aside = random.normal(size=(10, 64))
+        aside -= (aside @ query)[:, None] * query
+        aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+        near = similarity * query + (1 - similarity ** 2) ** 0.5 * aside
+        for table in range(TABLES):
+            visits = tables.visits(query, table)
+            hits.append(np.isin(tables.buckets(near, table), visits).mean() if len(visits) else 1)
+    assert np.mean(hits) > tables.wanted - 0.05
+
+
+def test_lonely_queries_get_a_full_list(spark):
+    random = np.random.default_rng(3)
+    x = 0.01 * random.normal(size=(9000, 8)) + np.eye(8)[0]
+    x[:100:20] = -np.eye(8)[:5]  # far from all others
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, F.col("vec_id").isin(*range(0, 100, 20))).collect()
+    for query in range(0, 100, 20):
+        assert sorted(r["rank"] for r in found if r.query_id == query) == list(range(1, 21))
+
+
 # A page made up for the test.
 PAGE = """<!DOCTYPE html><html><head><title>Title</title><style>p{}</style></head><body>
 <header><a href="/">Home</a></header><nav><ul><li>One<li>Two</ul></nav>
