@@ -15,7 +15,7 @@ like a result column are replaced.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from swaykit.llm.text import text_function, without
 UNKNOWN = "und"
 SAMPLE_TEXTS = 200  # most texts of a language to learn from
 SAMPLE_LETTERS = 60_000  # and most characters in them
+LONG = SAMPLE_LETTERS // 4  # characters from which a text is learned from only if all others are longer
 PIECE = 512
 GAP, OTHER = 0, 1  # codes of a gap and of a letter that no sample has
 
@@ -72,10 +73,8 @@ class LanguageParser:
         known = sorted({c for text in lowered.values() for c in text if c.isalpha()})
         self.letters = len(known) + 2
         # Code of every character of the basic plane, upper case like lower case.
-        number = {c: i for i, c in enumerate(known, 2)}
-        self.codes = np.array(
-            [number.get(chr(p).lower(), OTHER) if chr(p).isalpha() else GAP for p in range(1 << 16)],
-            np.int32)
+        self.number = {c: i for i, c in enumerate(known, 2)}
+        self.codes = self.codes_of(range(1 << 16))
         # All automata share one table. An entry is twice the place of the next state's row,
         # plus one if a new phrase starts; so one step of a parse is one look-up.
         tables, self.roots, base = [], [], 0
@@ -88,10 +87,18 @@ class LanguageParser:
             base += len(steps)
         self.table = np.concatenate(tables).astype(np.int32).ravel() if tables else None
 
+    def codes_of(self, points: Iterable[int]) -> np.ndarray:
+        return np.array([self.number.get(chr(p).lower(), OTHER) if chr(p).isalpha() else GAP for p in points],
+                        np.int32)
+
     def encode(self, text: str) -> tuple[np.ndarray, bool]:
         """Letter codes with every gap as one, and whether there is a letter."""
         points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-        codes = np.where(points < 1 << 16, self.codes[points & 0xFFFF], GAP)
+        codes = self.codes[points & 0xFFFF]
+        high = points >= 1 << 16
+        if high.any():
+            found, at = np.unique(points[high], return_inverse=True)
+            codes[high] = self.codes_of(found.tolist())[at]
         gap = codes == GAP
         return codes[~(gap & np.roll(gap, 1))] if len(codes) > 1 else codes, not gap.all()
 
@@ -139,20 +146,20 @@ def sample_languages(docs: DataFrame, learn_from: Column, key: str, text: str,
                      label: str) -> dict[str, str]:
     """Whole labelled texts of each language, chosen by a hash of their key, within the bounds.
 
-    There are few languages, so the samples fit on the driver.
+    A language with long texts only is learned from the start of its shortest one. There are few languages, so the samples fit on the driver.
     """
     size = F.length(f"`{text}`")
-    known = docs.where(learn_from & F.col(f"`{label}`").isNotNull() & (size > 0)
-                       & (size <= SAMPLE_LETTERS // 4))
+    known = docs.where(learn_from & F.col(f"`{label}`").isNotNull() & (size > 0))
     place = F.xxhash64(f"`{key}`", size)
     chosen = known.select(F.col(f"`{label}`").alias("lang"), size.alias("size"), place.alias("place"))
-    turn = Window.partitionBy("lang").orderBy("place", "size")
+    turn = Window.partitionBy("lang").orderBy(F.greatest("size", F.lit(LONG)), "place", "size")
     chosen = (chosen.withColumn("nth", F.row_number().over(turn)).where(f"nth <= {SAMPLE_TEXTS}")
-              .withColumn("total", F.sum("size").over(turn)).where(f"total <= {SAMPLE_LETTERS}")
+              .withColumn("total", F.sum("size").over(turn)).where(
+                     f"nth = 1 or size <= {LONG} and total <= {SAMPLE_LETTERS}")
               .select("lang", "place").distinct())
     # At most SAMPLE_TEXTS rows for each language.
     rows = known.select(F.col(f"`{label}`").alias("lang"), place.alias("place"),
-                        F.col(f"`{text}`").alias("text")).join(F.broadcast(chosen), ["lang", "place"])
+                        F.substring(f"`{text}`", 1, SAMPLE_LETTERS).alias("text")).join(F.broadcast(chosen), ["lang", "place"])
     samples: dict[str, list[str]] = {}
     for row in rows.dropDuplicates(["lang", "place"]).sort("lang", "place").collect():
         samples.setdefault(row.lang, []).append(row.text)

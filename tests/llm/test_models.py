@@ -51,6 +51,14 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in nothing} == {"und"}
 
 
+def test_language_with_long_texts_only_and_letters_of_high_planes(spark):
+    rows = [(1, "the cat sat on the mat and the dog ran", "en"), (2, "hun så en hund over gaten og løp " * 500, "no"),
+            (3, "𐌰𐌱𐌲𐌳 𐌴𐌵𐌶 𐌰𐌱𐌲", "got"), (4, "en hund løp over gaten", None), (5, "𐌰𐌱𐌲 𐌴𐌵", None), (6, "😀 😀", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in identify_language(docs, F.lit(True)).collect()}
+    assert found == {1: "en", 2: "no", 3: "got", 4: "no", 5: "got", 6: "und"}
+
+
 @pytest.mark.parametrize("n", [15, 9000])
 def test_vector_search_against_all_pairs(spark, n):
     random = np.random.default_rng(1)
