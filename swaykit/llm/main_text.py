@@ -3,11 +3,12 @@
 A page is read into text nodes, each with its path of tags from the root. Text inside parts
 that are never article text is left out first: scripts, styles, menus, forms, side columns,
 page headers and footers, and elements whose class, id or role calls them an advert, a
-notice, a menu or reader comments. For every path, the length of its text and its marks of
+notice, a menu or reader comments. A form or an element with such a name stays if it wraps most
+of the page's content and little lies outside. For every path, the length of its text and its marks of
 punctuation are summed up and divided by its number of nodes. Both ratios are smoothed along
 the page and multiplied. Nodes on paths above the page's mean are content nodes. The article
-is the smallest section that holds most of their text, so headlines and short paragraphs
-between them belong to it.
+is the <article> or <main> that holds most of their text, or else the smallest section that holds
+all of it, so headlines and short paragraphs between them belong to it.
 
 The text comes as one line per block (paragraph, headline, list item, cell), with character
 references decoded and white space inside a block turned into one space.
@@ -59,13 +60,16 @@ BOILERPLATE = set(
 
 
 def boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in LEFT_OUT or tag == "header" and not in_article:
-        return True
-    if not attributes:
-        return False
-    if HIDDEN.search(attributes):
+    """Whether an element is no article text, whatever it holds."""
+    return (tag in LEFT_OUT and tag != "form" or tag == "header" and not in_article
+            or bool(attributes and HIDDEN.search(attributes)))
+
+
+def doubtful(tag: str, attributes: str) -> bool:
+    """Whether an element is no article text unless it wraps the page's content."""
+    if tag == "form":
         return True
-    if tag in ("body", "html", "article", "main"):
+    if not attributes or tag in ("body", "html", "article", "main"):
         return False
     names = " ".join(map("".join, NAMES.findall(attributes)))
     names = re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()
@@ -75,15 +79,16 @@ def boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
 def text_nodes(page: str) -> list[tuple]:
     """Text nodes outside boilerplate: (elements around it, block number, text).
 
-    An element is (number, tag path down to it); blocks are numbered in page order.
+    An element is (number, tag, tag path down to it, whether it is doubtful); blocks are
+    numbered in page order.
     """
-    nodes, stack = [], [(0, "", "", False)]  # number, tag, path, left out
+    nodes, stack = [], [(0, "", "", False, False)]  # number, tag, path, doubtful, left out
     block = count = 0
     for match in TOKEN.finditer(page):
         raw, closing, tag, attributes, text = match.groups()
         if text is not None:
-            if not stack[-1][3]:
-                nodes.append(([(e[0], e[1], e[2]) for e in stack], block, references.unescape(text)))
+            if not stack[-1][4]:
+                nodes.append(([e[:4] for e in stack], block, references.unescape(text)))
             continue
         if tag is None:
             continue
@@ -99,8 +104,8 @@ def text_nodes(page: str) -> list[tuple]:
                     break
             continue
         if tag in VOID:
-            if tag == "br" and not stack[-1][3]:
-                nodes.append(([(e[0], e[1], e[2]) for e in stack], block, " "))
+            if tag == "br" and not stack[-1][4]:
+                nodes.append(([e[:4] for e in stack], block, " "))
             continue
         ends = CLOSES.get(tag, {"p"} if tag in BLOCKS else ())
         for depth in range(len(stack) - 1, 0, -1) if ends else ():
@@ -112,8 +117,8 @@ def text_nodes(page: str) -> list[tuple]:
                 break
         count += 1
         in_article = any(e[1] in ("article", "main") for e in stack)
-        stack.append((count, tag, f"{stack[-1][2]}/{tag}",
-                      stack[-1][3] or boilerplate(tag, attributes, in_article)))
+        stack.append((count, tag, f"{stack[-1][2]}/{tag}", doubtful(tag, attributes),
+                      stack[-1][4] or boilerplate(tag, attributes, in_article)))
     return nodes
 
 
@@ -122,33 +127,53 @@ def smooth(values: np.ndarray) -> np.ndarray:
     return np.convolve(np.pad(values, 1, "edge"), np.ones(3) / 3, "valid")
 
 
-def main_text(page: str) -> str:
-    nodes = text_nodes(page)
-    told = [(around, text) for around, _, text in nodes if not text.isspace()]
-    if not told:
-        return ""
-    paths, path_of = np.unique([around[-1][2] for around, _ in told], return_inverse=True)
-    lengths = np.array([len(text) for _, text in told], float)
-    marks = np.array([sum(map(text.count, string.punctuation)) + 1 for _, text in told], float)
+def content_lengths(told: list[tuple]) -> np.ndarray:
+    """The length of each text node on a path of content, and 0 for the others."""
+    paths, path_of = np.unique([around[-1][2] for around, _, _ in told], return_inverse=True)
+    lengths = np.array([len(text) for _, _, text in told], float)
+    marks = np.array([sum(map(text.count, string.punctuation)) + 1 for _, _, text in told], float)
     per_path = np.bincount(path_of)
     score = (smooth((np.bincount(path_of, lengths) / per_path)[path_of])
              * smooth((np.bincount(path_of, marks) / per_path)[path_of]))
-    content = lengths * (score >= score.mean())
+    return lengths * (score >= score.mean())
+
+
+def without_doubtful(nodes: list[tuple]) -> list[tuple]:
+    """The nodes outside doubtful elements, except those that wrap the page's content."""
+    told = [node for node in nodes if not node[2].isspace()]
+    if not any(e[3] for around, _, _ in told for e in around):
+        return nodes
+    content = content_lengths(told)
+    held: dict[int, float] = {}
+    outside = 0.0
+    for (around, _, text), weight in zip(told, content):
+        numbers = [e[0] for e in around if e[3]]
+        outside += 0 if numbers else len(text)
+        for number in numbers:
+            held[number] = held.get(number, 0) + weight
+    wrappers = {n for n, weight in held.items() if weight > max(0.5 * content.sum(), 4 * outside)}
+    return [node for node in nodes if all(e[0] in wrappers for e in node[0] if e[3])]
+
+
+def main_text(page: str) -> str:
+    nodes = without_doubtful(text_nodes(page))
+    told = [node for node in nodes if not node[2].isspace()]
+    if not told:
+        return ""
+    content = content_lengths(told)
     held: dict[int, float] = {}
-    for (around, _), weight in zip(told, content):
-        for number, tag, _ in around:
+    for (around, _, _), weight in zip(told, content):
+        for number, tag, *_ in around:
             if tag in SECTIONS or not number:
                 held[number] = held.get(number, 0) + weight
     article = max(n for n, weight in held.items() if weight >= 0.7 * content.sum())
-    for around, _ in told:  # a section of an article stands for the whole article
-        numbers = [n for n, _, _ in around]
-        if article in numbers:
-            outer = [n for n, tag, _ in around[:numbers.index(article)] if tag in ("article", "main")]
-            article = outer[-1] if outer else article
-            break
+    around = next(around for around, _, _ in told if any(e[0] == article for e in around))
+    outer = [e[0] for e in around if e[0] <= article and e[1] in ("article", "main")]
+    # A section of an article stands for the whole article; without one, all content counts.
+    article = outer[-1] if outer else max(n for n, weight in held.items() if weight == content.sum())
     blocks: dict[int, list[str]] = {}
     for around, block, text in nodes:
-        if any(n == article for n, _, _ in around):
+        if any(e[0] == article for e in around):
             blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(filter(None, lines))

@@ -130,6 +130,19 @@ def test_main_text_of_a_page():
         "Second paragraph; it has more to say, and says it.", "An item, listed."]
 
 
+@pytest.mark.parametrize("wrapper", ['div class="page has-sidebar"', "form", "div"])
+def test_main_text_in_a_wrapper_and_in_sibling_sections(wrapper):
+    long, short = "A long part, which says much. " * 8, "A shorter part, which says less. " * 2
+    page = (f"<body><{wrapper}><div><p>{long}</p></div><div><p>{short}</p></div>"
+            f"<div class='comments'><p>A reader, at length.</p></div></{wrapper.split()[0]}></body>")
+    assert main_text(page).split("\n") == [long.strip(), short.strip()]
+
+
+def test_long_comments_do_not_replace_a_short_text():
+    page = f"<div><p>{'A text, as it is. ' * 5}</p></div><div class='comments'><p>{'I say, no. ' * 30}</p></div>"
+    assert main_text(page) == ("A text, as it is. " * 5).strip()
+
+
 def test_main_text_of_odd_pages(spark):
     pages = ["", None, "<p>", "plain text", "<div><p>cut off", "</p></div><p>a < b</p>", "<nav>menu</nav>"]
     docs = spark.createDataFrame([(i, p, "old") for i, p in enumerate(pages)], "page_id int, html string, text string")
