@@ -48,7 +48,7 @@ def share_out(sizes: Sequence[int], weights: Sequence[float], most_passes: float
         unit = left / sum(weights[i] for i in open_ones)
         full = [i for i in open_ones if unit * weights[i] > most_passes * sizes[i]]
         for i in full or open_ones:
-            targets[i] = most_passes * sizes[i] if full else unit * weights[i]
+            targets[i] = float(most_passes * sizes[i]) if full else unit * weights[i]
         left -= sum(targets[i] for i in full)
         open_ones = [i for i in open_ones if i not in full] if full else []
     return targets

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swaykit.llm.bpe import encode_and_decode
+from swaykit.llm.decontamination import find_test_text
 from swaykit.llm.language_id import identify_language
 from swaykit.llm.main_text import extract_main_text
 from swaykit.llm.mixing import mix_sources
@@ -104,3 +105,11 @@ def mixture_shares(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of all ``pages``."""
     return extract_main_text(table(spark, folder, "pages").select("page_id", "url", "html")).drop("html")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of the ``documents`` holds of the test items in ``benchmark``."""
+    found = find_test_text(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))

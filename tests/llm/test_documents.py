@@ -147,6 +147,15 @@ def test_mix_meets_its_targets_and_repeats_itself(docs, rows):
     assert sum(len(WORD.findall(r.text)) for r in written) == sum(taken.values())
 
 
+def test_mix_with_a_source_at_its_limit(spark):
+    # Made-up texts: the small source can't take five eighths of all words.
+    rows = [(i, "word " * 10, "a") for i in range(5)] + [(i, "word " * 50, "b") for i in range(5, 60)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.source: r.target for r in mixed} == {"a": 150.0, "b": 2650.0}
+    assert {r.taken for r in mixed if r.source == "a"} == {30}
+    assert sum(r.taken for r in mixed if r.source == "b") == pytest.approx(2650, rel=0.03)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert group_near_duplicates(none).count() == 0
