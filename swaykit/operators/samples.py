@@ -104,10 +104,13 @@ def ingest_status(manifest: DataFrame, files: DataFrame, lines: DataFrame | None
 def loadable_files(manifest: DataFrame, files: DataFrame, lines: DataFrame | None,
                    stats: DataFrame | None = None) -> DataFrame:
     """Files of trials whose load status is 'ok', with the 1-based position of each channel."""
-    ok = file_status(manifest, files, lines, stats).where(F.col("status") == STATUS_OK)
-    return ok.select("file_name", "trial_id",
-                     *[header_position("header", header).alias(f"_pos_{name}")
-                       for name, header in CHANNELS])
+    return channel_layout(file_status(manifest, files, lines, stats).where(F.col("status") == STATUS_OK))
+
+
+def channel_layout(files: DataFrame) -> DataFrame:
+    """The 1-based position of each channel in the given trial files (0: the header lacks it)."""
+    return files.select("file_name", "trial_id", *[header_position("header", header).alias(f"_pos_{name}")
+                                                   for name, header in CHANNELS])
 
 
 def _step(value, previous):
@@ -182,11 +185,15 @@ def path_metrics_from_lines(lines: DataFrame, layout: DataFrame, blocks: DataFra
     """Path length and average speed per trial straight from the data lines.
 
     The same numbers as :func:`trial_path_metrics` over :func:`trial_samples`, but only
-    block-level partials leave the line partitions: per (file, block) the steps inside
-    the block, the line count and the first and last points. The step into each block's
-    first line is then taken from the previous block's last point (a window over blocks),
-    so the rows are read once and never joined back.
+    block-level partials leave the line partitions, so the rows are read once and never
+    joined back.
     """
+    return join_segments(path_segments(lines, layout, blocks, block_bits), dt)
+
+
+def path_segments(lines: DataFrame, layout: DataFrame, blocks: DataFrame | None = None,
+                  block_bits: int = DEFAULT_BLOCK_BITS) -> DataFrame:
+    """The stretch of path inside each block of a file: length, line count, first and last point."""
     keyed = lines.select("file_name", "line_no", "fields",
                          F.shiftright("line_no", block_bits).alias("blk"))
     if blocks is None:
@@ -203,19 +210,21 @@ def path_metrics_from_lines(lines: DataFrame, layout: DataFrame, blocks: DataFra
     dy = _step(F.col("cop_y"), F.lag("cop_y").over(in_block))
     stepped = rows.withColumn("_rn", F.row_number().over(in_block)).withColumn(
         "_d", F.sqrt(dx * dx + dy * dy))
-    per_block = stepped.groupBy("file_name", "blk", "trial_id").agg(
-        F.sum(F.when(F.col("_rn") > 1, F.col("_d")).otherwise(0.0)).alias("_inner"),
-        F.count(F.lit(1)).alias("_n"),
-        F.min_by(F.struct("cop_x", "cop_y"), "line_no").alias("_first"),
-        F.max_by(F.struct("cop_x", "cop_y"), "line_no").alias("_last"))
-    across = Window.partitionBy("file_name").orderBy("blk")
-    prev = F.lag("_last").over(across)
-    bx = _step(F.col("_first.cop_x"), prev["cop_x"])
-    by = _step(F.col("_first.cop_y"), prev["cop_y"])
-    per_block = per_block.withColumn("_entry", F.sqrt(bx * bx + by * by))
-    agg = per_block.groupBy("trial_id").agg(
-        F.sum(F.col("_inner") + F.col("_entry")).alias("path_length"),
-        F.sum("_n").alias("_n"))
+    return stepped.groupBy("file_name", "blk", "trial_id").agg(
+        F.sum(F.when(F.col("_rn") > 1, F.col("_d")).otherwise(0.0)).alias("inner_length"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.min_by(F.struct("cop_x", "cop_y"), "line_no").alias("first_point"),
+        F.max_by(F.struct("cop_x", "cop_y"), "line_no").alias("last_point"))
+
+
+def join_segments(segments: DataFrame, dt: float = 0.01) -> DataFrame:
+    """Path length and average speed per trial from its segments and the steps between them."""
+    prev = F.lag("last_point").over(Window.partitionBy("file_name").orderBy("blk"))
+    bx = _step(F.col("first_point.cop_x"), prev["cop_x"])
+    by = _step(F.col("first_point.cop_y"), prev["cop_y"])
+    agg = segments.withColumn("_entry", F.sqrt(bx * bx + by * by)).groupBy("trial_id").agg(
+        F.sum(F.col("inner_length") + F.col("_entry")).alias("path_length"),
+        F.sum("n_lines").alias("_n"))
     return agg.select("trial_id", "path_length",
                       (F.col("path_length") / (F.col("_n") * F.lit(dt))).alias("avg_speed"))
 

@@ -458,6 +458,26 @@ def upsert_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.upsert_landed_files(spark, folder).select(*SAMPLE_COLUMNS)
 
 
+def store_read_trial_from_store(spark: SparkSession, folder: str, trial_id: str = DEFAULT_TRIAL) -> DataFrame:
+    """One trial's series from the written store, without reading the other trials."""
+    return ingest.study_store(spark, folder).read_key(ingest.SAMPLES, trial_id).select(*SAMPLE_COLUMNS)
+
+
+def merge_redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The sample table once each file's newest delivery has replaced the older one whole."""
+    return ingest.redelivered_store(spark, folder).read(ingest.SAMPLES).select(*SAMPLE_COLUMNS)
+
+
+def redelivery_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Status and path length of each trial with re-delivered files, before and after."""
+    return ingest.redelivery_impact(spark, folder)
+
+
+def study_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded trials, samples and mean path length per condition, as the study stood at each month's end."""
+    return ingest.study_versions(spark, folder)
+
+
 def streaming_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the sample lines into the sample store; the sample table after the stream."""
     return streams.streaming_ingest(spark, folder).select(*SAMPLE_COLUMNS)

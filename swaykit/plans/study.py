@@ -33,11 +33,13 @@ class StudyPlan:
 
     def __init__(self, spark: SparkSession, folder: str, dt: float = DEFAULT_DT,
                  block_bits: int = samples.DEFAULT_BLOCK_BITS,
-                 files: DataFrame | None = None, lines: DataFrame | None = None):
-        """``files`` and ``lines`` replace the folder's tables when given (a partial load)."""
+                 files: DataFrame | None = None, lines: DataFrame | None = None,
+                 manifest: DataFrame | None = None):
+        """``files``, ``lines`` and the scanned ``manifest`` replace the folder's when given (a partial load)."""
         self.spark = spark
         self._files_override = files
         self._lines_override = lines
+        self._manifest_override = manifest
         self.folder = folder
         self.dt = dt
         self.block_bits = block_bits
@@ -46,7 +48,7 @@ class StudyPlan:
 
     def _written(self, name: str, build) -> DataFrame:
         """The table ``name``, written to the shared folder once per unchanged study."""
-        if self._files_override is not None or self._lines_override is not None:
+        if any(df is not None for df in (self._files_override, self._lines_override, self._manifest_override)):
             return materialize(build(), name)
         if self._cache_key is None:
             self._cache_key = (self.spark.sparkContext.applicationId, self.folder, self.dt,
@@ -84,6 +86,8 @@ class StudyPlan:
     # dimensions -----------------------------------------------------------------
     @cached_property
     def manifest(self) -> DataFrame:
+        if self._manifest_override is not None:
+            return self._manifest_override
         return dims.manifest_scan(self.manifest_raw)
 
     @cached_property

@@ -9,6 +9,11 @@ A study folder holds five Parquet tables:
 * ``trial_design``     trials expected per subject in each condition;
 * ``flagged_subjects`` subjects the study team flagged as incomplete.
 
+Two more hold files that were delivered again, where there are any:
+
+* ``redelivered_files``    one row per further delivery of a file, as in ``recording_files``;
+* ``redelivered_samples``  the data lines of those deliveries.
+
 Every table is read with a declared schema, so a file that lacks a required column
 fails at once with a clear message instead of deep inside a query, and extra columns
 are never inferred. Renaming to the analysis names happens in the operators.
@@ -27,6 +32,8 @@ FILES = "recording_files"
 LINES = "plate_samples"
 DESIGN = "trial_design"
 FLAGGED = "flagged_subjects"
+REDELIVERED_FILES = "redelivered_files"
+REDELIVERED_LINES = "redelivered_samples"
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType()),
@@ -77,11 +84,22 @@ FLAGGED_SCHEMA = T.StructType([
 ])
 FLAGGED_REQUIRED = ("subject",)
 
+DELIVERY_ID = T.StructField("delivery_id", T.LongType())
+REDELIVERED_FILES_SCHEMA = T.StructType([DELIVERY_ID, *FILES_SCHEMA.fields])
+REDELIVERED_FILES_REQUIRED = ("delivery_id", "file_name", "header", "landed_at")
+REDELIVERED_LINES_SCHEMA = T.StructType([DELIVERY_ID, *LINES_SCHEMA.fields[1:]])
+REDELIVERED_LINES_REQUIRED = ("delivery_id", "line_no", "fields", "bad_line")
+
 
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                required: tuple[str, ...]) -> DataFrame:
     """Read a Parquet table with a declared schema after checking its required columns.
@@ -127,6 +145,16 @@ def read_flagged(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, table_path(folder, FLAGGED), FLAGGED_SCHEMA, FLAGGED_REQUIRED)
 
 
+def read_redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, table_path(folder, REDELIVERED_FILES), REDELIVERED_FILES_SCHEMA,
+                      REDELIVERED_FILES_REQUIRED)
+
+
+def read_redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, table_path(folder, REDELIVERED_LINES), REDELIVERED_LINES_SCHEMA,
+                      REDELIVERED_LINES_REQUIRED)
+
+
 def load_study(spark: SparkSession, folder: str) -> StudyTables:
     """Lazily read all five tables of the study in ``folder``."""
     return StudyTables(
@@ -147,7 +175,7 @@ def input_signature(spark: SparkSession, folder: str) -> tuple:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     entries = []
-    for name in (MANIFEST, FILES, LINES, DESIGN, FLAGGED):
+    for name in (MANIFEST, FILES, LINES, DESIGN, FLAGGED, REDELIVERED_FILES, REDELIVERED_LINES):
         path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
         fs = path.getFileSystem(conf)
         if not fs.exists(path):

@@ -5,13 +5,11 @@ as streams. Each micro-batch is handled in ``foreachBatch``:
 
 * progress lives in the query's checkpoint folder, so a restarted query resumes after
   the last committed batch;
-* every batch writes its output under a folder named for its batch id, so a batch
+* what a batch lands is written under a folder named for its batch id, so a batch
   replayed after a failure overwrites its own output instead of adding to it;
-* repeated lines are dropped against the lines already landed (earlier batches only),
-  so copies that arrive in different batches count once;
-* trials touched by a batch have their status and samples recomputed from all lines
-  landed so far and are replaced whole in the bucketed sample store, which makes the
-  result independent of arrival order.
+* lines land in buckets of (file, block of line numbers). Whatever a batch changes is worked
+  out again from all lines landed in the blocks or files it touched, repeated lines counted once,
+  so the result does not depend on the order of arrival.
 """
 
 from __future__ import annotations
@@ -21,15 +19,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swaykit.functions.columns import DEFAULT_DT
 from swaykit.functions.columns import condition_label as condition_expr
 from swaykit.operators import dims, samples, validation
-from swaykit.plans.ingest import SAMPLE_COLUMNS, SAMPLE_SCHEMA
-from swaykit.session import shared_dir
+from swaykit.plans.ingest import SAMPLE_COLUMNS, SAMPLE_SCHEMA, SAMPLES
+from swaykit.session import materialize, shared_dir
 from swaykit.sources import store
 from swaykit.sources import study as sources
 
-METRICS_SCHEMA = "trial_id string, path_length double, avg_speed double"
 LINE_BUCKETS = 64
+LINES_SCHEMA = ("file_name string, line_no long, fields array<double>, bad_line string, blk long, bucket int, "
+                "batch long")
+STATS_SCHEMA = "file_name string, n_rows long, any_bad boolean, batch long"
 
 
 def _stream_of(spark: SparkSession, folder: str, table: str, schema, files_per_batch: int = 1):
@@ -46,128 +47,152 @@ def _run(query_builder, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _file_bucket(col: str = "file_name"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(LINE_BUCKETS)).cast("int")
+class Landing:
+    """What has landed so far: data lines, line statistics and file listings, by batch id."""
 
-
-class LineLanding:
-    """Landed distinct lines and per-file line statistics, kept by batch id."""
-
-    def __init__(self, spark: SparkSession, work_dir: str):
+    def __init__(self, spark: SparkSession, work_dir: str, block_bits: int = samples.DEFAULT_BLOCK_BITS):
         self.spark = spark
-        self.lines_dir = os.path.join(work_dir, "landed_lines")
-        self.stats_dir = os.path.join(work_dir, "file_stats")
+        self.work_dir = work_dir
+        self.block_bits = block_bits
 
-    def _read(self, path: str, schema: str) -> DataFrame:
+    def read(self, name: str, schema) -> DataFrame:
+        path = os.path.join(self.work_dir, name)
         if not store.list_names(self.spark, path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
-    def lines(self) -> DataFrame:
-        return self._read(self.lines_dir, "file_name string, line_no long, fields array<double>, "
-                                          "bad_line string, bucket int, batch long")
+    def write(self, name: str, df: DataFrame, batch_id: int, *partitions: str) -> None:
+        df.write.mode("overwrite").partitionBy(*partitions).parquet(
+            os.path.join(self.work_dir, name, f"batch={batch_id}"))
+
+    def land_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Record a batch of lines; returns the blocks it touched."""
+        lines = batch.select("file_name", "line_no", "fields", "bad_line",
+                             F.shiftright("line_no", self.block_bits).cast("long").alias("blk"))
+        place = F.pmod(F.xxhash64("file_name", "blk"), F.lit(LINE_BUCKETS)).cast("int")
+        self.write("lines", lines.withColumn("bucket", place), batch_id, "bucket")
+        self.write("file_stats", batch.groupBy("file_name").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.max(F.col("bad_line").isNotNull()).alias("any_bad")), batch_id)
+        return materialize(lines.select("file_name", "blk").distinct().withColumn("bucket", place), "touched-blocks")
+
+    def lines_in(self, blocks: DataFrame) -> DataFrame:
+        """All lines landed in the given blocks, from the buckets that hold them."""
+        buckets = [r.bucket for r in blocks.select("bucket").distinct().collect()]  # LINE_BUCKETS at most
+        landed = self.read("lines", LINES_SCHEMA).where(F.col("bucket").isin(buckets))
+        return landed.join(blocks, ["file_name", "blk", "bucket"], "left_semi").drop("bucket", "batch")
+
+    def blocks_of(self, files: DataFrame) -> DataFrame:
+        """All blocks with lines of the given files."""
+        return self.read("lines", LINES_SCHEMA).join(files, "file_name", "left_semi").select(
+            "file_name", "blk", "bucket").distinct()
 
     def stats(self) -> DataFrame:
         """Per file: total rows landed and whether any line failed to parse."""
-        raw = self._read(self.stats_dir, "file_name string, n_rows long, any_bad boolean, batch long")
-        return raw.groupBy("file_name").agg(F.sum("n_rows").alias("n_rows"),
-                                            F.max("any_bad").alias("any_bad"))
-
-    def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Record a batch; returns the names of the files it touched."""
-        batch = batch.select("file_name", "line_no", "fields", "bad_line")
-        earlier = self.lines().where(F.col("batch") < batch_id)
-        touched = batch.select("file_name").distinct()
-        buckets = touched.select(_file_bucket().alias("bucket")).distinct()
-        seen = (earlier.join(buckets, "bucket", "left_semi")
-                .select("file_name", "line_no"))
-        new = (batch.dropDuplicates(["file_name", "line_no"])
-               .join(seen, ["file_name", "line_no"], "left_anti")
-               .withColumn("bucket", _file_bucket()))
-        new.write.mode("overwrite").partitionBy("bucket").parquet(
-            os.path.join(self.lines_dir, f"batch={batch_id}"))
-        (batch.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_rows"),
-                                        F.max(F.col("bad_line").isNotNull()).alias("any_bad"))
-         .write.mode("overwrite").parquet(os.path.join(self.stats_dir, f"batch={batch_id}")))
-        return touched
+        return self.read("file_stats", STATS_SCHEMA).groupBy("file_name").agg(
+            F.sum("n_rows").alias("n_rows"), F.max("any_bad").alias("any_bad"))
+
+    def files(self) -> DataFrame:
+        return self.read("files", sources.FILES_SCHEMA).dropDuplicates(["file_name"])
 
 
 def streaming_ingest(spark: SparkSession, folder: str, work_dir: str | None = None,
-                     block_bits: int = samples.DEFAULT_BLOCK_BITS, keep_metrics: bool = False,
-                     dt: float = 0.01) -> DataFrame:
-    """Load sample lines as they land into the sample store; return the current samples.
+                     block_bits: int = samples.DEFAULT_BLOCK_BITS) -> DataFrame:
+    """Load sample lines as they land into a sample store; return the current samples.
 
-    The manifest and file listing are read whole; ``plate_samples`` is a stream. With
-    ``keep_metrics`` each batch also refreshes the path metrics of the trials it touched.
-    Keeps a per-file status table (``file_status/batch=<id>``; the newest batch wins).
+    The manifest and file listing are read whole; ``plate_samples`` is a stream. A late line
+    may shift the index of every later sample, so each batch replaces the trials it touched whole.
     """
     work_dir = work_dir or shared_dir(spark, "stream-ingest")
     manifest = dims.manifest_scan(sources.read_manifest(spark, folder))
     files = sources.read_files(spark, folder)
-    landing = LineLanding(spark, work_dir)
-    samples_dir = os.path.join(work_dir, store.SAMPLES)
-    metrics_dir = os.path.join(work_dir, "trial_metrics")
-    status_dir = os.path.join(work_dir, "file_status")
+    landing = Landing(spark, work_dir, block_bits)
+    target = store.Store(spark, os.path.join(work_dir, "store"))
+    if not target.versions():
+        none = spark.createDataFrame([], SAMPLE_SCHEMA)
+        target.commit({SAMPLES: target.write_buckets(SAMPLES, none, "trial_id", "sample_idx", LINE_BUCKETS)})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched_files = landing.land(batch, batch_id)
-        touched_trials = samples.trials_of_files(manifest, touched_files)
-        stats = landing.stats()
-        status = (samples.file_status(manifest, files, None, stats)
-                  .join(touched_trials, "trial_id", "left_semi"))
-        status.write.mode("overwrite").parquet(os.path.join(status_dir, f"batch={batch_id}"))
-        layout = (samples.loadable_files(manifest, files, None, stats)
-                  .join(touched_trials, "trial_id", "left_semi"))
-        lines = landing.lines().join(touched_files, "file_name", "left_semi")
-        fresh = samples.trial_samples(lines, layout, channels=samples.ALL_CHANNELS,
-                                      block_bits=block_bits).select(*SAMPLE_COLUMNS)
-        store.upsert(samples_dir, fresh, touched_trials, SAMPLE_SCHEMA)
-        if keep_metrics:
-            fresh_now = store.read_current(spark, samples_dir, SAMPLE_SCHEMA).join(
-                touched_trials, "trial_id", "left_semi")
-            store.upsert(metrics_dir, samples.trial_path_metrics(fresh_now, dt), touched_trials,
-                         spark.createDataFrame([], METRICS_SCHEMA).schema, order=("trial_id",))
+        touched_files = landing.land_lines(batch, batch_id).select("file_name").distinct()
+        touched = materialize(samples.trials_of_files(manifest, touched_files), "touched-trials")
+        layout = samples.loadable_files(manifest, files, None, landing.stats()).join(touched, "trial_id", "left_semi")
+        lines = landing.lines_in(landing.blocks_of(touched_files))
+        fresh = samples.trial_samples(lines, layout, channels=samples.ALL_CHANNELS, block_bits=block_bits)
+        target.commit({SAMPLES: target.replace_keys(SAMPLES, fresh.select(*SAMPLE_COLUMNS), touched, "sample_idx")})
 
     stream = _stream_of(spark, folder, sources.LINES, sources.LINES_SCHEMA)
     _run(stream.writeStream.foreachBatch(handle), os.path.join(work_dir, "checkpoint"))
-    if keep_metrics:
-        return store.read_current(spark, metrics_dir, spark.createDataFrame([], METRICS_SCHEMA).schema)
-    return store.read_current(spark, samples_dir, SAMPLE_SCHEMA)
+    return target.read(SAMPLES)
 
 
-def streaming_trial_metrics(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
-    """Trial path length and average speed, kept current while sample lines stream in."""
-    return streaming_ingest(spark, folder, work_dir, keep_metrics=True)
+def streaming_trial_metrics(spark: SparkSession, folder: str, work_dir: str | None = None,
+                            block_bits: int = samples.DEFAULT_BLOCK_BITS, dt: float = DEFAULT_DT) -> DataFrame:
+    """Trial path length and average speed, kept current while sample lines stream in.
 
+    What is kept is a segment for each block of a file: its length, line count, and first and
+    last point. A batch works out anew the segments of the blocks it touched, and reads no others.
+    """
+    work_dir = work_dir or shared_dir(spark, "stream-metrics")
+    manifest = dims.manifest_scan(sources.read_manifest(spark, folder))
+    files = sources.read_files(spark, folder)
+    landing = Landing(spark, work_dir, block_bits)
+    layout = samples.channel_layout(samples.file_status(manifest, files, None, landing.stats()))
 
-def streaming_ingest_status(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
-    """Load status of every manifest line while file listings and sample lines stream in."""
-    work_dir = work_dir or shared_dir(spark, "stream-status")
-    files_dir = os.path.join(work_dir, "landed_files")
-    landing = LineLanding(spark, work_dir)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        blocks = landing.land_lines(batch, batch_id)
+        landing.write("segments", samples.path_segments(landing.lines_in(blocks), layout, blocks, block_bits), batch_id)
 
-    def keep_files(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(files_dir, f"batch={batch_id}"))
+    stream = _stream_of(spark, folder, sources.LINES, sources.LINES_SCHEMA)
+    _run(stream.writeStream.foreachBatch(handle), os.path.join(work_dir, "checkpoint"))
+    return trial_metrics_now(spark, folder, work_dir, dt)
 
-    def keep_lines(batch: DataFrame, batch_id: int) -> None:
-        landing.land(batch, batch_id)
 
-    file_stream = _stream_of(spark, folder, sources.FILES, sources.FILES_SCHEMA)
-    line_stream = _stream_of(spark, folder, sources.LINES, sources.LINES_SCHEMA)
-    _run(file_stream.writeStream.foreachBatch(keep_files), os.path.join(work_dir, "checkpoint_files"))
-    _run(line_stream.writeStream.foreachBatch(keep_lines), os.path.join(work_dir, "checkpoint_lines"))
-    return status_now(spark, folder, work_dir)
+def trial_metrics_now(spark: SparkSession, folder: str, work_dir: str, dt: float = DEFAULT_DT) -> DataFrame:
+    """The path metrics of every trial that loads, from the segments kept so far."""
+    manifest = dims.manifest_scan(sources.read_manifest(spark, folder))
+    landing = Landing(spark, work_dir)
+    loaded = samples.loadable_files(manifest, sources.read_files(spark, folder), None, landing.stats())
+    point = "struct<cop_x: double, cop_y: double>"
+    kept = landing.read("segments", f"file_name string, blk long, trial_id string, inner_length double, n_lines long, "
+                                    f"first_point {point}, last_point {point}, batch long")
+    columns = ["trial_id", "inner_length", "n_lines", "first_point", "last_point"]
+    newest = kept.groupBy("file_name", "blk").agg(F.max_by(F.struct(*columns), "batch").alias("_s")).select(
+        "file_name", "blk", "_s.*")
+    return samples.join_segments(newest.join(loaded.select("file_name"), "file_name", "left_semi"), dt)
 
 
-def status_now(spark: SparkSession, folder: str, work_dir: str) -> DataFrame:
-    """The load status of every manifest line from what has landed so far."""
+def streaming_ingest_status(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Load status of every manifest line, kept current while files and sample lines stream in.
+
+    Every batch of either stream updates the status of the trials it touches in one table, as a
+    new version of the store in ``work_dir``/store. Nothing has landed in its first version.
+    """
+    work_dir = work_dir or shared_dir(spark, "stream-status")
     manifest = dims.manifest_scan(sources.read_manifest(spark, folder))
-    files_dir = os.path.join(work_dir, "landed_files")
-    if store.list_names(spark, files_dir):
-        files = spark.read.parquet(files_dir).drop("batch").dropDuplicates(["file_name"])
-    else:
-        files = spark.createDataFrame([], sources.FILES_SCHEMA)
-    return samples.ingest_status(manifest, files, None, LineLanding(spark, work_dir).stats())
+    landing = Landing(spark, work_dir)
+    target = store.Store(spark, os.path.join(work_dir, "store"))
+    if not target.versions():
+        status = samples.ingest_status(manifest, landing.files(), None, landing.stats())
+        target.commit({"status": target.write_buckets("status", status, "trial_id", "row_ord",
+                                                      store.buckets_for(manifest.count()))})
+
+    def update(names: DataFrame) -> None:
+        touched = materialize(samples.trials_of_files(manifest, names), "touched-trials")
+        lines = manifest.join(touched, "trial_id", "left_semi")
+        status = samples.ingest_status(lines, landing.files(), None, landing.stats())
+        target.commit({"status": target.replace_keys("status", status, touched, "row_ord")})
+
+    def files_landed(batch: DataFrame, batch_id: int) -> None:
+        landing.write("files", batch, batch_id)
+        update(batch.select("file_name"))
+
+    def lines_landed(batch: DataFrame, batch_id: int) -> None:
+        update(landing.land_lines(batch, batch_id).select("file_name").distinct())
+
+    file_stream = _stream_of(spark, folder, sources.FILES, sources.FILES_SCHEMA)
+    line_stream = _stream_of(spark, folder, sources.LINES, sources.LINES_SCHEMA)
+    _run(file_stream.writeStream.foreachBatch(files_landed), os.path.join(work_dir, "checkpoint_files"))
+    _run(line_stream.writeStream.foreachBatch(lines_landed), os.path.join(work_dir, "checkpoint_lines"))
+    return target.read("status")
 
 
 def streaming_condition_counts(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:

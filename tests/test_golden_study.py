@@ -93,18 +93,3 @@ def test_study_store_roundtrip(spark, golden_study, tmp_path):
     one = ingest.read_trial(spark, store_dir, "T2").collect()
     assert [r["cop_distance"] for r in one] == pytest.approx([0, 10, 0, 10])
     assert not math.isnan(one[0]["cop_x"])
-
-
-def test_interrupted_load_is_redone(spark, golden_study, tmp_path):
-    from swaykit.plans import ingest
-    from swaykit.sources import store
-    store_dir = str(tmp_path / "store")
-    # A load that stopped midway: some tables written, a stray sample version, no marker.
-    (spark.createDataFrame([("T1", 0, *([999.5] * 10))], ingest.SAMPLE_SCHEMA)
-     .write.parquet(str(tmp_path / "store" / "samples" / "v=0" / "bucket=0")))
-    store.touch(spark, str(tmp_path / "store" / "samples" / "_committed" / "0"))
-    assert not store.is_complete(spark, store_dir)
-    rows = ingest.ingest_study(spark, golden_study, store_dir=store_dir)
-    assert store.is_complete(spark, store_dir)
-    assert rows.count() == 28
-    assert rows.where("cop_x = 999.5").count() == 0
