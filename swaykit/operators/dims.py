@@ -62,6 +62,20 @@ def normalize_attributes(subjects: DataFrame) -> DataFrame:
     )
 
 
+def subjects_with_all_columns(manifest_raw: DataFrame) -> DataFrame:
+    """One row per subject with all columns of its first manifest line, except those of the trial.
+
+    As in :func:`normalize_attributes`, a missing text becomes 'NA'.
+    """
+    of_trials = ("line_no", "trial", "subject", "vision", "surface")
+    own = [f for f in manifest_raw.schema.fields if f.name not in of_trials]
+    first = F.min_by(F.struct(*[F.col(f"`{f.name}`") for f in own]), "line_no").alias("_first")
+    values = {f.name: F.col("_first").getField(f.name) for f in own}
+    return manifest_raw.groupBy(F.col("subject").alias("subject_id")).agg(first).select("subject_id", *[
+        (F.coalesce(values[f.name], F.lit(NA)) if f.dataType.simpleString() == "string" else values[f.name]).alias(f.name)
+        for f in own])
+
+
 def condition_label(trials: DataFrame) -> DataFrame:
     """Each trial's condition: vision and surface joined by ' & ', as stored."""
     return trials.select("trial_id", condition_expr("vision", "surface").alias("condition"))

@@ -25,7 +25,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swaykit.functions.columns import (CHANNELS, COP_X_HEADER, COP_Y_HEADER, field_at,
@@ -109,7 +109,7 @@ def loadable_files(manifest: DataFrame, files: DataFrame, lines: DataFrame | Non
 
 def channel_layout(files: DataFrame) -> DataFrame:
     """The 1-based position of each channel in the given trial files (0: the header lacks it)."""
-    return files.select("file_name", "trial_id", *[header_position("header", header).alias(f"_pos_{name}")
+    return files.select("file_name", "trial_id", "header", *[header_position("header", header).alias(f"_pos_{name}")
                                                    for name, header in CHANNELS])
 
 
@@ -122,19 +122,22 @@ def trial_samples(lines: DataFrame, layout: DataFrame,
                   channels: Sequence[str] = COP_CHANNELS,
                   block_bits: int = DEFAULT_BLOCK_BITS,
                   carry: Sequence[str] = (),
-                  blocks: DataFrame | None = None) -> DataFrame:
+                  blocks: DataFrame | None = None,
+                  derived: dict[str, Column] | None = None) -> DataFrame:
     """Sample series of every loadable trial with its COP step distance.
 
     ``lines`` are raw data lines (file_name, line_no, fields); ``layout`` is
     :func:`loadable_files`. Repeated copies of a line count once. Returns
     trial_id, sample_idx (0-based rank of line_no in the trial), the requested
     channels, any ``carry`` columns of ``layout`` (per-trial labels, say, attached at
-    block level so the sample rows need no join of their own) and cop_distance, the
+    block level so the sample rows need no join of their own), any ``derived`` columns (worked out
+    from ``fields`` and the columns of ``layout``) and cop_distance, the
     Euclidean distance from the previous sample:
     per axis the difference is 0 when there is no previous sample or either value is
     NULL, and otherwise NaN propagates.
     """
     channels = list(dict.fromkeys(list(channels) + list(COP_CHANNELS)))
+    derived = derived or {}
     keyed = lines.select("file_name", "line_no", "fields",
                          F.shiftright("line_no", block_bits).alias("blk"))
 
@@ -149,7 +152,8 @@ def trial_samples(lines: DataFrame, layout: DataFrame,
                       .dropDuplicates(["file_name", "blk", "line_no"]))
     rows = distinct_lines.join(block_layout, ["file_name", "blk"]).select(
         "file_name", "blk", "line_no", "trial_id", *carry,
-        *[field_at("fields", F.col(f"_pos_{name}")).alias(name) for name in channels])
+        *[field_at("fields", F.col(f"_pos_{name}")).alias(name) for name in channels],
+        *[value.alias(name) for name, value in derived.items()])
 
     in_block = Window.partitionBy("file_name", "blk").orderBy("line_no")
     rows = (rows.withColumn("_rn", F.row_number().over(in_block))
@@ -176,7 +180,7 @@ def trial_samples(lines: DataFrame, layout: DataFrame,
     return joined.select(
         "trial_id",
         (F.col("_start") + F.col("_rn") - 1).cast("long").alias("sample_idx"),
-        *carry, *channels,
+        *carry, *channels, *derived,
         F.sqrt(dx * dx + dy * dy).alias("cop_distance"))
 
 
