@@ -13,6 +13,8 @@ proven to be within ``GAP`` of the minimum. ``gap`` in the result is what was pr
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,30 +29,33 @@ STATUS_NOT_FINITE = "not_finite"  # a feature is NaN or infinite, so no objectiv
 GAP = 1e-9  # wanted distance to the minimum, as a share of the objective
 STEPS = 100  # of the interior-point method, which takes 10 to 20; the bound holds after any number
 POINTS = 12  # of the way to the lowest point of the planes, tried in the next pass
-
-MODEL_SCHEMA = T.StructType([
-    T.StructField("cohort", T.StringType()),
-    T.StructField("condition_group", T.StringType()),
-    T.StructField("feature_set", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("n_train", T.LongType()),
-    T.StructField("weights", T.ArrayType(T.DoubleType())),
-    T.StructField("intercept", T.DoubleType()),
-    T.StructField("objective", T.DoubleType()),
-    T.StructField("gap", T.DoubleType()),
-])
 FIT_COLUMNS = ("cohort", "condition_group", "feature_set", "status", "n_train", "weights",
                "intercept", "objective")
 
 
+def model_schema(keys: Sequence[str] = MODEL_KEY) -> T.StructType:
+    """One row per model: its keys and what the fit found."""
+    return T.StructType([*[T.StructField(k, T.StringType()) for k in keys],
+                         T.StructField("status", T.StringType()),
+                         T.StructField("n_train", T.LongType()),
+                         T.StructField("weights", T.ArrayType(T.DoubleType())),
+                         T.StructField("intercept", T.DoubleType()),
+                         T.StructField("objective", T.DoubleType()),
+                         T.StructField("gap", T.DoubleType())])
+
+
 def training_rows(sets: DataFrame, split: DataFrame) -> DataFrame:
     """Training rows per model: x1, x2 (0 for one feature), y in {-1, +1}, dim."""
     keys = ["cohort", "condition_group"]
     train = sets.join(split.where(~F.col("is_test")).select(*keys, "subject_id"), [*keys, "subject_id"])
-    return train.select(*MODEL_KEY, F.col("features")[0].alias("x1"),
-                        F.coalesce(F.try_element_at("features", F.lit(2)), F.lit(0.0)).alias("x2"),
-                        (F.col("label") * 2 - 1).alias("y"),
-                        F.size("features").alias("dim"))
+    return train.select(*MODEL_KEY, *solver_columns())
+
+
+def solver_columns() -> list:
+    """``features`` and ``label`` as the solver takes them."""
+    return [F.col("features")[0].alias("x1"),
+            F.coalesce(F.try_element_at("features", F.lit(2)), F.lit(0.0)).alias("x2"),
+            (F.col("label") * 2 - 1).alias("y"), F.size("features").alias("dim")]
 
 
 def lowest_point(planes: np.ndarray, ridge: np.ndarray) -> tuple[list[np.ndarray], float]:
@@ -156,8 +161,8 @@ class Fit:
                 float(max(self.value - self.bound, 0.0) * scale))
 
 
-def fit_linear_svm(rows: DataFrame, c: float = 1.0) -> DataFrame:
-    """Fit one linear SVM per model key of ``rows`` (see :func:`training_rows`).
+def fit_linear_svm(rows: DataFrame, c: float = 1.0, keys: Sequence[str] = MODEL_KEY) -> DataFrame:
+    """Fit one linear SVM for each combination of ``keys``, text columns of ``rows`` (see :func:`training_rows`).
 
     Returns one row per model: status, n_train, weights, intercept, the objective at them and
     ``gap``, how far above the minimum it can be at most. A model whose rows are all of one
@@ -165,7 +170,7 @@ def fit_linear_svm(rows: DataFrame, c: float = 1.0) -> DataFrame:
     weights, and neither keeps the others from being fitted.
     """
     spark = rows.sparkSession
-    keys = list(MODEL_KEY)
+    keys = list(keys)
     y, x1, x2 = F.col("y"), F.col("x1"), F.col("x2")
     fits = {tuple(r[k] for k in keys): Fit(r, c) for r in rows.groupBy(*keys).agg(
         F.count("*").alias("n"), F.count_if(y > 0).alias("pos"), F.count_if(y < 0).alias("neg"),
@@ -188,7 +193,7 @@ def fit_linear_svm(rows: DataFrame, c: float = 1.0) -> DataFrame:
             sums.setdefault(tuple(r[k] for k in keys), []).append(r)
         for key, found in sums.items():
             fits[key].learn(found)
-    return spark.createDataFrame([(*k, *fit.row()) for k, fit in fits.items()], MODEL_SCHEMA)
+    return spark.createDataFrame([(*k, *fit.row()) for k, fit in fits.items()], model_schema(keys))
 
 
 def decision_value(weights, intercept, features):
@@ -197,6 +202,11 @@ def decision_value(weights, intercept, features):
     return dot + intercept
 
 
+def predicted_group(value: str = "decision_value"):
+    """'Young' above 0, else 'Old'. Spark holds NaN to be above every number; here it is not."""
+    return F.when((F.col(value) > 0) & ~F.isnan(value), YOUNG).otherwise(OLD)
+
+
 def svm_score(models: DataFrame, sets: DataFrame, split: DataFrame) -> DataFrame:
     """Decision value and predicted group of every test subject under each fitted model."""
     keys = ["cohort", "condition_group"]
@@ -207,25 +217,27 @@ def svm_score(models: DataFrame, sets: DataFrame, split: DataFrame) -> DataFrame
     return scored.select(*MODEL_KEY, "subject_id",
                          F.when(F.col("label") == 1.0, YOUNG).otherwise(OLD).alias("true_label"),
                          "decision_value",
-                         F.when(F.col("decision_value") > 0, YOUNG).otherwise(OLD).alias("predicted"))
+                         predicted_group().alias("predicted"))
 
 
 def model_metrics(models: DataFrame, scores: DataFrame) -> DataFrame:
     """Hold-out accuracy and F1 for Young (0 when undefined) of every fitted model."""
-    tp = F.count_if((F.col("true_label") == YOUNG) & (F.col("predicted") == YOUNG))
-    fp = F.count_if((F.col("true_label") == OLD) & (F.col("predicted") == YOUNG))
-    fn = F.count_if((F.col("true_label") == YOUNG) & (F.col("predicted") == OLD))
-    agg = scores.groupBy(*MODEL_KEY).agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.count_if(F.col("true_label") == F.col("predicted")).alias("_right"),
-        tp.alias("_tp"), fp.alias("_fp"), fn.alias("_fn"))
+    agg = scores.groupBy(*MODEL_KEY).agg(F.count(F.lit(1)).alias("n_test"), accuracy().alias("accuracy"), f1().alias("f1"))
     ok = models.where(F.col("status") == STATUS_OK).select(*MODEL_KEY)
-    denom = 2 * F.col("_tp") + F.col("_fp") + F.col("_fn")
     return ok.join(agg, list(MODEL_KEY), "left").select(
-        *MODEL_KEY, F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"),
-        F.try_divide(F.col("_right").cast("double"), F.col("n_test")).alias("accuracy"),
-        F.when(F.coalesce(denom, F.lit(0)) == 0, 0.0)
-        .otherwise(2 * F.col("_tp") / denom).alias("f1"))
+        *MODEL_KEY, F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"), "accuracy",
+        F.coalesce("f1", F.lit(0.0)).alias("f1"))
+
+
+def accuracy():
+    """The share of scored rows that are predicted right."""
+    return F.avg((F.col("true_label") == F.col("predicted")).cast("double"))
+
+
+def f1():
+    """F1 for the class Young over scored rows; 0 when undefined."""
+    young = (F.col("true_label") == YOUNG).cast("int") + (F.col("predicted") == YOUNG).cast("int")
+    return F.coalesce(F.try_divide(2.0 * F.count_if(young == 2), F.sum(young).cast("double")), F.lit(0.0))
 
 
 def confusion_matrix(models: DataFrame, scores: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swaykit.functions.columns import DEFAULT_DT
-from swaykit.operators import (binning, dims, features, metrics, quality, samples, summary, svm,
-                               validation)
+from swaykit.operators import (binning, dims, evaluation, features, metrics, quality, samples, subjects,
+                               summary, svm, validation)
 from swaykit.plans import ingest
 from swaykit.plans.study import StudyPlan
 from swaykit.session import shared_dir
@@ -214,6 +214,17 @@ def vision_effect_by_age(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.vision_effect(plan.binned((4,)), plan.trials)
 
 
+def repeat_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a subject's repeated trials agree, next to the differences between subjects."""
+    return subjects.repeat_reliability(StudyPlan(spark, folder).trial_metrics)
+
+
+def adjusted_age_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Sway speed per year of age, alone and with height, weight and sex allowed for."""
+    plan = StudyPlan(spark, folder)
+    return subjects.adjusted_age_effect(plan.trial_metrics, plan.subjects)
+
+
 def dashboard_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Every summary the age-binning dashboard can show: 15 bin counts, pooled or split.
 
@@ -420,6 +431,17 @@ def age_group_classification(spark: SparkSession, folder: str, out_dir: str | No
             .select(*keys, "status", "n_train", "n_test", "accuracy", "f1"))
 
 
+def cross_validated_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy and F1 of every kind of model when each subject is held out once."""
+    return evaluation.cross_validated_classification(StudyPlan(spark, folder).feature_sets)
+
+
+def predict_unlabelled_subjects(spark: SparkSession, folder: str) -> DataFrame:
+    """The age group that each fitted model gives to subjects without a usable label."""
+    plan = StudyPlan(spark, folder)
+    return evaluation.predict_unlabelled_subjects(plan.models, plan.features)
+
+
 def prediction_dashboard_data(spark: SparkSession, folder: str) -> DataFrame:
     """Everything the prediction view shows for subjects not flagged, for both models of every group.
 

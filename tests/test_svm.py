@@ -90,7 +90,7 @@ def test_one_class_is_reported(spark):
 
 
 def test_decision_grid_covers_bounds(spark):
-    models = spark.createDataFrame([("c", "g", "COP only", "ok", 3, [2.0], -1.0, 0.0, 0.0)], svm.MODEL_SCHEMA)
+    models = spark.createDataFrame([("c", "g", "COP only", "ok", 3, [2.0], -1.0, 0.0, 0.0)], svm.model_schema())
     bounds = spark.createDataFrame([("c", "g", "COP only", 0.0, 9.9, 0.0, 9.9)],
                                    "cohort string, condition_group string, feature_set string, "
                                    "x_min double, x_max double, y_min double, y_max double")
