@@ -8,16 +8,18 @@ by links form a group.
 2. Every class has a signature of ``COORDINATES`` minima. It is posted under coordinate-value
    pairs, but only for a prefix of the coordinates: a link agrees in each coordinate with a
    chance of 0.85 or more, so all ``PREFIX`` of them miss it with a chance of 3e-7 at most.
-3. In each list of postings, members count the coordinates on which they collide. Pairs that
-   are connected already are skipped. Those with ``fewest_matches`` collisions or more (a link
-   has fewer with a chance of about 1e-8) join a candidate group; a list passes on a tree of links,
-   never its pairs.
+3. In each list of postings, members count the coordinates on which they collide. Those with
+   ``fewest_matches`` collisions or more (a link has fewer with a chance of about 1e-8) join a
+   candidate group; a list passes on links that connect its groups, never all pairs.
 4. Each candidate group gets the full texts of its classes, and a pair is linked if its sets
-   pass the test. Again pairs that are connected already are skipped.
+   pass the test.
 
-Long lists and large groups are dealt into blocks of bounded size that meet each other, so
-no task holds more than two blocks. Components are found by joins, not on the driver. Sets
-hold 64-bit hashes of shingles, and equal sets are told by a 128-bit hash.
+Long lists don't compare all pairs. One member meets all others first. Those it links to are
+connected, and need not meet each other; if few are left, only these meet all others. So a large
+group of copies takes linear work. A list with many left is one of different texts with a common
+passage: it is split by the values of a few more coordinates, again and again, until it is short. Members
+are dealt into blocks of bounded size, so no task holds a whole group. Components are found by
+joins, not on the driver. Sets hold 64-bit hashes of shingles, and equal sets are told by a 128-bit hash.
 
 Odd rows: a null or empty text, or one without words, has an empty set and is linked with
 nothing. With fewer than five words, all words together are the one shingle. Rows without an
@@ -29,12 +31,13 @@ are replaced.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swaykit.llm.text import slices, text_function, without
@@ -44,6 +47,9 @@ SHINGLE = 5
 SIMILAR = 85  # percent
 COORDINATES = 128
 PREFIX = 8
+LIST_MEMBERS = 256  # up to which all members of a list meet each other
+SPLITS = 3  # coordinates by which a long list is split
+LEVELS = 5  # of splitting, before all that are left in a list meet all others
 BLOCK_MEMBERS = 2000
 BLOCK_SHINGLES = 4_000_000
 RESULTS = ["n_shingles", "component_id", "kept"]
@@ -125,9 +131,9 @@ def fewest_matches(similar: float) -> int:
     return int(COORDINATES * chance - 6 * (COORDINATES * chance * (1 - chance)) ** 0.5)
 
 
-def connect(groups: np.ndarray, signatures: np.ndarray, matches: int,
+def connect(groups: np.ndarray, probes: np.ndarray, signatures: np.ndarray, matches: int,
             confirm: Callable[[int, int], bool] | None = None) -> list[tuple[int, int]]:
-    """A tree of links for rows that lie in one group and collide on enough coordinates.
+    """A tree of links between probes and other rows of a group that collide on enough coordinates.
 
     Rows of a group are consecutive. Each is compared with the next one, then the one after
     that, and so on; pairs that are connected already are skipped.
@@ -149,7 +155,7 @@ def connect(groups: np.ndarray, signatures: np.ndarray, matches: int,
             break
         while (above := parent[parent]) is not None and not np.array_equal(above, parent):
             parent = above
-        apart = at[parent[at] != parent[at + step]]
+        apart = at[(probes[at] | probes[at + step]) & (parent[at] != parent[at + step])]
         for i in range(0, len(apart), 4096):
             a = apart[i:i + 4096]
             same = np.count_nonzero(signatures[a] == signatures[a + step], axis=1)
@@ -167,8 +173,10 @@ def link_table(table: pa.Table, links: list[tuple[int, int]]) -> list[pa.RecordB
     return [pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], ["a", "b"])]
 
 
-def signatures_of(table: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
+def columns_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Blocks, probes and signatures."""
+    signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
+    return table["block"].to_numpy(), table["probe"].to_numpy(), signatures
 
 
 def candidate_links(similar: float):
@@ -176,7 +184,7 @@ def candidate_links(similar: float):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "block"):
             yield from link_table(table, connect(
-                table["block"].to_numpy(), signatures_of(table), fewest_matches(similar)))
+                *columns_of(table), fewest_matches(similar)))
     return link
 
 
@@ -195,26 +203,66 @@ def confirmed_links(similar: float):
                 return 100 * common >= similar * (len(small) + len(large) - common)
 
             yield from link_table(table, connect(
-                table["block"].to_numpy(), signatures_of(table), fewest_matches(similar), alike))
+                *columns_of(table), fewest_matches(similar), alike))
     return link
 
 
-def in_blocks(members: DataFrame, group: list[str], weight: str) -> DataFrame:
-    """Deal the members of each group into parts of bounded size and pair up the parts.
+def part_count(members: Column, weight: Column) -> Column:
+    """Blocks that so many members with so many shingles take."""
+    return F.ceil(F.greatest(members / BLOCK_MEMBERS, weight / BLOCK_SHINGLES)).cast("int")
 
-    Adds ``block``: any two members of a group share one, and rows are sorted by it. Groups of
-    one member are left out.
+
+def probe_blocks(members: DataFrame, probes: DataFrame) -> DataFrame:
+    """Blocks in which all ``probes`` of a list meet all of its ``members``."""
+    counts = probes.groupBy("list").agg(part_count(F.count("*"), F.sum("weight")).alias("probe_parts"))
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        return df.join(counts, "list").select(
+            "id", "signature", F.lit(own == "probe_parts").alias("probe"), "list",
+            F.pmod(F.xxhash64("id"), own).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
+
+    both = dealt(members, "parts", "probe_parts").unionByName(dealt(probes, "probe_parts", "parts"))
+    return both.select(F.xxhash64("list", "parts", "probe_parts").alias("block"), "id", "signature", "probe")
+
+
+def sorted_blocks(blocks: DataFrame) -> DataFrame:
+    return blocks.repartition("block").sortWithinPartitions("block")
+
+
+def links_in_lists(members: DataFrame, compare: Callable[[DataFrame], DataFrame], split: bool) -> DataFrame:
+    """Links that connect the members of each list that belong together.
+
+    ``members`` have ``list``, ``id``, ``signature`` and ``weight``. ``compare`` takes blocks of rows
+    and returns the links ``a``, ``b`` of their probes. With ``split``, long lists of different members are split; a
+    pair may then part, so this is for members that share several lists.
     """
-    groups = members.groupBy(*group).agg(F.count("*").alias("n"), F.sum(weight).alias("w")).where("n > 1")
-    parts = F.ceil(F.greatest(F.col("n") / BLOCK_MEMBERS, F.col("w") / BLOCK_SHINGLES)).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    dealt = members.join(groups.select(*group, parts.alias("parts")), group).withColumn("own", own)
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    # With three parts or more, a part meets itself whenever it meets another.
-    dealt = dealt.where("own != other or parts = 1")
-    block = F.xxhash64(*group, F.least("own", "other"), F.greatest("own", "other"))
-    return (dealt.withColumn("block", block).drop("parts", "own", "other", *group)
-            .repartition("block").sortWithinPartitions("block"))
+    links = []
+    for level in range(LEVELS + 1):
+        lists = members.groupBy("list").agg(
+            F.count("*").alias("n"), part_count(F.count("*"), F.sum("weight")).alias("parts"),
+            F.min("id").alias("centre")).where("n > 1")
+        members = materialize(members.join(lists, "list"), "lists")
+        short = (F.col("n") <= LIST_MEMBERS) & (F.col("parts") <= 1)
+        links.append(compare(members.where(short).select(
+            F.col("list").alias("block"), "id", "signature", F.lit(True).alias("probe"))))
+        members = members.where(~short)
+        if members.isEmpty():
+            break
+        star = materialize(compare(probe_blocks(members, members.where("id = centre"))), "star-links")
+        links.append(star)
+        reached = star.select(F.least("a", "b").alias("centre"), F.greatest("a", "b").alias("id"))
+        left = materialize(members.where("id != centre").join(reached, ["centre", "id"], "left_anti"), "not-reached")
+        if not split or level == LEVELS:
+            links.append(compare(probe_blocks(members, left)))
+            break
+        few = left.groupBy("list").agg((F.count("*") <= LIST_MEMBERS).alias("few"))
+        links.append(compare(probe_blocks(members, left.join(few.where("few"), "list", "left_semi"))))
+        places = F.array(*[F.lit(i) for i in range(SPLITS)])
+        at = F.pmod(F.xxhash64("list", F.lit(level), "place"), F.lit(COORDINATES)).cast("int")
+        members = members.join(few.where("not few"), "list", "left_semi").withColumn("place", F.explode(places)).select(
+            F.xxhash64("list", "place", F.substring("signature", at + 1, F.lit(1))).alias("list"), "id", "signature", "weight")
+    return reduce(DataFrame.union, links)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -258,17 +306,19 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
         F.min(F.struct("id", "n_shingles", "signature", "posts")).alias("one")), "set-classes")
     ones = classes.select("one.*")
 
-    posted = ones.select("id", "signature", F.lit(0).alias("weight"), F.posexplode("posts").alias("at", "value"))
-    candidates = connected_components(
-        in_blocks(posted, ["at", "value"], "weight").select("block", "id", "signature")
-        .mapInArrow(candidate_links(similar), "a long, b long"))
+    def by_signature(blocks: DataFrame) -> DataFrame:
+        return sorted_blocks(blocks).mapInArrow(candidate_links(similar), "a long, b long")
+
+    def by_text(blocks: DataFrame) -> DataFrame:
+        return sorted_blocks(blocks.join(texts, "id")).mapInArrow(confirmed_links(similar), "a long, b long")
+
+    posted = ones.select("id", "signature", F.posexplode("posts").alias("at", "value")).select(
+        F.xxhash64("at", "value").alias("list"), "id", "signature", F.lit(0).alias("weight"))
+    candidates = connected_components(links_in_lists(posted, by_signature, split=True))
     groups = candidates.union(candidates.select("component_id", "component_id").distinct())
-    members = groups.join(ones, "id").select("id", "component_id", "n_shingles", "signature")
-    members = in_blocks(members, ["component_id"], "n_shingles").select("block", "id", "signature")
-    with_text = members.join(texts, "id").select("block", "id", "signature", "text")
-    linked = connected_components(
-        with_text.repartition("block").sortWithinPartitions("block")
-        .mapInArrow(confirmed_links(similar), "a long, b long"))
+    members = groups.join(ones, "id").select(
+        F.col("component_id").alias("list"), "id", "signature", F.col("n_shingles").alias("weight"))
+    linked = connected_components(links_in_lists(members, by_text, split=False))
 
     groups = classes.select("set_hash", F.col("one.id").alias("id")).join(linked, "id", "left").select(
         "set_hash", F.coalesce("component_id", "id").alias("component_id"))

@@ -7,9 +7,11 @@ import re
 from collections import defaultdict
 from math import comb
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from swaykit.llm import near_duplicates
 from swaykit.llm.mixing import mix_sources, mixed_texts, share_out
 from swaykit.llm.near_duplicates import COORDINATES, fewest_matches, group_near_duplicates, whole_groups
 from swaykit.llm.quality_rules import apply_quality_rules
@@ -50,8 +52,10 @@ def shingles(text: str | None) -> frozenset:
     return frozenset(tuple(words[i:i + size]) for i in range(len(words) - size + 1)) if words else frozenset()
 
 
-@pytest.mark.parametrize("similar", [80, 85])
-def test_near_duplicates_equal_all_pairs(docs, rows, similar):
+@pytest.mark.parametrize("similar, list_members, block_members", [(80, 256, 2000), (85, 256, 2000), (85, 3, 4)])
+def test_near_duplicates_equal_all_pairs(docs, rows, monkeypatch, similar, list_members, block_members):
+    monkeypatch.setattr(near_duplicates, "LIST_MEMBERS", list_members)
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", block_members)
     sets = [shingles(r[1]) for r in rows]
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
@@ -65,6 +69,35 @@ def test_near_duplicates_equal_all_pairs(docs, rows, similar):
         assert row.kept == (row.doc_id == group[row.doc_id])
 
 
+@pytest.mark.parametrize("kind", ["near copies", "a common passage"])
+def test_long_lists_take_linear_work(spark, monkeypatch, kind):
+    random = np.random.default_rng(5)
+    n = 10_000
+    if kind == "near copies":
+        signatures = np.where(random.random((n, COORDINATES)) < 0.05, random.integers(0, 256, (n, COORDINATES)),
+                              random.integers(0, 256, COORDINATES))
+        pairs = {(0, i) for i in range(n)}
+    else:  # a fifth of all coordinates agrees, and only the last ten texts have a copy
+        signatures = np.where(random.random((n, COORDINATES)) < 0.2, random.integers(0, 256, COORDINATES),
+                              random.integers(0, 256, (n, COORDINATES)))
+        signatures[-10:] = signatures[:10]
+        pairs = {(i, n - 10 + i) for i in range(10)}
+    members = spark.createDataFrame([(1, i, bytearray(x.astype(np.uint8).tobytes()), 0) for i, x in enumerate(signatures)],
+                                    "list long, id long, signature binary, weight int")
+    compared = []
+
+    def compare(blocks):
+        blocks = near_duplicates.materialize(blocks, "compared")
+        sizes = [r["count"] for r in blocks.groupBy("block").count().collect()]
+        compared.extend(sizes)
+        return near_duplicates.sorted_blocks(blocks).mapInArrow(near_duplicates.candidate_links(85), "a long, b long")
+
+    links = near_duplicates.links_in_lists(members, compare, split=True)
+    found = near_duplicates.connected_components(links).where("id != component_id").collect()
+    assert {(r.component_id, r.id) for r in found} | {(0, 0)} == pairs | {(0, 0)}
+    assert sum(compared) < 8 * n and max(compared) < 4000
+
+
 @pytest.mark.parametrize("parts", [
     [[1, 1, 2, 3], [3, 3]], [[1, 2], [2], [], [2, 2], [2, 3]], [[1], [1], [2, 2], [3]], [[1, 2], [3], [3, 4]]])
 def test_groups_stay_whole_across_batches(parts):
