@@ -256,7 +256,7 @@ def links_in_lists(members: DataFrame, compare: Callable[[DataFrame], DataFrame]
         if not split or level == LEVELS:
             links.append(compare(probe_blocks(members, left)))
             break
-        few = left.groupBy("list").agg((F.count("*") <= LIST_MEMBERS).alias("few"))
+        few = left.groupBy("list").agg((F.count("*") <= BLOCK_MEMBERS).alias("few"))
         links.append(compare(probe_blocks(members, left.join(few.where("few"), "list", "left_semi"))))
         places = F.array(*[F.lit(i) for i in range(SPLITS)])
         at = F.pmod(F.xxhash64("list", F.lit(level), "place"), F.lit(COORDINATES)).cast("int")
@@ -309,15 +309,17 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     def by_signature(blocks: DataFrame) -> DataFrame:
         return sorted_blocks(blocks).mapInArrow(candidate_links(similar), "a long, b long")
 
-    def by_text(blocks: DataFrame) -> DataFrame:
-        return sorted_blocks(blocks.join(texts, "id")).mapInArrow(confirmed_links(similar), "a long, b long")
-
     posted = ones.select("id", "signature", F.posexplode("posts").alias("at", "value")).select(
         F.xxhash64("at", "value").alias("list"), "id", "signature", F.lit(0).alias("weight"))
     candidates = connected_components(links_in_lists(posted, by_signature, split=True))
     groups = candidates.union(candidates.select("component_id", "component_id").distinct())
     members = groups.join(ones, "id").select(
         F.col("component_id").alias("list"), "id", "signature", F.col("n_shingles").alias("weight"))
+    own = materialize(texts.join(members.select("id"), "id", "left_semi"), "candidate-texts")
+
+    def by_text(blocks: DataFrame) -> DataFrame:
+        return sorted_blocks(blocks.join(own, "id")).mapInArrow(confirmed_links(similar), "a long, b long")
+
     linked = connected_components(links_in_lists(members, by_text, split=False))
 
     groups = classes.select("set_hash", F.col("one.id").alias("id")).join(linked, "id", "left").select(
