@@ -10,10 +10,9 @@ up to what ``recall`` asks of a table. There are only so many functions that thi
 too few vectors, are compared with every vector. Visited buckets are compared with the original vectors
 in double precision, and the best of all tables are merged.
 
-The distance at which neighbours are expected comes from a sample of at most ``SAMPLE`` vectors;
-every vector is indexed. A bucket larger than ``BLOCK`` is compared in several blocks, so no
-task holds more, whatever share of the vectors are copies. Few vectors have one bucket, which
-makes the search exact.
+How far away neighbours are is found exactly for up to ``TRIED`` vectors, in one pass over all. Every
+vector is indexed. A bucket larger than ``BLOCK`` is compared in several blocks, so no task holds
+more, whatever share of the vectors are copies.
 
 Odd rows: vectors that are null, zero, or hold null or non-finite components take no part, nor
 do those whose length is not the most common one. Rows that repeat count once.
@@ -25,12 +24,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swaykit.session import materialize
 
-SAMPLE = 2000
+TRIED = 100
 TABLES = 2
 WIDTH = 1.2  # of a hash interval; projections of unit vectors have spread 1
 BUCKET_ROWS = 2000  # wanted size of a bucket
@@ -42,24 +41,17 @@ MOST_BUCKETS = 4096  # considered for a query in each table
 class Tables:
     """The hash functions, and where to look for the neighbours of a query."""
 
-    def __init__(self, rows: int, width: int, longest: float, sample: np.ndarray, k: int,
+    def __init__(self, rows: int, width: int, longest: float, tried: np.ndarray, distance: float,
                  recall: float, seed: int = 3):
         random = np.random.default_rng(seed)
-        self.longest = longest
+        self.longest, self.distance = longest, distance
         # A function splits the vectors into about four well-filled intervals.
-        self.functions = max(0, math.ceil(math.log(rows / BUCKET_ROWS, 4))) if rows else 0
+        self.functions = max(1, math.ceil(math.log(max(rows, 1) / BUCKET_ROWS, 4)))
         self.slopes = random.normal(size=(TABLES, width + 1, self.functions))
         self.shifts = random.random((TABLES, self.functions)) * WIDTH
-        # How near the k-th neighbour of a query is, seen from the sample without the query
-        # itself. The lower quartile serves the queries whose neighbours are further off.
-        near = self.lift(sample) @ self.lift(sample[:200], query=True).T
-        np.fill_diagonal(near, -1)
-        share = min(1.0, max(k / max(rows, 1), 1 / max(len(sample), 1)))
-        similarity = np.quantile(np.quantile(near, 1 - share, axis=0), 0.25) if near.size else 0.0
-        self.distance = math.sqrt(max(2 - 2 * similarity, 0.02))
         self.wanted = 1 - (1 - recall) ** (1 / TABLES)
         # Fewer functions make larger buckets, of which fewer hold the same share of neighbours.
-        while not all(len(self.visits(q, table)) for q in sample[:100] for table in range(TABLES)):
+        while not all(len(self.visits(q, table)) for q in tried for table in range(TABLES)):
             self.functions -= 1
             self.slopes, self.shifts = self.slopes[..., :-1], self.shifts[..., :-1]
 
@@ -106,8 +98,8 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def nearest_in_block(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """For each query its k nearest of the block: arrays of (-score, id), nearest first."""
-    near = []
+    """For each query its k nearest of the block: ``query_id``, ``score``, ``vec_id``."""
+    owner, score, found = [], [], []
     if len(vectors) and len(queries):
         ids, x = vectors["id"].to_numpy(), matrix(vectors["vector"])
         asked, q = queries["id"].to_numpy(), matrix(queries["vector"])
@@ -116,20 +108,53 @@ def nearest_in_block(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
             rough[asked[i:i + 512, None] == ids] = -np.inf
             cut = np.partition(rough, -k, axis=1)[:, -k] if len(ids) > k else rough.min(axis=1)
             # Products of whole blocks round in their own way: rank again, one by one.
-            for row, least, vector in zip(rough, cut, q[i:i + 512]):
+            for query, row, least, vector in zip(asked[i:i + 512], rough, cut, q[i:i + 512]):
                 slack = 1e-9 * abs(least) if least > -np.inf else 0
                 close = np.flatnonzero((row >= least - slack) & (row > -np.inf))
-                score = (x[close] * vector).sum(axis=1)
-                best = np.lexsort([ids[close], -score])[:k]
-                near.append([{"minus": -s, "id": v} for s, v in zip(score[best], ids[close][best])])
-    else:
-        queries = queries.slice(0, 0)
-    kind = pa.list_(pa.struct([("minus", pa.float64()), ("id", pa.int64())]))
-    return pa.table({"query_id": queries["id"], "near": pa.array(near, kind)})
+                exact = (x[close] * vector).sum(axis=1)
+                best = np.lexsort([ids[close], -exact])[:k]
+                owner.append(np.full(len(best), query))
+                score.append(exact[best])
+                found.append(ids[close][best])
+    return pa.table({"query_id": np.concatenate([np.zeros(0, np.int64), *owner]),
+                     "score": np.concatenate([np.zeros(0), *score]),
+                     "vec_id": np.concatenate([np.zeros(0, np.int64), *found])})
+
+
+def best_of_each(near: DataFrame, k: int) -> DataFrame:
+    """The k nearest of each query with their ``rank``; a vector found in several tables counts once.
+
+    Spark drops rows beyond the k-th before the shuffle already.
+    """
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return near.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k).dropDuplicates(
+        ["query_id", "vec_id"])
+
+
+def neighbour_distance(rows: DataFrame, tried: np.ndarray, longest: float, k: int) -> float:
+    """How far away the k-th neighbour of a query is, for a query whose neighbours are rather far.
+
+    The k best products of every tried query with all vectors, found in one pass.
+    """
+    unit = tried / np.linalg.norm(tried, axis=1, keepdims=True)
+
+    def products(batches):
+        best = np.zeros((len(unit), 0))
+        for batch in batches:
+            best = np.column_stack([best, unit @ matrix(batch["vector"]).T / longest])
+            best = np.sort(best, axis=1)[:, -k - 1:]  # with the query itself
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.arange(len(unit)), best.shape[1])), pa.array(best.ravel())],
+                                         ["query", "product"])
+
+    order = Window.partitionBy("query").orderBy(F.desc("product"))
+    last = (rows.select("vector").mapInArrow(products, "query long, product double")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k + 1)
+            .groupBy("query").agg(F.min("product").alias("product")).toPandas()["product"])
+    return math.sqrt(max(2 - 2 * last.quantile(0.25), 0.02)) if len(last) else 1.0
 
 
 def nearest_in_buckets(index: DataFrame, probes: DataFrame, k: int) -> DataFrame:
-    """For each query the k nearest vectors of the buckets it visits: ``query_id``, ``near``.
+    """For each query the k nearest vectors of the buckets it visits.
 
     The vectors and the queries of a bucket are dealt into parts, and all parts of the one meet
     all parts of the other.
@@ -148,12 +173,9 @@ def nearest_in_buckets(index: DataFrame, probes: DataFrame, k: int) -> DataFrame
             "id", "vector")
 
     block = [*place, "v_part", "q_part"]
-    near = dealt(index, "v", "q").groupBy(*block).cogroup(
+    return best_of_each(dealt(index, "v", "q").groupBy(*block).cogroup(
         dealt(probes, "q", "v").groupBy(*block)).applyInArrow(
-        lambda v, q: nearest_in_block(v, q, k),
-        "query_id long, near array<struct<minus: double, id: long>>")
-    return near.groupBy("query_id").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(
-        F.collect_list("near")))), 1, k).alias("near"))
+        lambda v, q: nearest_in_block(v, q, k), "query_id long, score double, vec_id long"), k)
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.95,
@@ -173,8 +195,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall
              .sort(F.desc("n"), "width").first())
     n, width, longest = (found.n, found.width, found.norm) if found else (0, 0, 1.0)
     rows = rows.where(F.size("vector") == width)
-    sample = rows.sort(F.xxhash64("id")).limit(SAMPLE).select("vector").toPandas()["vector"]
-    tables = Tables(n, width, longest, np.array(sample.tolist(), float).reshape(len(sample), width), k, recall)
+    rows = materialize(rows.select("id", "vector", "is_query"), "unit-vectors")
+    tried = rows.sort(F.xxhash64("id")).limit(TRIED).select("vector").toPandas()["vector"]
+    tried = np.array(tried.tolist(), float).reshape(len(tried), width)
+    tables = Tables(n, width, longest, tried, neighbour_distance(rows, tried, longest, k), recall)
 
     def filed(batches):
         for batch in batches:
@@ -203,13 +227,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall
     probes = materialize(rows.where("is_query").select("id", "vector").mapInArrow(asked, entry), "vector-probes")
 
     best = materialize(nearest_in_buckets(index, probes, k), "vector-nearest")
-    full = best.where(F.size("near") >= min(k, n - 1))
+    full = best.groupBy("query_id").count().where(F.col("count") >= min(k, n - 1)).select("query_id")
     rest = rows.where("is_query").select("id", "vector").join(full, F.col("id") == F.col("query_id"), "left_anti")
     rest = materialize(rest.select(F.lit(0).alias("table"), F.lit(0).cast("long").alias("bucket"), "id", "vector"),
                        "vector-rest")
     if not rest.isEmpty():
         everything = index.where("table = 0").withColumn("bucket", F.lit(0).cast("long"))
-        best = full.union(nearest_in_buckets(everything, rest, k))
-    return best.select("query_id", F.posexplode("near").alias("at", "one")).select(
-        "query_id", (F.col("at") + 1).alias("rank"), F.col("one.id").alias("vec_id"),
-        (-F.col("one.minus")).alias("score"))
+        best = best.join(full, "query_id", "left_semi").unionByName(nearest_in_buckets(everything, rest, k))
+    return best.select("query_id", "rank", "vec_id", "score")

@@ -89,7 +89,7 @@ def test_many_vectors_keep_the_chance_of_a_hit():
     random = np.random.default_rng(2)
     x = random.normal(size=(400, 64))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
-    tables = Tables(100_000_000, 64, 1.0, x[:300], 20, 0.95)
+    tables = Tables(100_000_000, 64, 1.0, x[:100], 1.0, 0.95)
     similarity = 1 - tables.distance ** 2 / 2
     hits = []
     for query in x[300:]:
