@@ -1,14 +1,16 @@
 """The main text of web pages, found by the text and punctuation of their tag paths.
 
 A page is read into text nodes, each with its path of tags from the root. Text inside parts
-that are never article text is left out first: scripts, styles, menus, forms, side columns,
-page headers and footers, and elements whose class, id or role calls them an advert, a
-notice, a menu or reader comments. A form or an element with such a name stays if it wraps most
-of the page's content and little lies outside. For every path, the length of its text and its marks of
-punctuation are summed up and divided by its number of nodes. Both ratios are smoothed along
-the page and multiplied. Nodes on paths above the page's mean are content nodes. The article
-is the <article> or <main> that holds most of their text, or else the smallest section that holds
-all of it, so headlines and short paragraphs between them belong to it.
+that are never article text is left out first: scripts, styles, menus, side columns, page headers
+and footers, and elements whose class, id or role calls them an advert, a notice, a menu or reader
+comments. Such a name is overlooked on an element around the page's <article>, <main> or <h1>, and a form
+that holds most of the text is the page's frame.
+
+For every path, the length of its text and its marks of punctuation are summed up and divided by its
+number of nodes. Both ratios are smoothed along the page and multiplied. Nodes on paths above the page's
+mean are content nodes. The main text is every <article> or <main> with content nodes, if these hold
+most of the content. Otherwise it is every section with content nodes, a headline or sentences of its own,
+so short paragraphs stay, and lists of links go.
 
 The text comes as one line per block (paragraph, headline, list item, cell), with character
 references decoded and white space inside a block turned into one space.
@@ -32,7 +34,8 @@ from swaykit.llm.text import text_function, without
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
-    r"|<(script|style|template|textarea|iframe|svg|noscript|select|object)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(?:script|style|template|textarea)\b.*?(?:</(?:script|style|template|textarea)\s*>|\Z)"
+    r"|<(iframe|svg|noscript|select|object)\b.*?</\1\s*>"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-zA-Z][^>]*>?|([^<]+|<)", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -54,9 +57,11 @@ BOILERPLATE = set(
     "banner popup modal overlay cookie cookies consent gdpr notice notices alert disclaimer "
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toc skip "
     "sidebar aside rail widget widgets related recommended recommendations trending popular "
-    "comment comments disqus respond reply replies discussion reactions "
     "share sharing social follow newsletter subscribe subscription signup login search "
     "footer masthead topbar toolbar copyright legal complementary contentinfo".split())
+COMMENTS = set("comment comments disqus respond reply replies discussion reactions".split())
+LAYOUT = re.compile(r"(?:has|with|no|without)[-_]")  # of a page around such a part, or without it
+SENTENCE = re.compile(r"[.!?…:][\"'”’»)]*\s*$")
 
 
 def boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
@@ -65,24 +70,29 @@ def boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
             or bool(attributes and HIDDEN.search(attributes)))
 
 
-def doubtful(tag: str, attributes: str) -> bool:
-    """Whether an element is no article text unless it wraps the page's content."""
-    if tag == "form":
-        return True
-    if not attributes or tag in ("body", "html", "article", "main"):
-        return False
-    names = " ".join(map("".join, NAMES.findall(attributes)))
-    names = re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()
-    return not BOILERPLATE.isdisjoint(re.split(r"[^a-z]+", names))
+def doubtful(tag: str, attributes: str) -> str:
+    """What an element seems to be by its name: a 'part' that is no article text, 'comments', a 'form', or ''."""
+    names = " ".join(map("".join, NAMES.findall(attributes))) if attributes else ""
+    names = " ".join(name for name in names.split() if not LAYOUT.match(name.lower()))
+    if tag in ("body", "html", "main"):
+        return ""
+    if tag == "article":  # readers' comments are often articles of their own
+        return "comments" if not COMMENTS.isdisjoint(names.lower().split()) else ""
+    words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
+    if not COMMENTS.isdisjoint(words):
+        return "comments"
+    return "part" if not BOILERPLATE.isdisjoint(words) else "form" if tag == "form" else ""
 
 
-def text_nodes(page: str) -> list[tuple]:
-    """Text nodes outside boilerplate: (elements around it, block number, text).
+def text_nodes(page: str) -> tuple[list[tuple], set[int]]:
+    """Text nodes outside boilerplate, and the doubtful elements that the page's article lies in.
 
-    An element is (number, tag, tag path down to it, whether it is doubtful); blocks are
-    numbered in page order.
+    A node is (elements around it, block number, text). An element is (number, tag, tag path down to it, what
+    makes it doubtful); blocks are numbered in page order.
     """
-    nodes, stack = [], [(0, "", "", False, False)]  # number, tag, path, doubtful, left out
+    nodes, stack = [], [(0, "", "", "", False)]  # number, tag, path, doubt, left out
+    frames: set[int] = set()
+    headlines: list[set[int]] = []
     block = count = 0
     for match in TOKEN.finditer(page):
         raw, closing, tag, attributes, text = match.groups()
@@ -119,7 +129,14 @@ def text_nodes(page: str) -> list[tuple]:
         in_article = any(e[1] in ("article", "main") for e in stack)
         stack.append((count, tag, f"{stack[-1][2]}/{tag}", doubtful(tag, attributes),
                       stack[-1][4] or boilerplate(tag, attributes, in_article)))
-    return nodes
+        if tag in ("article", "main", "h1") and not stack[-1][3]:
+            above = {e[0] for e in stack if e[3]}
+            if tag == "h1":
+                headlines.append(above)
+            elif not any(e[3] == "comments" for e in stack):
+                frames |= above
+    # A notice may have a headline of its own; that of the page tells only if no other is free.
+    return nodes, frames | (headlines[0] if headlines and all(headlines) else set())
 
 
 def smooth(values: np.ndarray) -> np.ndarray:
@@ -135,45 +152,63 @@ def content_lengths(told: list[tuple]) -> np.ndarray:
     per_path = np.bincount(path_of)
     score = (smooth((np.bincount(path_of, lengths) / per_path)[path_of])
              * smooth((np.bincount(path_of, marks) / per_path)[path_of]))
-    return lengths * (score >= score.mean())
+    of_path = (np.bincount(path_of, score) / per_path)[path_of]
+    return lengths * (of_path >= score.mean())
 
 
-def without_doubtful(nodes: list[tuple]) -> list[tuple]:
-    """The nodes outside doubtful elements, except those that wrap the page's content."""
-    told = [node for node in nodes if not node[2].isspace()]
-    if not any(e[3] for around, _, _ in told for e in around):
-        return nodes
-    content = content_lengths(told)
-    held: dict[int, float] = {}
-    outside = 0.0
+def without_doubtful(nodes: list[tuple], frames: set[int]) -> list[tuple]:
+    """The nodes outside doubtful elements, except those around the page's content."""
+    whole = sum(len(text) for _, _, text in nodes)
+    inside: dict[int, int] = {}
+    for around, _, text in nodes:
+        for e in around:
+            if e[3] == "form":
+                inside[e[0]] = inside.get(e[0], 0) + len(text)
+    frames = frames | {number for number, length in inside.items() if 2 * length > whole}
+    return [node for node in nodes if all(e[0] in frames for e in node[0] if e[3])]
+
+
+def in_sections(told: list[tuple], content: np.ndarray) -> set[int]:
+    """The nearest sections of text nodes that have content nodes, a headline or sentences of their own."""
+    kept, length, linked = set(), {}, {}
     for (around, _, text), weight in zip(told, content):
-        numbers = [e[0] for e in around if e[3]]
-        outside += 0 if numbers else len(text)
-        for number in numbers:
-            held[number] = held.get(number, 0) + weight
-    wrappers = {n for n, weight in held.items() if weight > max(0.5 * content.sum(), 4 * outside)}
-    return [node for node in nodes if all(e[0] in wrappers for e in node[0] if e[3])]
+        section = nearest_section(around)
+        tags = {e[1] for e in around}
+        length[section] = length.get(section, 0) + len(text)
+        if "a" in tags:
+            linked[section] = linked.get(section, 0) + len(text)
+        if weight or tags & {"h1", "h2", "h3", "h4", "h5", "h6"} or "a" not in tags and SENTENCE.search(text):
+            kept.add(section)
+    held = {nearest_section(around) for (around, _, _), weight in zip(told, content) if weight}
+    return {s for s in kept if s in held or 2 * linked.get(s, 0) <= length[s]}
+
+
+def nearest_section(around: list[tuple]) -> int:
+    return next((e[0] for e in reversed(around) if e[1] in SECTIONS), 0)
+
+
+def article_of(around: list[tuple]) -> int | None:
+    """The outermost article that a node lies in."""
+    return next((e[0] for e in around if e[1] in ("article", "main")), None)
 
 
 def main_text(page: str) -> str:
-    nodes = without_doubtful(text_nodes(page))
+    nodes = without_doubtful(*text_nodes(page))
     told = [node for node in nodes if not node[2].isspace()]
     if not told:
         return ""
     content = content_lengths(told)
-    held: dict[int, float] = {}
+    articles: dict[int | None, float] = {}
     for (around, _, _), weight in zip(told, content):
-        for number, tag, *_ in around:
-            if tag in SECTIONS or not number:
-                held[number] = held.get(number, 0) + weight
-    article = max(n for n, weight in held.items() if weight >= 0.7 * content.sum())
-    around = next(around for around, _, _ in told if any(e[0] == article for e in around))
-    outer = [e[0] for e in around if e[0] <= article and e[1] in ("article", "main")]
-    # A section of an article stands for the whole article; without one, all content counts.
-    article = outer[-1] if outer else max(n for n, weight in held.items() if weight == content.sum())
+        article = article_of(around)
+        articles[article] = articles.get(article, 0) + weight
+    if articles.pop(None, 0) < sum(articles.values()):
+        place, kept = article_of, {a for a, weight in articles.items() if weight}
+    else:
+        place, kept = nearest_section, in_sections(told, content)
     blocks: dict[int, list[str]] = {}
     for around, block, text in nodes:
-        if any(e[0] == article for e in around):
+        if place(around) in kept:
             blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(filter(None, lines))

@@ -143,6 +143,28 @@ def test_long_comments_do_not_replace_a_short_text():
     assert main_text(page) == ("A text, as it is. " * 5).strip()
 
 
+TEXT = "A short text, as it is. It says what it says."
+LONG = "I say no, and I say why. " * 40
+
+
+@pytest.mark.parametrize("page, expected", [
+    (f"<div><h1>Title</h1><p>{TEXT}</p></div><div class='comments'><p>{LONG}</p></div>", ["Title", TEXT]),
+    (f"<article><p>{TEXT}</p></article><section id='comments'><p>{LONG}</p></section>", [TEXT]),
+    (f"<article><p>{TEXT}</p><div class='commentList'><p>{LONG}</p></div></article>", [TEXT]),
+    (f"<article><p>{TEXT}</p></article><div class='comments'><article><p>{LONG}</p></article></div>", [TEXT]),
+    (f"<article><p>{TEXT}</p></article><article class='comment'><p>{LONG}</p></article>", [TEXT]),
+    (f"<div class='cookie-notice'><h1>Cookies</h1><p>{LONG}</p></div><h1>Title</h1><p>{TEXT}</p>", ["Title", TEXT]),
+    (f"<article><p>{TEXT}</p></article><article><p>{TEXT[::-1]}.</p></article>", [TEXT, f"{TEXT[::-1]}."]),
+    (f"<div><a>Home</a> <a>News</a> <a>About us</a></div><div><p>{TEXT}</p></div>", [TEXT]),
+    (f"<p>{TEXT}</p><object data='x'><p>{TEXT}</p>", [TEXT, TEXT]),
+    (f"<div class='has-ads page'><div class='ads'>{LONG}</div><p>{TEXT}</p></div>", [TEXT]),
+    (f"<div class='menu-page'><main><p>{TEXT}</p></main></div><p>{TEXT[:9]}", [TEXT]),
+    (f"<div><div><h2>Part one</h2></div><div><p>{TEXT}</p></div><div><blockquote>So it is.</blockquote></div></div>",
+     ["Part one", TEXT, "So it is."])])
+def test_comments_notices_and_menus_are_no_text(page, expected):
+    assert main_text(f"<html><body>{page}</body></html>").split("\n") == expected
+
+
 def test_main_text_of_odd_pages(spark):
     pages = ["", None, "<p>", "plain text", "<div><p>cut off", "</p></div><p>a < b</p>", "<nav>menu</nav>"]
     docs = spark.createDataFrame([(i, p, "old") for i, p in enumerate(pages)], "page_id int, html string, text string")
