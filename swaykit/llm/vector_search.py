@@ -29,11 +29,11 @@ from pyspark.sql import functions as F
 
 from swaykit.session import materialize
 
-TRIED = 100
+TRIED = 100  # queries whose neighbours are found exactly, to measure their distance
 TABLES = 2
 WIDTH = 1.2  # of a hash interval; projections of unit vectors have spread 1
-BUCKET_ROWS = 2000  # wanted size of a bucket
-BLOCK = 4000  # most vectors, and most queries, compared in one call
+BUCKET_ROWS = 8000  # wanted size of a bucket, far above what each one returns for a query
+BLOCK = 16000  # most vectors, and most queries, compared in one call
 REACH = 4  # perturbation of one function, in intervals to either side
 MOST_BUCKETS = 4096  # considered for a query in each table
 
