@@ -123,6 +123,8 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         waiting.append(batch)
     if waiting:
         yield pa.Table.from_batches(waiting)
+    waiting.clear()
+    pa.default_memory_pool().release_unused()  # the worker process goes on to other tasks
 
 
 def fewest_matches(similar: float) -> int:

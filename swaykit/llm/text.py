@@ -38,8 +38,9 @@ def text_function(kind: str, start: Callable[[], Callable[[pa.Array], pa.Array]]
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start()
         for texts in batches:
-            parts = [compute(part) for part in slices(pc.fill_null(texts, ""))]
-            yield pa.concat_arrays(parts) if parts else compute(texts)
+            # Nothing but the next texts is held while Spark takes the result.
+            yield pa.concat_arrays([compute(part) for part in slices(pc.fill_null(texts, ""))] or [compute(texts)])
+        pa.default_memory_pool().release_unused()  # the worker process goes on to other tasks
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, kind)
