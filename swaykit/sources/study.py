@@ -22,7 +22,6 @@ are never inferred. Renaming to the analysis names happens in the operators.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -114,17 +113,6 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     return spark.read.schema(schema).parquet(path)
 
 
-@dataclass(frozen=True)
-class StudyTables:
-    """The raw tables of one study, lazily read."""
-
-    manifest: DataFrame
-    files: DataFrame
-    lines: DataFrame
-    design: DataFrame
-    flagged: DataFrame
-
-
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, table_path(folder, MANIFEST), MANIFEST_SCHEMA, MANIFEST_REQUIRED)
 
@@ -155,17 +143,6 @@ def read_redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
                       REDELIVERED_LINES_REQUIRED)
 
 
-def load_study(spark: SparkSession, folder: str) -> StudyTables:
-    """Lazily read all five tables of the study in ``folder``."""
-    return StudyTables(
-        manifest=read_manifest(spark, folder),
-        files=read_files(spark, folder),
-        lines=read_lines(spark, folder),
-        design=read_design(spark, folder),
-        flagged=read_flagged(spark, folder),
-    )
-
-
 def input_signature(spark: SparkSession, folder: str) -> tuple:
     """Path, size and modification time of every file of the study's tables.
 

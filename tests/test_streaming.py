@@ -12,6 +12,7 @@ from conftest import HEADER, cop_line, write_study
 from helpers import assert_same_rows, spark_rows
 from swaykit.plans.ingest import upsert_landed_files
 from swaykit.plans.study import StudyPlan
+from swaykit.sources.store import Store
 from swaykit.streaming import ingest as streams
 
 LINE_SCHEMA = pa.schema([("file_name", pa.string()), ("line_no", pa.int64()),
@@ -78,3 +79,17 @@ def test_streams_take_a_study_without_sample_lines(spark):
     folder = write_study(tempfile.mkdtemp(prefix="swaykit-none-"), manifest, {"A.txt": HEADER}, [])
     for stream in (streams.streaming_ingest, streams.streaming_trial_metrics):
         assert stream(spark, folder, tempfile.mkdtemp(prefix="swaykit-w-")).count() == 0
+
+
+def test_status_is_current_between_batches(spark):
+    manifest = [dict(line_no=i, trial=t, subject=i, vision="Open", surface="Firm", age=30.0) for i, t in enumerate("AB", 1)]
+    folder = write_study(tempfile.mkdtemp(prefix="swaykit-status-"), manifest, {"A.txt": HEADER}, [])
+    write_lines_folder(folder, [[("A.txt", 1, cop_line(1.0, 1.0))], [("A.txt", 2, None, "no number")]])
+    work = tempfile.mkdtemp(prefix="swaykit-w-")
+    streams.streaming_ingest_status(spark, folder, work)
+    kept = Store(spark, os.path.join(work, "store"))
+    seen = [{r.trial_id: r.status for r in kept.read("status", v).collect()} for v in kept.versions()]
+    assert [s["A"] for s in seen] == ["missing_file", "empty", "ok", "malformed"]
+    assert {s["B"] for s in seen} == {"missing_file"}
+    streams.streaming_ingest_status(spark, folder, work)
+    assert len(kept.versions()) == len(seen)
