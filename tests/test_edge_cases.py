@@ -138,7 +138,7 @@ def test_split_sizes_and_independence_from_partitioning(spark):
 
 
 def test_metrics_confusion_and_report(spark):
-    models = spark.createDataFrame([("c", "g", "COP only", "ok", 5, [1.0], 0.0, 0.0, 0.0)], svm.MODEL_SCHEMA)
+    models = spark.createDataFrame([("c", "g", "COP only", "ok", 5, [1.0], 0.0, 0.0, 0.0)], svm.model_schema())
     truth = ["Young", "Young", "Young", "Old", "Old"]
     predicted = ["Young", "Young", "Old", "Young", "Old"]
     scores = spark.createDataFrame(
@@ -160,7 +160,7 @@ def test_metrics_confusion_and_report(spark):
 
 
 def test_all_old_gives_zero_f1_and_four_rows(spark):
-    models = spark.createDataFrame([("c", "g", "COP only", "ok", 3, [1.0], 0.0, 0.0, 0.0)], svm.MODEL_SCHEMA)
+    models = spark.createDataFrame([("c", "g", "COP only", "ok", 3, [1.0], 0.0, 0.0, 0.0)], svm.model_schema())
     scores = spark.createDataFrame([("c", "g", "COP only", i, "Old", -1.0, "Old") for i in range(3)],
                                    "cohort string, condition_group string, feature_set string, "
                                    "subject_id long, true_label string, decision_value double, "
