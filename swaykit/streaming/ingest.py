@@ -9,14 +9,17 @@ as streams. Each micro-batch is handled in ``foreachBatch``:
   replayed after a failure overwrites its own output instead of adding to it;
 * lines land in buckets of (file, block of line numbers). Whatever a batch changes is worked
   out again from all lines landed in the blocks or files it touched, repeated lines counted once,
-  so the result does not depend on the order of arrival.
+  so the result does not depend on the order of arrival;
+* a small table tells which batches brought lines of a block, so only those are read again, and a
+  batch costs what it touches however much has landed before;
+* a backlog is taken in a few batches, larger ones the more files are waiting.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swaykit.functions.columns import DEFAULT_DT
@@ -27,15 +30,18 @@ from swaykit.session import materialize, shared_dir
 from swaykit.sources import store
 from swaykit.sources import study as sources
 
-LINE_BUCKETS = 64
-LINES_SCHEMA = ("file_name string, line_no long, fields array<double>, bad_line string, blk long, bucket int, "
-                "batch long")
-STATS_SCHEMA = "file_name string, n_rows long, any_bad boolean, batch long"
+LINE_BUCKETS = 16
+SAMPLE_BUCKETS = 64
+MOST_BATCHES = 4  # in which the files of a table are taken when all of them are waiting
+LINES_SCHEMA = ("file_name string, line_no long, fields array<double>, bad_line string, blk long, batch long, "
+                "bucket int")
+BLOCKS_SCHEMA = "file_name string, blk long, n_rows long, any_bad boolean, batch long"
 
 
-def _stream_of(spark: SparkSession, folder: str, table: str, schema, files_per_batch: int = 1):
+def _stream_of(spark: SparkSession, folder: str, table: str, schema):
     """A file stream over one study table (each new file is new data)."""
     path = sources.table_path(folder, table)
+    files_per_batch = max(1, -(-len(spark.read.schema(schema).parquet(path).inputFiles()) // MOST_BATCHES))
     # A glob that matches the table path itself, whether it is one file or a folder.
     pattern = path[:-1] + "[" + path[-1] + "]"
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -47,6 +53,10 @@ def _run(query_builder, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def line_bucket() -> Column:
+    return F.pmod(F.xxhash64("file_name", "blk"), F.lit(LINE_BUCKETS)).cast("int")
+
+
 class Landing:
     """What has landed so far: data lines, line statistics and file listings, by batch id."""
 
@@ -65,31 +75,37 @@ class Landing:
         df.write.mode("overwrite").partitionBy(*partitions).parquet(
             os.path.join(self.work_dir, name, f"batch={batch_id}"))
 
+    def land_blocks(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Record how many lines of each block a batch brings and whether any is bad; returns these blocks."""
+        self.write("blocks", samples.block_line_stats(batch, self.block_bits), batch_id)
+        return self.read("blocks", BLOCKS_SCHEMA).where(F.col("batch") == batch_id).select("file_name", "blk")
+
     def land_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record a batch of lines; returns the blocks it touched."""
         lines = batch.select("file_name", "line_no", "fields", "bad_line",
                              F.shiftright("line_no", self.block_bits).cast("long").alias("blk"))
-        place = F.pmod(F.xxhash64("file_name", "blk"), F.lit(LINE_BUCKETS)).cast("int")
-        self.write("lines", lines.withColumn("bucket", place), batch_id, "bucket")
-        self.write("file_stats", batch.groupBy("file_name").agg(
-            F.count(F.lit(1)).alias("n_rows"), F.max(F.col("bad_line").isNotNull()).alias("any_bad")), batch_id)
-        return materialize(lines.select("file_name", "blk").distinct().withColumn("bucket", place), "touched-blocks")
+        self.write("lines", lines.withColumn("bucket", line_bucket()), batch_id, "bucket")
+        return self.land_blocks(batch, batch_id)
 
     def lines_in(self, blocks: DataFrame) -> DataFrame:
-        """All lines landed in the given blocks, from the buckets that hold them."""
-        buckets = [r.bucket for r in blocks.select("bucket").distinct().collect()]  # LINE_BUCKETS at most
-        landed = self.read("lines", LINES_SCHEMA).where(F.col("bucket").isin(buckets))
-        return landed.join(blocks, ["file_name", "blk", "bucket"], "left_semi").drop("bucket", "batch")
+        """All lines landed in the given blocks, from the batches and buckets that hold them."""
+        held = self.read("blocks", BLOCKS_SCHEMA).join(blocks, ["file_name", "blk"], "left_semi")
+        places = held.select("batch", line_bucket().alias("bucket")).distinct().collect()  # LINE_BUCKETS a batch at most
+        root = os.path.join(self.work_dir, "lines")
+        paths = [os.path.join(root, f"batch={p.batch}", f"bucket={p.bucket}") for p in places]
+        if not paths:
+            return self.spark.createDataFrame([], LINES_SCHEMA).drop("bucket", "batch")
+        landed = self.spark.read.schema(LINES_SCHEMA).option("basePath", root).parquet(*paths)
+        return landed.join(blocks, ["file_name", "blk"], "left_semi").drop("bucket", "batch")
 
     def blocks_of(self, files: DataFrame) -> DataFrame:
         """All blocks with lines of the given files."""
-        return self.read("lines", LINES_SCHEMA).join(files, "file_name", "left_semi").select(
-            "file_name", "blk", "bucket").distinct()
+        return self.read("blocks", BLOCKS_SCHEMA).join(files, "file_name", "left_semi").select(
+            "file_name", "blk").distinct()
 
     def stats(self) -> DataFrame:
         """Per file: total rows landed and whether any line failed to parse."""
-        return self.read("file_stats", STATS_SCHEMA).groupBy("file_name").agg(
-            F.sum("n_rows").alias("n_rows"), F.max("any_bad").alias("any_bad"))
+        return samples.file_line_stats(blocks=self.read("blocks", BLOCKS_SCHEMA))
 
     def files(self) -> DataFrame:
         return self.read("files", sources.FILES_SCHEMA).dropDuplicates(["file_name"])
@@ -109,14 +125,15 @@ def streaming_ingest(spark: SparkSession, folder: str, work_dir: str | None = No
     target = store.Store(spark, os.path.join(work_dir, "store"))
     if not target.versions():
         none = spark.createDataFrame([], SAMPLE_SCHEMA)
-        target.commit({SAMPLES: target.write_buckets(SAMPLES, none, "trial_id", "sample_idx", LINE_BUCKETS)})
+        target.commit({SAMPLES: target.write_buckets(SAMPLES, none, "trial_id", "sample_idx", SAMPLE_BUCKETS)})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched_files = landing.land_lines(batch, batch_id).select("file_name").distinct()
         touched = materialize(samples.trials_of_files(manifest, touched_files), "touched-trials")
         layout = samples.loadable_files(manifest, files, None, landing.stats()).join(touched, "trial_id", "left_semi")
-        lines = landing.lines_in(landing.blocks_of(touched_files))
-        fresh = samples.trial_samples(lines, layout, channels=samples.ALL_CHANNELS, block_bits=block_bits)
+        blocks = materialize(landing.blocks_of(touched_files), "touched-blocks")
+        fresh = samples.trial_samples(landing.lines_in(blocks), materialize(layout, "touched-layout"),
+                                      channels=samples.ALL_CHANNELS, block_bits=block_bits, blocks=blocks)
         target.commit({SAMPLES: target.replace_keys(SAMPLES, fresh.select(*SAMPLE_COLUMNS), touched, "sample_idx")})
 
     stream = _stream_of(spark, folder, sources.LINES, sources.LINES_SCHEMA)

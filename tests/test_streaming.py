@@ -93,3 +93,19 @@ def test_status_is_current_between_batches(spark):
     assert {s["B"] for s in seen} == {"missing_file"}
     streams.streaming_ingest_status(spark, folder, work)
     assert len(kept.versions()) == len(seen)
+
+
+def test_a_backlog_of_many_files_is_taken_in_few_batches(spark):
+    trials = [f"T{i:02d}" for i in range(11)]
+    manifest = [dict(line_no=i, trial=t, subject=i, vision="Open", surface="Firm", age=30.0) for i, t in enumerate(trials)]
+    lines = [[(f"{t}.txt", i, cop_line(float(i), 0.0)) for i in range(3)] for t in trials]
+    folder = write_study(tempfile.mkdtemp(prefix="swaykit-backlog-"), manifest, {f"{t}.txt": HEADER for t in trials}, [])
+    write_lines_folder(folder, lines)
+    work = tempfile.mkdtemp(prefix="swaykit-w-")
+    got = spark_rows(streams.streaming_ingest(spark, folder, work))
+    assert_same_rows(got, spark_rows(StudyPlan(spark, folder).stored_samples))
+    landed = [name for name in os.listdir(f"{work}/lines") if name.startswith("batch=")]
+    assert 1 < len(landed) <= streams.MOST_BATCHES
+    first = streams.Landing(spark, work).lines_in(spark.createDataFrame([("T00.txt", 0)], "file_name string, blk long"))
+    assert first.count() == 3
+    assert {f.split("/batch=")[1][0] for f in first.inputFiles()} == {"0"}  # other batches are left alone
