@@ -24,11 +24,12 @@ def all_deliveries(files: DataFrame, redelivered: DataFrame) -> DataFrame:
     return first_deliveries(files).unionByName(redelivered.select(*DELIVERY))
 
 
-def that_count(deliveries: DataFrame) -> DataFrame:
-    """The one delivery of each file that counts."""
+def that_count(deliveries: DataFrame, *within: str) -> DataFrame:
+    """The one delivery of each file that counts, also ``within`` each value of other columns."""
     order = F.struct("landed_at", F.col("delivery_id").isNotNull(), "delivery_id")
-    best = F.max_by(F.struct(*[c for c in deliveries.columns if c != "file_name"]), order)
-    return deliveries.groupBy("file_name").agg(best.alias("_d")).select("file_name", "_d.*").select(*deliveries.columns)
+    keys = ["file_name", *within]
+    best = F.max_by(F.struct(*[c for c in deliveries.columns if c not in keys]), order)
+    return deliveries.groupBy(*keys).agg(best.alias("_d")).select(*keys, "_d.*").select(*deliveries.columns)
 
 
 def newer_than(deliveries: DataFrame, in_force: DataFrame) -> DataFrame:
@@ -41,10 +42,13 @@ def newer_than(deliveries: DataFrame, in_force: DataFrame) -> DataFrame:
     return that_count(once.select("file_name", "delivery_id", "_d.*")).where(~F.col("_held")).select(*DELIVERY)
 
 
-def lines_of(deliveries: DataFrame, lines: DataFrame, redelivered_lines: DataFrame) -> DataFrame:
-    """The data lines of the given deliveries, as ``file_name``, ``line_no``, ``fields`` and ``bad_line``."""
-    first = lines.join(deliveries.where("delivery_id IS NULL").select("file_name"), "file_name", "left_semi")
+def lines_of(deliveries: DataFrame, lines: DataFrame, redelivered_lines: DataFrame, *carry: str) -> DataFrame:
+    """The data lines of the given deliveries, as ``file_name``, ``line_no``, ``fields`` and ``bad_line``.
+
+    ``carry`` names columns of ``deliveries`` that their lines get too.
+    """
+    first = lines.join(deliveries.where("delivery_id IS NULL").select("file_name", *carry).distinct(), "file_name")
     further = redelivered_lines.join(
-        deliveries.where("delivery_id IS NOT NULL").select("delivery_id", "file_name"), "delivery_id")
-    columns = ("file_name", "line_no", "fields", "bad_line")
+        deliveries.where("delivery_id IS NOT NULL").select("delivery_id", "file_name", *carry), "delivery_id")
+    columns = ("file_name", "line_no", "fields", "bad_line", *carry)
     return first.select(*columns).unionByName(further.select(*columns))

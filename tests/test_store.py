@@ -208,3 +208,11 @@ def test_versions_by_month(spark, data_dir, tmp_path):
                 assert r.n_trials == len(own)
                 assert r.mean_path_length == (pytest.approx(sum(sound) / len(sound)) if sound else None)
         assert sum(r.n_samples for r in rows if r.month == month) == plan.samples.count()
+
+
+def test_months_are_loaded_from_one_reading_of_the_lines(spark, data_dir, tmp_path, monkeypatch):
+    reads, read_lines = [], sources.read_lines
+    monkeypatch.setattr(sources, "read_lines", lambda *args: reads.append(args) or read_lines(*args))
+    ingest.study_versions(spark, f"{data_dir}/sf0.001", str(tmp_path / "store"))
+    assert len(Store(spark, str(tmp_path / "store")).versions()) > 1
+    assert len(reads) == 1
