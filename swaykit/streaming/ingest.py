@@ -203,7 +203,7 @@ def streaming_ingest_status(spark: SparkSession, folder: str, work_dir: str | No
         update(batch.select("file_name"))
 
     def lines_landed(batch: DataFrame, batch_id: int) -> None:
-        update(landing.land_lines(batch, batch_id).select("file_name").distinct())
+        update(landing.land_blocks(batch, batch_id).select("file_name").distinct())
 
     file_stream = _stream_of(spark, folder, sources.FILES, sources.FILES_SCHEMA)
     line_stream = _stream_of(spark, folder, sources.LINES, sources.LINES_SCHEMA)
