@@ -152,7 +152,7 @@ def streaming_trial_metrics(spark: SparkSession, folder: str, work_dir: str | No
     manifest = dims.manifest_scan(sources.read_manifest(spark, folder))
     files = sources.read_files(spark, folder)
     landing = Landing(spark, work_dir, block_bits)
-    layout = samples.channel_layout(samples.file_status(manifest, files, None, landing.stats()))
+    layout = materialize(samples.channel_layout(samples.file_status(manifest, files, None, landing.stats())), "layout")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         blocks = landing.land_lines(batch, batch_id)
