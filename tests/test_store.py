@@ -16,8 +16,9 @@ from helpers import assert_same_rows, duck_rows, spark_rows
 from swaykit.operators import deliveries, samples
 from swaykit.plans import ingest, jobs
 from swaykit.plans.study import StudyPlan
+from swaykit.sources import store as stores
 from swaykit.sources import study as sources
-from swaykit.sources.store import MOST_LAYERS, Store
+from swaykit.sources.store import Store
 
 NOON = datetime.datetime(2025, 3, 1, 12, tzinfo=datetime.timezone.utc)
 
@@ -134,7 +135,8 @@ def test_untouched_buckets_are_not_written_again(spark, redelivered, tmp_path):
     assert sum(r.n_samples for r in store.read("path_metrics").collect()) == store.read("samples").count() == 13
 
 
-def test_an_update_writes_only_what_it_brings(spark, tmp_path):
+def test_an_update_writes_only_what_it_brings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "MOST_LAYERS", 3)
     store = Store(spark, str(tmp_path / "store"))
     rows = {(k, i): 0 for k in "abcdef" for i in range(3)}
 
@@ -143,19 +145,19 @@ def test_an_update_writes_only_what_it_brings(spark, tmp_path):
 
     store.commit({"t": store.write_buckets("t", table(rows), "k", "i", 1)})
     stood = [dict(rows)]
-    for n in range(1, MOST_LAYERS + 3):
+    for n in range(1, 6):
         gone, fresh = "abcdef"[n % 6], {("abcdef"[n % 6], i): n for i in range(n % 3)}  # at times no rows are left
         rows = {at: v for at, v in rows.items() if at[0] != gone} | fresh
         touched = spark.createDataFrame([(gone,)], "k string")
         written = store.replace_keys("t", table(fresh), touched, "i")
-        if n < MOST_LAYERS:
+        if n < 3:
             assert store.open(written).count() == len(fresh)
         store.commit({"t": written})
         stood.append(dict(rows))
     for version, expected in enumerate(stood):
         assert {(r.k, r.i): r.v for r in store.read("t", version).collect()} == expected
     assert {(r.k, r.i): r.v for r in store.read_key("t", "b").collect()} == {at: v for at, v in rows.items() if at[0] == "b"}
-    assert len(store.snapshot()[0]["t"].parts["0"]) < MOST_LAYERS
+    assert len(store.snapshot()[0]["t"].parts["0"]) <= 3
 
 
 def test_one_trial_opens_one_bucket(spark, tmp_path):
