@@ -109,3 +109,17 @@ def test_a_backlog_of_many_files_is_taken_in_few_batches(spark):
     first = streams.Landing(spark, work).lines_in(spark.createDataFrame([("T00.txt", 0)], "file_name string, blk long"))
     assert first.count() == 3
     assert {f.split("/batch=")[1][0] for f in first.inputFiles()} == {"0"}  # other batches are left alone
+
+
+def test_manifest_lines_of_many_files_are_counted_in_few_batches(spark):
+    folder = write_study(tempfile.mkdtemp(prefix="swaykit-manifest-"), [], {}, [])
+    os.remove(f"{folder}/study_manifest.parquet")
+    os.makedirs(f"{folder}/study_manifest.parquet")
+    for i in range(9):
+        one = write_study(tempfile.mkdtemp(prefix="swaykit-part-"), [
+            dict(line_no=i, trial=f"T{i // 2}", subject=1, vision="Open", surface=("Firm", "Foam")[i % 2])], {}, [])
+        os.link(f"{one}/study_manifest.parquet", f"{folder}/study_manifest.parquet/part-{i}.parquet")
+    work = tempfile.mkdtemp(prefix="swaykit-w-")
+    got = streams.streaming_condition_counts(spark, folder, work).collect()
+    assert [tuple(r) for r in got] == [(1, "Open & Firm", 5)]
+    assert len(os.listdir(f"{work}/first_lines")) <= streams.MOST_BATCHES
