@@ -90,12 +90,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_pass
     """
     spark = docs.sparkSession
     carried = docs.columns if carry is None else carry
-    rows = materialize(docs.select(
+    texts = materialize(docs.select(
+        F.monotonically_increasing_id().alias("at"),  # numbers the rows as they are written
         F.struct(*without(docs.select(*carried), RESULTS)).alias("row"),
         F.col(f"`{source}`").cast("string").alias("source"),
         F.xxhash64(f"`{key}`", f"`{text}`").alias("place"),
         F.size(words_of(F.col(f"`{text}`"))).cast("long").alias("size")), "mix-sizes")
 
+    # The plan needs no texts; these are joined to it once, at the end.
+    rows = texts.drop("row")
     totals = rows.groupBy("source").agg(F.sum("size"), F.count("*")).collect()
     totals.sort(key=lambda r: (r[0] is None, r[0] or ""))
     plan = plan_sources([tuple(r) for r in totals], weights, most_passes, seed)
@@ -126,10 +129,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_pass
                                              (high - low).cast("int").alias("n"), "times")))
         .alias("parts"))
     has_words = F.col("size") > 0  # a document without words starts where the next one does
-    return placed.join(shares, ["no", "start"], "left").select(
-        "row.*", "size", "source_size", "target",
+    found = placed.join(shares, ["no", "start"], "left").select(
+        "at", "size", "source_size", "target",
         F.when(has_words, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long").alias("taken"),
         F.when(has_words, F.col("parts")).alias("parts"))
+    return texts.select("at", "row").join(found, "at").select("row.*", *RESULTS)
 
 
 def plan_sources(totals: list[tuple], weights: Sequence[float], most_passes: int,

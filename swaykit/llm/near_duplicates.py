@@ -239,6 +239,10 @@ def links_in_lists(members: DataFrame, compare: Callable[[DataFrame], DataFrame]
     and returns the links ``a``, ``b`` of their probes. With ``split``, long lists of different members are split; a
     pair may then part, so this is for members that share several lists.
     """
+    def linked(blocks: DataFrame) -> DataFrame:
+        # Written one by one: a single plan of all comparisons takes much of the driver's memory.
+        return materialize(compare(blocks), "links")
+
     links = []
     for level in range(LEVELS + 1):
         lists = members.groupBy("list").agg(
@@ -246,20 +250,20 @@ def links_in_lists(members: DataFrame, compare: Callable[[DataFrame], DataFrame]
             F.min("id").alias("centre")).where("n > 1")
         members = materialize(members.join(lists, "list"), "lists")
         short = (F.col("n") <= LIST_MEMBERS) & (F.col("parts") <= 1)
-        links.append(compare(members.where(short).select(
+        links.append(linked(members.where(short).select(
             F.col("list").alias("block"), "id", "signature", F.lit(True).alias("probe"))))
         members = members.where(~short)
         if members.isEmpty():
             break
-        star = materialize(compare(probe_blocks(members, members.where("id = centre"))), "star-links")
+        star = linked(probe_blocks(members, members.where("id = centre")))
         links.append(star)
         reached = star.select(F.least("a", "b").alias("centre"), F.greatest("a", "b").alias("id"))
         left = materialize(members.where("id != centre").join(reached, ["centre", "id"], "left_anti"), "not-reached")
         if not split or level == LEVELS:
-            links.append(compare(probe_blocks(members, left)))
+            links.append(linked(probe_blocks(members, left)))
             break
         few = left.groupBy("list").agg((F.count("*") <= BLOCK_MEMBERS).alias("few"))
-        links.append(compare(probe_blocks(members, left.join(few.where("few"), "list", "left_semi"))))
+        links.append(linked(probe_blocks(members, left.join(few.where("few"), "list", "left_semi"))))
         places = F.array(*[F.lit(i) for i in range(SPLITS)])
         at = F.pmod(F.xxhash64("list", F.lit(level), "place"), F.lit(COORDINATES)).cast("int")
         members = members.join(few.where("not few"), "list", "left_semi").withColumn("place", F.explode(places)).select(

@@ -10,10 +10,12 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from swaykit.llm import near_duplicates
 from swaykit.llm.mixing import mix_sources, mixed_texts, share_out
-from swaykit.llm.near_duplicates import COORDINATES, fewest_matches, group_near_duplicates, whole_groups
+from swaykit.llm.near_duplicates import (COORDINATES, fewest_matches, group_near_duplicates, links_in_lists,
+                                         whole_groups)
 from swaykit.llm.quality_rules import apply_quality_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -194,3 +196,23 @@ def test_empty_tables(docs):
     assert group_near_duplicates(none).count() == 0
     assert apply_quality_rules(none).count() == 0
     assert mix_sources(none).count() == 0
+
+
+def test_texts_are_joined_to_the_mix_once(spark):
+    docs = spark.createDataFrame([(i, f"word{i} " * 40, "ab"[i % 2]) for i in range(50)],
+                                 "doc_id long, text string, source string")
+    plan = mix_sources(docs)._jdf.queryExecution().executedPlan().toString()
+    scans = [columns for columns in re.findall(r"FileScan parquet \[([^\]]*)\]", plan) if "row#" in columns]
+    assert scans and not any("place#" in columns for columns in scans)
+
+
+def test_comparisons_of_lists_are_written_before_they_are_joined(spark):
+    members = spark.range(20).select(
+        (F.col("id") % 4).alias("list"), "id", F.lit(bytes(128)).alias("signature"), F.lit(1).alias("weight"))
+
+    def neighbours(blocks):
+        return blocks.groupBy("block").agg(F.min("id").alias("a"), F.max("id").alias("b")).select("a", "b")
+
+    links = links_in_lists(members, neighbours, split=True)
+    assert {tuple(r) for r in links.collect()} == {(i, i + 16) for i in range(4)}
+    assert "Aggregate" not in links._jdf.queryExecution().executedPlan().toString()
