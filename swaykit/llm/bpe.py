@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 from swaykit.llm.text import text_function, without
 from swaykit.llm.word_cache import WordCache, ragged
 
-MERGE_WORDS = 50_000  # words merged together; bounds the size of the index
+MERGE_WORDS = 10_000  # words merged together; bounds the size of the index
 
 
 class PairMerger:

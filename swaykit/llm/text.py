@@ -38,9 +38,10 @@ def text_function(kind: str, start: Callable[[], Callable[[pa.Array], pa.Array]]
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start()
         for texts in batches:
-            # Nothing but the next texts is held while Spark takes the result.
-            yield pa.concat_arrays([compute(part) for part in slices(pc.fill_null(texts, ""))] or [compute(texts)])
-        pa.default_memory_pool().release_unused()  # the worker process goes on to other tasks
+            # Spark takes the result of each slice by itself, so no more than one is ever held.
+            for part in slices(pc.fill_null(texts, "")):
+                yield compute(part)
+                pa.default_memory_pool().release_unused()  # Arrow keeps what it has freed
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, kind)

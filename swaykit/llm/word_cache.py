@@ -26,27 +26,35 @@ class WordCache:
 
     def __init__(self, encode: Callable[[list[str]], pa.ListArray]):
         self.encode = encode
-        self.slots: dict[str, int] = {}
-        self.ids: pa.ListArray | None = None
+        self.forget()
+
+    def forget(self) -> None:
+        # Arrow arrays: as Python strings in a dict, the same words take ten times the memory.
+        self.words = pa.array([], pa.string())
+        self.ids = pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         words = pc.split_pattern(pc.replace_substring_regex(texts, CUTS, r"\1 \2"), " ")
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.slots]
-        if len(self.slots) + len(new) > MOST_WORDS:
-            self.slots, self.ids, new = {}, None, distinct
-        if new:
-            self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
-            ids = self.encode(new)
-            self.ids = ids if self.ids is None else pa.concat_arrays([self.ids, ids])
-        if not distinct:
-            return pa.array([[]] * len(texts), pa.list_(pa.int32()))
-        slots = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))
-        found = self.ids.take(pa.array(slots[coded.indices.to_numpy()]))
+        slots = self.slots(coded.dictionary)
+        found = self.ids.take(slots.take(coded.indices))
         bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
         return pa.ListArray.from_arrays(pa.array(found.offsets.to_numpy()[bounds]), found.values)
 
+    def slots(self, distinct: pa.Array) -> pa.Array:
+        """The place of each word among those remembered; new ones are encoded and added."""
+        places = pc.index_in(distinct, self.words)
+        if len(self.words) + places.null_count > MOST_WORDS:
+            self.forget()
+            places = pa.nulls(len(distinct), pa.int32())
+        if places.null_count:
+            new = distinct.filter(places.is_null())
+            added = pa.array(range(len(self.words), len(self.words) + len(new)), pa.int32())
+            places = pc.replace_with_mask(places, places.is_null(), added)
+            self.ids = pa.concat_arrays([self.ids, self.encode(new.to_pylist())])
+            self.words = pa.concat_arrays([self.words, new])
+        return places
+
 
 def ragged(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     """Consecutive runs of ``values``, one list for each of ``counts``."""

@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from swaykit.llm import word_cache
 from swaykit.llm.bpe import encode_and_decode
+from swaykit.llm.text import SLICE_BYTES, text_function
 from swaykit.llm.token_counts import token_counts
 from swaykit.llm.token_files import read_token_files, write_token_files
 from swaykit.session import shared_dir
@@ -74,3 +77,28 @@ def test_empty_tables(spark, docs):
     folder = shared_dir(spark, "token-test")
     write_token_files(none, folder, word_file(), end_id=2)
     assert read_token_files(spark, folder).count() == 0
+
+
+def test_long_texts_are_handed_over_slice_by_slice():
+    same = text_function("string", lambda: lambda texts: texts)
+    texts = pa.array([None, "a" * SLICE_BYTES, "b" * SLICE_BYTES, "c"])
+    results = list(same.func(iter([texts, texts.slice(0, 0)])))
+    assert [len(r) for r in results] == [2, 1, 1]
+    assert pa.concat_arrays(results).to_pylist() == ["", *texts.to_pylist()[1:]]
+
+
+def test_each_word_is_encoded_once_until_the_cache_is_full(monkeypatch):
+    asked = []
+
+    def lengths(words):
+        asked.append(words)
+        return pa.array([[len(w)] if w else [] for w in words], pa.list_(pa.int32()))
+
+    monkeypatch.setattr(word_cache, "MOST_WORDS", 4)
+    encode = word_cache.WordCache(lengths)
+    assert encode(pa.array(["a bb a", "", "bb"])).to_pylist() == [[1, 2, 1], [], [2]]
+    assert encode(pa.array(["bb ccc"])).to_pylist() == [[2, 3]]
+    assert encode(pa.array(["dddd a"])).to_pylist() == [[4, 1]]
+    assert encode(pa.array([], pa.string())).to_pylist() == []
+    assert asked == [["a", "bb", ""], ["ccc"], ["dddd", "a"]]
+    assert isinstance(encode.words, pa.Array) and len(encode.words) == 2
