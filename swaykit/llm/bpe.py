@@ -40,11 +40,13 @@ class PairMerger:
     def __init__(self, tokenizer_file: str):
         with open(tokenizer_file, encoding="utf-8") as f:
             model = json.load(f)["model"]
-        self.rules = Tokenizer.from_file(tokenizer_file)
-        if self.rules.decoder is not None or not model["end_of_word_suffix"]:
+        rules = Tokenizer.from_file(tokenizer_file)
+        # Only these two are kept; the library's own tables of words and merges are let go.
+        self.normalizer, self.pre_tokenizer = rules.normalizer, rules.pre_tokenizer
+        if rules.decoder is not None or not model["end_of_word_suffix"]:
             raise ValueError("needs a tokenizer with a word suffix and no decoder of its own")
         vocabulary, suffix = model["vocab"], model["end_of_word_suffix"]
-        self.special = {t.content: i for i, t in self.rules.get_added_tokens_decoder().items()}
+        self.special = {t.content: i for i, t in rules.get_added_tokens_decoder().items()}
         self.special_pattern = re.compile(
             "(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")"
             if self.special else "(?!)")
@@ -78,8 +80,8 @@ class PairMerger:
         mixed = {i: self._with_special(w) for i, w in enumerate(words)
                  if self.special_pattern.search(w)}
         plain = np.array([i for i, w in enumerate(words) if w and i not in mixed], np.int64)
-        line = self.rules.normalizer.normalize_str(" ".join(words[i] for i in plain))
-        pieces = self.rules.pre_tokenizer.pre_tokenize_str(line)
+        line = self.normalizer.normalize_str(" ".join(words[i] for i in plain))
+        pieces = self.pre_tokenizer.pre_tokenize_str(line)
         gaps = np.flatnonzero(np.frombuffer(line.encode("utf-32-le"), np.uint32) == 32)
         owner = plain[np.searchsorted(gaps, [span[0] for _, span in pieces])]
         ids, counts = self._merge([p for p, _ in pieces])

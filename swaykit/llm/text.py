@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20  # the operators take up to ten times a slice while they work on it
 
 
 def words_of(text: Column) -> Column:
@@ -42,6 +42,7 @@ def text_function(kind: str, start: Callable[[], Callable[[pa.Array], pa.Array]]
             for part in slices(pc.fill_null(texts, "")):
                 yield compute(part)
                 pa.default_memory_pool().release_unused()  # Arrow keeps what it has freed
+            texts = part = None  # else this batch is held while the next one is read
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, kind)

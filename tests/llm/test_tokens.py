@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -87,6 +88,19 @@ def test_long_texts_are_handed_over_slice_by_slice():
     assert pa.concat_arrays(results).to_pylist() == ["", *texts.to_pylist()[1:]]
 
 
+def test_a_batch_is_let_go_before_the_next_is_read():
+    before, held = pa.total_allocated_bytes(), []
+
+    def batches():
+        for _ in range(3):
+            held.append(pa.total_allocated_bytes() - before)
+            yield pa.array(["x" * 1000] * 3000)
+
+    lengths = text_function("int", lambda: lambda texts: pc.binary_length(texts))
+    assert sum(len(part) for part in lengths.func(batches())) == 9000
+    assert max(held) < 1_000_000
+
+
 def test_each_word_is_encoded_once_until_the_cache_is_full(monkeypatch):
     asked = []
 
